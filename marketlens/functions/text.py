@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Whitespace characters: space, tab, LF, vertical tab, form feed, CR.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
@@ -21,3 +25,21 @@ def collapse_whitespace(c: Column | str) -> Column:
 def strip_whitespace(c: Column | str) -> Column:
     """Collapse whitespace runs, then drop the outer spaces."""
     return F.trim(collapse_whitespace(c))
+
+
+def _normalizer(form: str):
+    def normalize(text: pd.Series) -> pd.Series:
+        return text.map(lambda s: unicodedata.normalize(form, s) if isinstance(s, str) else s)
+
+    return F.pandas_udf(normalize, StringType())
+
+
+# Unicode normal forms. Spark has no built-in, so these run as Arrow-batched
+# pandas UDFs; only the normalisation itself leaves the JVM.
+nfc = _normalizer("NFC")
+nfd = _normalizer("NFD")
+
+
+def fold_accents(c: Column | str) -> Column:
+    """Decompose (NFD) and drop combining marks: 'São' becomes 'Sao'."""
+    return F.regexp_replace(nfd(_col(c)), r"\p{M}+", "")
