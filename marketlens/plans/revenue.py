@@ -196,7 +196,7 @@ def run_top_categories_per_state(spark: SparkSession, base_dir: str) -> DataFram
 # DuckDB SQL stating what the revenue reports return (test oracles). The
 # pairing is spelled out literally: each payment row meets each fact row.
 
-_REVENUE_CTES_SQL = FACT_CTES_SQL + """
+REVENUE_CTES_SQL = FACT_CTES_SQL + """
 , clean_products AS (
   SELECT p.product_id, t.product_category_name_english AS product_category_name
   FROM products p JOIN category_translation t ON p.product_category_name = t.product_category_name
@@ -210,7 +210,7 @@ _REVENUE_CTES_SQL = FACT_CTES_SQL + """
 )
 """
 
-REVENUE_BY_STATE_CATEGORY_SQL = _REVENUE_CTES_SQL + "SELECT * FROM revenue"
+REVENUE_BY_STATE_CATEGORY_SQL = REVENUE_CTES_SQL + "SELECT * FROM revenue"
 
 REVENUE_BY_STATE_CATEGORY_DISTINCT_SQL = FACT_CTES_SQL + """
 , clean_products AS (
@@ -230,7 +230,7 @@ JOIN clean_products cp ON f.product_id = cp.product_id
 GROUP BY 1, 2
 """
 
-REVENUE_SHARE_LONG_SQL = _REVENUE_CTES_SQL + """
+REVENUE_SHARE_LONG_SQL = REVENUE_CTES_SQL + """
 SELECT seller_state, product_category_name, total_revenue,
        sum(total_revenue) OVER (PARTITION BY seller_state) AS total_revenue_category_state,
        100.0 * total_revenue / nullif(sum(total_revenue) OVER (PARTITION BY seller_state), 0)
@@ -238,7 +238,7 @@ SELECT seller_state, product_category_name, total_revenue,
 FROM revenue
 """
 
-STATE_REVENUE_TOTALS_SQL = _REVENUE_CTES_SQL + """
+STATE_REVENUE_TOTALS_SQL = REVENUE_CTES_SQL + """
 , per_state AS (
   SELECT seller_state, sum(total_revenue) AS total_revenue, count(*) AS category_count
   FROM revenue GROUP BY 1
