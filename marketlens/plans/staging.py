@@ -168,6 +168,35 @@ def marketplace_report(
             frame.unpersist()
 
 
+def publish_results_jdbc(spark: SparkSession, base_dir: str, conn) -> DataFrame:
+    """Write the four published results to a database and count them read back.
+
+    ``conn`` is a ``marketlens.sources.jdbc.JdbcConnection`` built by the
+    caller, credentials included.
+    """
+    from marketlens.plans.facts import facts_from_raw
+    from marketlens.plans.revenue import revenue_from_raw
+    from marketlens.sources.jdbc import publish_tables
+
+    tables = load_tables(spark, base_dir)
+    facts = facts_from_raw(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    revenue = revenue_from_raw(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return publish_tables(
+            spark,
+            conn,
+            {
+                "seller_customer_distance": seller_customer_distance(facts),
+                "seller_average_distance": seller_average_distance(facts),
+                "Question_2_pivot_1": revenue_pivot(revenue),
+                "Question_2_pivot_2": revenue_share_pivot(revenue),
+            },
+        )
+    finally:
+        facts.unpersist()
+        revenue.unpersist()
+
+
 # Runs over a folder of raw tables ------------------------------------------
 # Each writes under its own folder of the session's work root (see
 # ``marketlens.session.work_root``).
