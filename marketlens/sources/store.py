@@ -60,6 +60,19 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the tables directly under ``prefix`` (a folder of tables)."""
+        base = f"{self.root}/{prefix}".rstrip("/")
+        fs, p = _fs(self.spark, base)
+        if not fs.exists(p):
+            return []
+        names = []
+        for status in fs.listStatus(p):
+            if status.isDirectory() and not status.getPath().getName().startswith(VERSION_PREFIX):
+                child = status.getPath().getName()
+                names.append(f"{prefix.rstrip('/')}/{child}" if prefix else child)
+        return sorted(names)
+
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
         fs, p = _fs(self.spark, self.table_dir(name))
