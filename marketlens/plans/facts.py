@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import great_circle_km
@@ -146,9 +146,10 @@ def seller_average_distance(facts: DataFrame, fallback_state: str = "SP") -> Dat
     """Mean distance and fact-row count per seller state.
 
     A state whose mean is null or NaN takes the fallback figure of
-    ``fallback_state``. The per-state aggregate also gathers that state's
-    truncated positive distances, so the fallback is read off the aggregate
-    as a scalar subquery instead of scanning the facts again.
+    ``fallback_state``. The per-state aggregate also sums that state's
+    truncated positive distances, and the fallback is read off the
+    aggregated rows with a window over them (one row per seller state), so
+    the facts are joined and scanned once.
     """
     d = F.col("distance_km")
     fb = (F.col("seller_state") == F.lit(fallback_state)) & d.isNotNull() & (d > 0)
@@ -162,13 +163,13 @@ def seller_average_distance(facts: DataFrame, fallback_state: str = "SP") -> Dat
             F.count(F.when(fb, F.lit(1))).alias("_fb_n"),
         )
     )
-    fallback = per_state.agg(
-        F.try_divide(F.sum("_fb_sum").cast("double"), F.when(F.sum("_fb_n") > 0, F.sum("_fb_n")))
-    )
+    every_state = Window.partitionBy()
+    fb_n = F.sum("_fb_n").over(every_state)
+    fallback = F.when(fb_n > 0, F.sum("_fb_sum").over(every_state).cast("double") / fb_n)
     m = F.col("_mean")
     return per_state.select(
         "seller_state",
-        F.when(m.isNull() | F.isnan(m), fallback.scalar()).otherwise(m).alias("avg_distance_km"),
+        F.when(m.isNull() | F.isnan(m), fallback).otherwise(m).alias("avg_distance_km"),
         "product_count",
     )
 

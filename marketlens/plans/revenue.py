@@ -20,6 +20,7 @@ from marketlens.operators.ordering import top_k_per_group
 from marketlens.operators.reshape import fill_numeric, partition_total, percent_of, pivot_wide
 from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers
 from marketlens.plans.facts import FACT_CTES_SQL, facts_from_raw
+from marketlens.session import checkpoint_dir
 from marketlens.sources.tables import load_tables
 
 
@@ -169,11 +170,22 @@ def run_revenue_by_state_category_distinct(spark: SparkSession, base_dir: str) -
 
 
 def run_revenue_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue_pivot(revenue_from_raw(load_tables(spark, base_dir)))
+    return revenue_pivot(_materialised_revenue(spark, base_dir))
 
 
 def run_revenue_share_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue_share_pivot(revenue_from_raw(load_tables(spark, base_dir)))
+    return revenue_share_pivot(_materialised_revenue(spark, base_dir))
+
+
+def _materialised_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue written to the shared checkpoint folder.
+
+    A pivot without given values first reads its input to find them, then
+    again to pivot; the revenue (one row per state and category) is
+    computed once and both reads take the checkpoint.
+    """
+    checkpoint_dir(spark)
+    return revenue_from_raw(load_tables(spark, base_dir)).checkpoint()
 
 
 def run_revenue_share_long(spark: SparkSession, base_dir: str) -> DataFrame:
