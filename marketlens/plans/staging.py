@@ -66,7 +66,8 @@ def stage_clean_tables(
     """Write the seven staged tables; return each committed version's path.
 
     Raw tables are read with their declared schemas, so a missing column or
-    a column of another type fails before anything is written.
+    a column of another type fails before anything is written. ``store`` is
+    a ``TableStore`` (Parquet versions) or a ``JdbcStore`` (a database).
     """
     frames = staged_frames(load_tables(spark, base_dir))
     versions = {}
@@ -134,9 +135,14 @@ def _published_fingerprint(staged_versions: Mapping[str, str], distinct: bool) -
     return hashlib.sha256(f"{__version__}:{distinct}:{key}".encode()).hexdigest()[:15]
 
 
-def row_counts(spark: SparkSession, versions: Mapping[str, str]) -> DataFrame:
-    """(table_name, row_count) of committed versions, counted from their files."""
-    rows = [(name, spark.read.parquet(path).count()) for name, path in versions.items()]
+def row_counts(spark: SparkSession, versions: Mapping[str, str], store=None) -> DataFrame:
+    """(table_name, row_count) of written tables, counted as read back.
+
+    ``versions`` maps table names to what the store's ``write`` returned;
+    without a store they are Parquet paths.
+    """
+    read = store.read_version if store is not None else spark.read.parquet
+    rows = [(name, read(path).count()) for name, path in versions.items()]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 

@@ -107,3 +107,50 @@ def publish_tables(
         back = read_table(spark, conn, name, first_numeric_column(df), num_partitions)
         rows.append((name, back.agg(F.count(F.lit(1))).first()[0]))
     return spark.createDataFrame(rows, "table_name string, row_count long")
+
+
+def read_tables(
+    spark: SparkSession,
+    conn: JdbcConnection,
+    tables,
+    partitioning: Mapping[str, str] | None = None,
+    num_partitions: int = 8,
+) -> dict[str, DataFrame]:
+    """Read whole tables into a name-to-frame map; ``partitioning`` names
+    the numeric column to split each table's read on."""
+    partitioning = partitioning or {}
+    return {
+        name: read_table(spark, conn, name, partitioning.get(name), num_partitions) for name in tables
+    }
+
+
+class JdbcStore:
+    """A database as a table store, with ``TableStore``'s write and read calls.
+
+    Writes replace the table (there are no versions, so a stopped run can
+    leave a partly replaced set of tables; rerun to replace them all).
+    Reads split on the table's first numeric column when it has one.
+    """
+
+    def __init__(self, spark: SparkSession, conn: JdbcConnection, num_partitions: int = 8):
+        self.spark = spark
+        self.conn = conn
+        self.num_partitions = num_partitions
+        self._numeric: dict[str, str | None] = {}
+
+    def write(self, name: str, df: DataFrame, fingerprint: str = "none", reuse: bool = False, partition_by=()) -> str:
+        write_table(df, self.conn, name)
+        self._numeric[name] = first_numeric_column(df)
+        return name
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.conn, name, self._numeric.get(name), self.num_partitions)
+
+    def read_version(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def exists(self, name: str) -> bool:
+        return name in self._numeric
+
+    def latest(self, name: str) -> str | None:
+        return name if name in self._numeric else None
