@@ -47,7 +47,7 @@ def heavy_hitters(
 ) -> DataFrame:
     """Values whose estimated count exceeds ``(support - 1/(counters+1)) * n``.
 
-    With ``n`` non-null values, every value with true count above
+    With ``n`` input rows, every value with true count above
     ``support * n`` is returned, no value with true count at most
     ``(support - 1/(counters+1)) * n`` is, and ``estimate`` undercounts the
     true count by at most ``n / (counters + 1)``.
@@ -57,7 +57,7 @@ def heavy_hitters(
         _summaries(column, counters), f"value {dtype}, estimate long"
     )
     merged = partial.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-    n = df.agg(F.count(column)).scalar()
+    n = df.agg(F.count(F.lit(1))).scalar()
     floor = F.lit(support - 1.0 / (counters + 1)) * n
     return merged.filter(F.col("estimate") > floor).select(
         F.col("value").alias(column), "estimate"

@@ -9,9 +9,12 @@ run leaves no partial table behind, and a rerun replaces every table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens import __version__
 from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers, zip_centroids
@@ -70,12 +73,20 @@ def stage_clean_tables(
     a ``TableStore`` (Parquet versions) or a ``JdbcStore`` (a database).
     """
     frames = staged_frames(load_tables(spark, base_dir))
-    versions = {}
-    for name, frame in frames.items():
-        inputs = [table_path(base_dir, t) for t in STAGED_INPUTS[name]]
-        fingerprint = path_fingerprint(spark, inputs, salt=f"{__version__}:{name}")
-        versions[name] = store.write(name, frame, fingerprint=fingerprint, reuse=reuse)
-    return versions
+    fingerprints = {
+        name: path_fingerprint(
+            spark, [table_path(base_dir, t) for t in STAGED_INPUTS[name]], salt=f"{__version__}:{name}"
+        )
+        for name in frames
+    }
+    # The seven writes are independent jobs; submitting them together keeps
+    # the executors busy while the small tables' single tasks run.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {
+            name: pool.submit(store.write, name, frame, fingerprint=fingerprints[name], reuse=reuse)
+            for name, frame in frames.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
 
 
 def read_staged(store: TableStore, versions: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
@@ -122,10 +133,15 @@ def publish(
     fingerprint: str,
     reuse: bool = False,
 ) -> dict[str, str]:
-    return {
-        name: store.write(name, df, fingerprint=f"{fingerprint}{i}", reuse=reuse)
-        for i, (name, df) in enumerate(results.items())
-    }
+    """Write the results as concurrent jobs. They share persisted inputs;
+    a partition being cached by one job is waited for, not recomputed, by
+    the others."""
+    with ThreadPoolExecutor(max_workers=max(len(results), 1)) as pool:
+        futures = {
+            name: pool.submit(store.write, name, df, fingerprint=f"{fingerprint}{i}", reuse=reuse)
+            for i, (name, df) in enumerate(results.items())
+        }
+        return {name: future.result() for name, future in futures.items()}
 
 
 def _published_fingerprint(staged_versions: Mapping[str, str], distinct: bool) -> str:
@@ -139,11 +155,15 @@ def row_counts(spark: SparkSession, versions: Mapping[str, str], store=None) ->
     """(table_name, row_count) of written tables, counted as read back.
 
     ``versions`` maps table names to what the store's ``write`` returned;
-    without a store they are Parquet paths.
+    without a store they are Parquet paths. The counts are one job: an
+    ungrouped count per table, unioned.
     """
     read = store.read_version if store is not None else spark.read.parquet
-    rows = [(name, read(path).count()) for name, path in versions.items()]
-    return spark.createDataFrame(rows, COUNT_SCHEMA)
+    parts = [
+        read(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, path in versions.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def marketplace_report(
