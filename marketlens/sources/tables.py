@@ -34,6 +34,25 @@ def check_schema(actual: StructType, declared: StructType, name: str) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+# Stored tables whose schema was already checked: (path, size, modification
+# time) -> declared schema. A rewritten table has a new size or time and is
+# checked again.
+_CHECKED: dict[tuple[str, int, int, str], StructType] = {}
+
+
+def _file_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    if status.isDirectory():
+        summary = fs.getContentSummary(p)
+        return (path, summary.getLength(), status.getModificationTime())
+    return (path, status.getLen(), status.getModificationTime())
+
+
 def read_table(
     spark: SparkSession,
     base_dir: str,
@@ -42,14 +61,24 @@ def read_table(
 ) -> DataFrame:
     """Read one stored table, checked against its declared schema.
 
-    Only the declared columns are selected, in declared order, so later
-    projections prune the Parquet scan to what a plan uses.
+    The first read of a file compares its stored schema with the declared
+    one and fails on a missing column or another type; later reads of the
+    unchanged file apply the declared schema directly, skipping the footer
+    read. Only the declared columns are selected, in declared order, so
+    later projections prune the Parquet scan to what a plan uses.
     """
-    df = spark.read.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
     declared = schema if schema is not None else RAW_SCHEMAS.get(name)
     if declared is None:
-        return df
+        return spark.read.parquet(path)
+    key = _file_key(spark, path)
+    cache_key = key + (declared.json(),) if key is not None else None
+    if cache_key is not None and cache_key in _CHECKED:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
     check_schema(df.schema, declared, name)
+    if cache_key is not None:
+        _CHECKED[cache_key] = declared
     return df.select(*declared.fieldNames())
 
 
