@@ -311,7 +311,7 @@ WITH clean_orders AS (
   SELECT i.order_id, i.product_id, c.customer_id, c.customer_zip_code_prefix,
          gc.lat AS geolocation_lat_cust, gc.lng AS geolocation_lng_cust,
          i.seller_id, s.seller_zip_code_prefix, s.seller_state,
-         gs.lat AS geolocation_lat_sell, gs.lng AS geolocation_lng_sell, c.customer_state
+         gs.lat AS geolocation_lat_sell, gs.lng AS geolocation_lng_sell, c.customer_state, i.freight_value
   FROM order_items i
   JOIN clean_orders o ON i.order_id = o.order_id
   JOIN customers c ON o.customer_id = c.customer_id
