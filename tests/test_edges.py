@@ -154,3 +154,21 @@ def test_revenue_pivot_cells_sum_to_revenue_total(spark, sf001):
     wide = revenue.revenue_pivot(rev)
     cells = sum(sum(v for v in row[1:]) for row in wide.collect())
     assert math.isclose(cells, total, rel_tol=1e-9)
+
+
+def _report_runners():
+    import inspect
+
+    from marketlens.plans import customers, geography, logistics, reach, reviews, sales
+
+    modules = [cleaning, facts, revenue, quality, sales, customers, reviews, geography, reach, logistics]
+    for module in modules:
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("run_") and fn.__module__ == module.__name__:
+                yield f"{module.__name__.rsplit('.', 1)[-1]}.{name}", fn
+
+
+@pytest.mark.parametrize("name,job", list(_report_runners()), ids=[n for n, _ in _report_runners()])
+def test_no_report_plans_a_cross_join(spark, sf0001, name, job):
+    plan = _physical_plan(job(spark, sf0001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
