@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import collapse_whitespace, strip_whitespace
 from marketlens.operators.aggregates import group_means
-from marketlens.operators.basic import exclude_value, map_string_columns, require_any_when
+from marketlens.operators.basic import (
+    exclude_value,
+    map_string_columns,
+    require_any_when,
+    require_not_null,
+)
+from marketlens.operators.joins import lookup_translate
 from marketlens.operators.ordering import preview
 from marketlens.sources.tables import load_tables
 
@@ -63,21 +69,16 @@ def translate_products(products: DataFrame, translation: DataFrame) -> DataFrame
     The lookup is matched on exact text. Spark broadcasts it when its size,
     as the planner measures it, is under the broadcast threshold.
     """
-    lookup = translation.select(
-        "product_category_name", F.col("product_category_name_english").alias("_english")
-    )
-    return products.join(lookup, "product_category_name", "left").select(
-        *[
-            F.col("_english").alias(c) if c == "product_category_name" else F.col(c)
-            for c in CLEAN_PRODUCT_COLUMNS
-        ]
+    translated = lookup_translate(
+        products, translation, "product_category_name", "product_category_name_english"
     )
+    return translated.select(*CLEAN_PRODUCT_COLUMNS)
 
 
 def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Translated products that have an English category and a weight."""
-    return translate_products(products, translation).filter(
-        F.col("product_category_name").isNotNull() & F.col("product_weight_g").isNotNull()
+    return require_not_null(
+        translate_products(products, translation), ["product_category_name", "product_weight_g"]
     )
 
 

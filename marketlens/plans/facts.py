@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.geo import great_circle_km
 from marketlens.functions.missing import truncate_to_int
+from marketlens.operators.basic import filter_all, role_projection
 from marketlens.operators.quantiles import exact_percentiles
 from marketlens.plans.cleaning import clean_orders, clean_sellers, zip_centroids
 from marketlens.sources.tables import load_tables
@@ -42,12 +43,6 @@ FACT_COLUMNS = (
 DISTANCE_COLUMNS = ("order_id", "product_id", "customer_id", "seller_id", "distance_km")
 
 
-def _centroids_as(centroids: DataFrame, suffix: str) -> DataFrame:
-    return centroids.select(
-        F.col("geolocation_zip_code_prefix").alias(f"_zip{suffix}"),
-        F.col("geolocation_lat").alias(f"geolocation_lat{suffix}"),
-        F.col("geolocation_lng").alias(f"geolocation_lng{suffix}"),
-    )
 
 
 def shipment_facts(
@@ -68,14 +63,15 @@ def shipment_facts(
     (keyed by ``order_id``) is inner-joined while the data is still
     partitioned by order, so per-order figures cost no extra shuffle.
     """
-    cust = _centroids_as(centroids, "_cust")
-    sell = _centroids_as(centroids, "_sell")
+    # The centroid table plays two roles; suffixed copies keep them apart.
+    cust = role_projection(centroids, "_cust")
+    sell = role_projection(centroids, "_sell")
     cust_geo = customers.select(
         "customer_id", "customer_zip_code_prefix", *customer_cols
-    ).join(cust, F.col("customer_zip_code_prefix") == F.col("_zip_cust")).drop("_zip_cust")
+    ).join(cust, F.col("customer_zip_code_prefix") == F.col("geolocation_zip_code_prefix_cust"))
     sell_geo = sellers.select("seller_id", "seller_zip_code_prefix", "seller_state").join(
-        sell, F.col("seller_zip_code_prefix") == F.col("_zip_sell")
-    ).drop("_zip_sell")
+        sell, F.col("seller_zip_code_prefix") == F.col("geolocation_zip_code_prefix_sell")
+    )
 
     base = items.select("order_id", "product_id", "seller_id", *item_cols).join(
         orders.select("order_id", "customer_id"), "order_id"
@@ -135,11 +131,8 @@ def fallback_distance(facts: DataFrame, state: str = "SP") -> DataFrame:
     no row qualifies.
     """
     d = F.col("distance_km")
-    return (
-        with_distance(facts)
-        .filter((F.col("seller_state") == F.lit(state)) & d.isNotNull() & (d > 0))
-        .agg(F.avg(truncate_to_int(d)).alias("avg_distance_km"))
-    )
+    qualifying = filter_all(with_distance(facts), [F.col("seller_state") == F.lit(state), d.isNotNull(), d > 0])
+    return qualifying.agg(F.avg(truncate_to_int(d)).alias("avg_distance_km"))
 
 
 def seller_average_distance(facts: DataFrame, fallback_state: str = "SP") -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from marketlens.functions.geo import in_box
-from marketlens.operators.aggregates import grouped_null_counts, missing_profile
+from marketlens.operators.aggregates import (
+    grouped_null_counts,
+    missing_profile,
+    non_null_counts,
+    value_counts,
+)
 from marketlens.plans.cleaning import (
     LIFECYCLE_TIMESTAMPS,
     clean_orders,
@@ -40,8 +45,8 @@ def _staged(label: str, df: DataFrame) -> DataFrame:
 
 def order_status_counts(orders: DataFrame) -> DataFrame:
     """Orders per status, raw and after dropping unavailable orders."""
-    raw = _staged("raw", orders.groupBy("order_status").count())
-    kept = _staged("after_unavailable_filter", drop_unavailable(orders).groupBy("order_status").count())
+    raw = _staged("raw", value_counts(orders, ["order_status"]))
+    kept = _staged("after_unavailable_filter", value_counts(drop_unavailable(orders), ["order_status"]))
     return raw.unionByName(kept)
 
 
@@ -101,8 +106,8 @@ def category_product_counts(products: DataFrame, translation: DataFrame) -> Data
 
 def zip_sample_counts(geolocation: DataFrame) -> DataFrame:
     """Geolocation rows per zip prefix; a null prefix's group counts 0."""
-    return geolocation.groupBy("geolocation_zip_code_prefix").agg(
-        F.count("geolocation_zip_code_prefix").alias("sample_count")
+    return non_null_counts(
+        geolocation, ["geolocation_zip_code_prefix"], "geolocation_zip_code_prefix", "sample_count"
     )
 
 
