@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from marketlens.functions.tasks import normalizer
+
 # Whitespace characters: space, tab, LF, vertical tab, form feed, CR.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
@@ -28,10 +27,7 @@ def strip_whitespace(c: Column | str) -> Column:
 
 
 def _normalizer(form: str):
-    def normalize(text: pd.Series) -> pd.Series:
-        return text.map(lambda s: unicodedata.normalize(form, s) if isinstance(s, str) else s)
-
-    return F.pandas_udf(normalize, StringType())
+    return F.pandas_udf(normalizer(form), StringType())
 
 
 # Unicode normal forms. Spark has no built-in, so these run as Arrow-batched

@@ -10,33 +10,10 @@ most ``counters`` rows per task cross the shuffle, however skewed the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _reduce(summary: dict, counters: int) -> dict:
-    if len(summary) <= counters:
-        return summary
-    counts = np.fromiter(summary.values(), dtype=np.int64, count=len(summary))
-    cut = int(np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1])
-    return {k: v - cut for k, v in summary.items() if v > cut}
-
-
-def _summaries(column: str, counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        for pdf in batches:
-            for value, count in pdf[column].value_counts(dropna=True).items():
-                summary[value] = summary.get(value, 0) + int(count)
-            summary = _reduce(summary, counters)
-        if summary:
-            yield pd.DataFrame({"value": list(summary), "estimate": list(summary.values())})
-
-    return summarise
+from marketlens.functions.tasks import misra_gries
 
 
 def heavy_hitters(
@@ -54,7 +31,7 @@ def heavy_hitters(
     """
     dtype = df.schema[column].dataType.simpleString()
     partial = df.select(column).mapInPandas(
-        _summaries(column, counters), f"value {dtype}, estimate long"
+        misra_gries(column, counters), f"value {dtype}, estimate long"
     )
     merged = partial.groupBy("value").agg(F.sum("estimate").alias("estimate"))
     n = df.agg(F.count(F.lit(1))).scalar()

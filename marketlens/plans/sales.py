@@ -6,13 +6,12 @@ order survives cleaning; each carries its order's purchase timestamp.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.tasks import pair_counts
 from marketlens.operators.ordering import preview
 from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers
 from marketlens.sources.tables import load_tables
@@ -217,39 +216,6 @@ def payment_type_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Co-occurrence counts of one partition's category sets.
-
-    For a batch of orders the 0/1 incidence matrix B (orders x categories)
-    gives every pair's order count at once as B^T B; only the upper
-    triangle's non-zero cells leave the task.
-    """
-    totals: dict[tuple[str, str], int] = {}
-    for pdf in batches:
-        sets = pdf["categories"]
-        if len(sets) == 0:
-            continue
-        names, codes = np.unique(np.concatenate([np.asarray(s, dtype=object) for s in sets]), return_inverse=True)
-        lengths = np.fromiter((len(s) for s in sets), dtype=np.int64, count=len(sets))
-        rows = np.repeat(np.arange(len(sets)), lengths)
-        incidence = np.zeros((len(sets), len(names)), dtype=np.int64)
-        incidence[rows, codes] = 1
-        co = incidence.T @ incidence
-        ia, ib = np.nonzero(np.triu(co, k=1))
-        for a, b in zip(ia, ib):
-            key = (names[a], names[b])
-            totals[key] = totals.get(key, 0) + int(co[a, b])
-    if totals:
-        keys = list(totals)
-        yield pd.DataFrame(
-            {
-                "category_a": [k[0] for k in keys],
-                "category_b": [k[1] for k in keys],
-                "order_count": [totals[k] for k in keys],
-            }
-        )
-
-
 def category_pair_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Orders containing both categories, for each pair bought together.
 
@@ -271,9 +237,7 @@ def category_pair_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         .filter(F.size("categories") >= 2)
         .select("categories")
     )
-    partial = sets.mapInPandas(
-        _pair_counts, "category_a string, category_b string, order_count long"
-    )
+    partial = sets.mapInPandas(pair_counts, "category_a string, category_b string, order_count long")
     return partial.groupBy("category_a", "category_b").agg(
         F.sum("order_count").alias("order_count")
     )
