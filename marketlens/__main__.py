@@ -33,9 +33,10 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("--driver")
     j.add_argument("--user-env", default="MARKETLENS_DB_USER")
     j.add_argument("--password-env", default="MARKETLENS_DB_PASSWORD")
+    parser.add_argument("--cluster", action="store_true", help="use the large-input session settings")
     args = parser.parse_args(argv)
 
-    spark = build_session("marketlens")
+    spark = build_session("marketlens", cluster=args.cluster)
     try:
         if args.command == "publish-jdbc":
             from marketlens.plans.staging import publish_results_jdbc

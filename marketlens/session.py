@@ -18,17 +18,47 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large inputs (tens to hundreds of TB on hundreds of
+# executors). Shuffles start wide enough that no reducer holds more than a
+# few hundred MB even for the largest join (the item facts), and adaptive
+# execution coalesces them back to ~256 MB partitions; skew splitting kicks
+# in for partitions over 5x the median and 512 MB. Scans read 256 MB splits.
+# Tables up to 64 MB (sellers, products, zip centroids, the translation
+# lookup) are broadcast once measured; nothing larger is.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(
     app_name: str = "marketlens",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``cluster`` adds ``CLUSTER_CONF``, sized for very large inputs; explicit
+    ``shuffle_partitions`` and ``conf`` entries win over both profiles.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
+    if cluster:
+        settings.update(CLUSTER_CONF)
     settings["spark.ui.enabled"] = "false"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
