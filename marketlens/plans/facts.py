@@ -168,18 +168,30 @@ def seller_average_distance(facts: DataFrame, fallback_state: str = "SP") -> Dat
 
 
 def distance_percentiles_by_state(facts: DataFrame) -> DataFrame:
-    """Exact nearest-rank median and 90th percentile, and maximum, per state."""
+    """Exact nearest-rank median and 90th percentile, and maximum, per state.
+
+    Distances are counted once per (state, distance), and that one
+    aggregate feeds the totals and both percentile passes, so the facts are
+    joined once and repeated distances collapse before any ordering. Null
+    and NaN distances take weight 0 rather than being filtered out, which
+    keeps the states that have only such distances.
+    """
     d = F.col("distance_km")
-    dist = with_distance(facts).select("seller_state", "distance_km")
-    states = dist.groupBy("seller_state").agg(
-        F.count(F.when(d.isNotNull() & ~F.isnan(d), F.lit(1))).alias("distance_count"),
-        F.max(F.when(~F.isnan(d), d)).alias("max_km"),
-    )
-    valid = dist.filter(d.isNotNull() & ~F.isnan(d))
-    pct = exact_percentiles(valid, ["seller_state"], "distance_km", {"p50_km": 0.5, "p90_km": 0.9})
-    return states.join(pct, "seller_state", "left").select(
-        "seller_state", "distance_count", "p50_km", "p90_km", "max_km"
+    counted = (
+        with_distance(facts)
+        .groupBy("seller_state", "distance_km")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_w", F.when(d.isNotNull() & ~F.isnan(d), F.col("_c")).otherwise(F.lit(0)))
     )
+    return exact_percentiles(
+        counted,
+        ["seller_state"],
+        "distance_km",
+        {"p50_km": 0.5, "p90_km": 0.9},
+        weight="_w",
+        count_col="distance_count",
+        max_col="max_km",
+    ).select("seller_state", "distance_count", "p50_km", "p90_km", "max_km")
 
 
 def approx_distance_quantiles_by_state(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
