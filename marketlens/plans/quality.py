@@ -10,18 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from marketlens.functions.geo import in_box
-from marketlens.operators.aggregates import (
-    grouped_null_counts,
-    missing_profile,
-    non_null_counts,
-    value_counts,
-)
-from marketlens.plans.cleaning import (
-    LIFECYCLE_TIMESTAMPS,
-    clean_orders,
-    drop_unavailable,
-    translate_products,
-)
+from marketlens.functions.missing import is_missing
+from marketlens.operators.aggregates import non_null_counts
+from marketlens.plans.cleaning import LIFECYCLE_TIMESTAMPS, drop_unavailable, translate_products
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.tables import load_tables
 
@@ -39,38 +30,89 @@ RELATIONSHIPS = (
 )
 
 
-def _staged(label: str, df: DataFrame) -> DataFrame:
-    return df.select(F.lit(label).alias("stage"), *df.columns)
+def _two_stages(grouped: DataFrame, keys: list[str], stages: list[tuple[str, str, list[str]]]) -> DataFrame:
+    """Split a one-pass aggregate into one row per (stage, group).
+
+    ``stages`` lists (stage label, column holding the stage's row count,
+    the stage's value columns in output order); a group is listed for a
+    stage only when the stage has rows in it.
+    """
+    entries = [
+        F.struct(
+            F.lit(label).alias("stage"),
+            F.col(n_col).alias("_n"),
+            *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)],
+        )
+        for label, n_col, cols in stages
+    ]
+    width = len(stages[0][2])
+    return (
+        grouped.select(*keys, F.explode(F.array(*entries)).alias("_s"))
+        .filter(F.col("_s._n") > 0)
+        .select("_s.stage", *keys, *[F.col(f"_s._v{i}") for i in range(width)])
+    )
 
 
 def order_status_counts(orders: DataFrame) -> DataFrame:
-    """Orders per status, raw and after dropping unavailable orders."""
-    raw = _staged("raw", value_counts(orders, ["order_status"]))
-    kept = _staged("after_unavailable_filter", value_counts(drop_unavailable(orders), ["order_status"]))
-    return raw.unionByName(kept)
+    """Orders per status, raw and after dropping unavailable orders, in one pass."""
+    kept = F.col("order_status").isNotNull() & (F.col("order_status") != F.lit("unavailable"))
+    grouped = orders.groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("_raw"), F.count_if(kept).alias("_kept")
+    )
+    return _two_stages(
+        grouped,
+        ["order_status"],
+        [("raw", "_raw", ["_raw"]), ("after_unavailable_filter", "_kept", ["_kept"])],
+    ).withColumnRenamed("_v0", "count")
 
 
 def order_null_timestamps_by_status(orders: DataFrame) -> DataFrame:
-    """Missing lifecycle timestamps per status, before and after the delivered rule."""
+    """Missing lifecycle timestamps per status, before and after the delivered
+    rule, in one pass over the orders."""
     first = drop_unavailable(orders)
-    return _staged(
-        "after_unavailable_filter", grouped_null_counts(first, ["order_status"], LIFECYCLE_TIMESTAMPS)
-    ).unionByName(
-        _staged(
-            "after_delivered_filter",
-            grouped_null_counts(clean_orders(orders), ["order_status"], LIFECYCLE_TIMESTAMPS),
-        )
+    status = F.col("order_status")
+    dropped = (status == F.lit("delivered")) & reduce(
+        lambda a, b: a & b, [F.col(c).isNull() for c in LIFECYCLE_TIMESTAMPS]
+    )
+    kept = ~dropped
+    aggs = [F.count(F.lit(1)).alias("_n1"), F.count_if(kept).alias("_n2")]
+    for i, c in enumerate(LIFECYCLE_TIMESTAMPS):
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_a{i}"))
+        aggs.append(F.count_if(F.col(c).isNull() & kept).alias(f"_b{i}"))
+    grouped = first.groupBy("order_status").agg(*aggs)
+    n = len(LIFECYCLE_TIMESTAMPS)
+    out = _two_stages(
+        grouped,
+        ["order_status"],
+        [
+            ("after_unavailable_filter", "_n1", [f"_a{i}" for i in range(n)]),
+            ("after_delivered_filter", "_n2", [f"_b{i}" for i in range(n)]),
+        ],
+    )
+    return out.select(
+        "stage", "order_status", *[F.col(f"_v{i}").alias(f"{c}_null_count") for i, c in enumerate(LIFECYCLE_TIMESTAMPS)]
     )
 
 
 def product_missing_profile(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Missing values per translated product column, before and after the
-    non-null category filter."""
+    non-null category filter, in one pass."""
     translated = translate_products(products, translation)
-    kept = translated.filter(F.col("product_category_name").isNotNull())
-    return _staged("before_category_filter", missing_profile(translated)).unionByName(
-        _staged("after_category_filter", missing_profile(kept))
-    )
+    types = {f.name: f.dataType for f in translated.schema.fields}
+    named = F.col("product_category_name").isNotNull()
+    aggs = []
+    for c in translated.columns:
+        aggs.append(F.count_if(is_missing(c, types[c])).alias(f"_a_{c}"))
+        aggs.append(F.count_if(is_missing(c, types[c]) & named).alias(f"_b_{c}"))
+    profile = translated.agg(*aggs)
+    return profile.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("before_category_filter").alias("stage"), *[F.col(f"_a_{c}").alias(c) for c in translated.columns]),
+                F.struct(F.lit("after_category_filter").alias("stage"), *[F.col(f"_b_{c}").alias(c) for c in translated.columns]),
+            )
+        ).alias("_s")
+    ).select("_s.*")
 
 
 def product_cleaning_row_counts(products: DataFrame, translation: DataFrame) -> DataFrame:
