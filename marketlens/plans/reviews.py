@@ -110,23 +110,57 @@ def message_words(message: Column) -> Column:
     return F.regexp_extract_all(F.lower(nfc(message)), F.lit(r"(\p{L}+)"), 1)
 
 
+def word_runs(df: DataFrame, words: Column) -> DataFrame:
+    """One ``r`` column per row: the distinct words of ``words`` with their
+    counts, as an array of (word, n) structs.
+
+    The array is sorted and cut where the word changes; each run's length
+    is the word's count. Native array functions only, linear after the
+    sort; each intermediate array is its own projected column so it is
+    computed once per row.
+    """
+    s, n = F.col("_sorted"), F.size(F.col("_sorted"))
+    sorted_words = df.select(F.array_sort(words).alias("_sorted"))
+    with_starts = sorted_words.select(
+        "_sorted",
+        F.filter(
+            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+            lambda i: (i <= n) & ((i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, i - 1))),
+        ).alias("_starts"),
+    )
+    starts = F.col("_starts")
+    return with_starts.select(
+        F.transform(
+            starts,
+            lambda start, k: F.struct(
+                F.try_element_at(s, start).alias("word"),
+                (F.coalesce(F.try_element_at(starts, k + 2), n + 1) - start).alias("n"),
+            ),
+        ).alias("r")
+    )
+
+
 def review_word_counts(reviews: DataFrame) -> DataFrame:
     """Occurrences of every word, and the number of messages holding it.
 
-    Two grouped counts over the exploded words (all words, and each
-    message's distinct words) with partial aggregation, so a very common
+    Each message becomes its distinct words with their counts; one grouped
+    sum with partial aggregation then gives both figures, so a very common
     word is counted in every task before the shuffle.
     """
-    words = reviews.filter(F.col("review_comment_message").isNotNull()).select(
-        message_words(F.col("review_comment_message")).alias("w")
+    messages = reviews.filter(F.col("review_comment_message").isNotNull()).select(
+        message_words(F.col("review_comment_message")).alias("_words")
     )
-    occurrences = words.select(F.explode("w").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences")
+    # explode_outer: a plain explode makes Spark infer a non-empty filter
+    # and push it, with the whole word pipeline inlined, below the
+    # projections; messages without words give a null row, dropped here.
+    runs = (
+        word_runs(messages, F.col("_words"))
+        .select(F.explode_outer("r").alias("r"))
+        .filter(F.col("r").isNotNull())
     )
-    holders = words.select(F.explode(F.array_distinct("w")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("review_count")
+    return runs.groupBy(F.col("r.word").alias("word")).agg(
+        F.sum("r.n").alias("occurrences"), F.count(F.lit(1)).alias("review_count")
     )
-    return occurrences.join(holders, "word")
 
 
 def review_latest_per_order(reviews: DataFrame) -> DataFrame:
