@@ -120,7 +120,7 @@ def word_runs(df: DataFrame, words: Column) -> DataFrame:
     computed once per row.
     """
     s, n = F.col("_sorted"), F.size(F.col("_sorted"))
-    sorted_words = df.select(F.array_sort(words).alias("_sorted"))
+    sorted_words = df.select(F.sort_array(words).alias("_sorted"))
     with_starts = sorted_words.select(
         "_sorted",
         F.filter(
