@@ -45,24 +45,15 @@ DISTANCE_COLUMNS = ("order_id", "product_id", "customer_id", "seller_id", "dista
 
 
 
-def shipment_facts(
-    items: DataFrame,
+def fact_dimensions(
     orders: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
     centroids: DataFrame,
-    *,
-    item_cols: Sequence[str] = (),
-    order_extra: DataFrame | None = None,
     customer_cols: Sequence[str] = (),
-) -> DataFrame:
-    """One row per linked order item; repeated item rows stay repeated.
-
-    ``orders`` and ``sellers`` are expected clean. ``item_cols`` and
-    ``customer_cols`` carry extra columns through, and ``order_extra``
-    (keyed by ``order_id``) is inner-joined while the data is still
-    partitioned by order, so per-order figures cost no extra shuffle.
-    """
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three sides items are joined to: clean orders (order -> customer),
+    customers with their centroid, and clean sellers with theirs."""
     # The centroid table plays two roles; suffixed copies keep them apart.
     cust = role_projection(centroids, "_cust")
     sell = role_projection(centroids, "_sell")
@@ -72,10 +63,20 @@ def shipment_facts(
     sell_geo = sellers.select("seller_id", "seller_zip_code_prefix", "seller_state").join(
         sell, F.col("seller_zip_code_prefix") == F.col("geolocation_zip_code_prefix_sell")
     )
+    return orders.select("order_id", "customer_id"), cust_geo, sell_geo
 
-    base = items.select("order_id", "product_id", "seller_id", *item_cols).join(
-        orders.select("order_id", "customer_id"), "order_id"
-    )
+
+def facts_from_dimensions(
+    items: DataFrame,
+    dimensions: tuple[DataFrame, DataFrame, DataFrame],
+    *,
+    item_cols: Sequence[str] = (),
+    order_extra: DataFrame | None = None,
+    customer_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Shipment facts of ``items`` against ready-made ``fact_dimensions``."""
+    orders, cust_geo, sell_geo = dimensions
+    base = items.select("order_id", "product_id", "seller_id", *item_cols).join(orders, "order_id")
     extra_cols: list[str] = []
     if order_extra is not None:
         extra_cols = [c for c in order_extra.columns if c != "order_id"]
@@ -84,6 +85,30 @@ def shipment_facts(
     return joined.select(*FACT_COLUMNS, *item_cols, *customer_cols, *extra_cols)
 
 
+def shipment_facts(
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    centroids: DataFrame,
+    *,
+    item_cols: Sequence[str] = (),
+    order_extra: DataFrame | None = None,
+    customer_cols: Sequence[str] = (),
+) -> DataFrame:
+    """One row per linked order item; repeated item rows stay repeated.
+
+    ``orders`` and ``sellers`` are expected clean. ``item_cols`` and
+    ``customer_cols`` carry extra columns through, and ``order_extra``
+    (keyed by ``order_id``) is inner-joined while the data is still
+    partitioned by order, so per-order figures cost no extra shuffle.
+    """
+    dims = fact_dimensions(orders, customers, sellers, centroids, customer_cols)
+    return facts_from_dimensions(
+        items, dims, item_cols=item_cols, order_extra=order_extra, customer_cols=customer_cols
+    )
+
+
 def facts_from_raw(
     tables: Mapping[str, DataFrame],
     *,

@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.time import instant_to_ntz, ntz_to_instant
 from marketlens.plans.cleaning import clean_orders, clean_sellers, zip_centroids
-from marketlens.plans.facts import SELLER_CUSTOMER_DISTANCE_SQL, seller_customer_distance, shipment_facts
-from marketlens.session import work_root
+from marketlens.plans.facts import (
+    SELLER_CUSTOMER_DISTANCE_SQL,
+    fact_dimensions,
+    facts_from_dimensions,
+    seller_customer_distance,
+)
+from marketlens.session import checkpoint_dir, work_root
 from marketlens.sources.schemas import GEOLOCATION, ORDER_ITEMS, ORDERS, PAYMENTS
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import load_tables, table_path
@@ -89,16 +94,27 @@ def daily_payments_stream(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def item_distances_stream(items: DataFrame, tables) -> DataFrame:
-    """Distance of each arriving item, enriched from fixed clean tables."""
-    facts = shipment_facts(
-        items,
+def item_distance_dimensions(tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fixed sides of the item-distance stream, computed once.
+
+    A stream-static join re-reads its static side in every micro-batch;
+    checkpointing the clean orders and the customer and seller centroids to
+    the shared checkpoint folder means each batch reads those small tables
+    instead of re-aggregating the geolocation samples.
+    """
+    dims = fact_dimensions(
         clean_orders(tables["shop_orders"]),
         tables["customers"],
         clean_sellers(tables["sellers"]),
         zip_centroids(tables["geolocation"]),
     )
-    return seller_customer_distance(facts)
+    return tuple(d.checkpoint() for d in dims)
+
+
+def item_distances_stream(items: DataFrame, dimensions) -> DataFrame:
+    """Distance of each arriving item, enriched from fixed dimensions
+    (see ``item_distance_dimensions``)."""
+    return seller_customer_distance(facts_from_dimensions(items, dimensions))
 
 
 def late_order_alert_batch(store: TableStore, threshold_hours: float):
@@ -207,9 +223,10 @@ def run_stream_dedup_order_items(spark: SparkSession, base_dir: str) -> DataFram
 def run_stream_item_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = _run_dir(spark, "item_distances")
     stream = _replayed_stream(spark, base_dir, "order_items", ORDER_ITEMS, run_dir, REPLAY_PARTS)
-    tables = load_tables(spark, base_dir)
+    checkpoint_dir(spark)
+    dims = item_distance_dimensions(load_tables(spark, base_dir))
     run_available(
-        item_distances_stream(stream, tables), f"{run_dir}/checkpoint", output_mode="append", path=f"{run_dir}/out"
+        item_distances_stream(stream, dims), f"{run_dir}/checkpoint", output_mode="append", path=f"{run_dir}/out"
     )
     return spark.read.parquet(f"{run_dir}/out")
 
