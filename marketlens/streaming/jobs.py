@@ -61,7 +61,8 @@ def hourly_order_counts_stream(orders: DataFrame, lateness: str | None = None) -
 
 
 def item_revenue_by_state_stream(items: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Running item count and price per seller state, items joined to clean sellers."""
+    """Running item count and price per seller state, items joined to clean
+    sellers (cleaning an already clean table changes nothing)."""
     dim = clean_sellers(sellers).select("seller_id", "seller_state")
     return (
         items.join(dim, "seller_id")
@@ -193,7 +194,9 @@ def run_stream_hourly_order_counts(spark: SparkSession, base_dir: str) -> DataFr
 def run_stream_item_revenue_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = _run_dir(spark, "item_revenue_by_state")
     stream = _replayed_stream(spark, base_dir, "order_items", ORDER_ITEMS, run_dir, REPLAY_PARTS)
-    sellers = load_tables(spark, base_dir)["sellers"]
+    # The static side is cleaned once per run, not in every micro-batch.
+    checkpoint_dir(spark)
+    sellers = clean_sellers(load_tables(spark, base_dir)["sellers"]).checkpoint()
     return _upsert_run(spark, item_revenue_by_state_stream(stream, sellers), run_dir, "revenue", ["seller_state"])
 
 
@@ -208,7 +211,9 @@ def run_stream_zip_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_stream_daily_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = _run_dir(spark, "daily_payments")
     stream = _replayed_stream(spark, base_dir, "payments", PAYMENTS, run_dir, REPLAY_PARTS)
-    orders = load_tables(spark, base_dir)["shop_orders"]
+    # Only the two columns the join needs, written once per run.
+    checkpoint_dir(spark)
+    orders = load_tables(spark, base_dir)["shop_orders"].select("order_id", "order_purchase_timestamp").checkpoint()
     out = _upsert_run(spark, daily_payments_stream(stream, orders), run_dir, "daily", ["purchase_date"])
     return out.withColumn("value_total", F.coalesce("value_total", F.lit(0.0)))
 
