@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.scratch import Scratch
@@ -57,36 +57,52 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def group_by_buckets(
-    buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], scratch: Scratch
+    buckets: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    linked: Callable[[str, str], Column],
+    scratch: Scratch,
+    decided_here: Callable[[str, str], Column] | None = None,
 ) -> DataFrame:
     """Components of the links among nodes that share a bucket.
 
-    ``buckets`` has columns ``node`` and ``bucket``; ``verify`` takes pairs
-    ``(u, v)`` and returns the linked ones. Every pair of a bucket counts as a
-    candidate, but most are never made: each node is first compared with its
-    bucket's smallest node, and then only nodes that still lie in different
-    components of a bucket are compared. A bucket of many near copies thus
-    costs about one comparison for each member, and no link between
-    components is lost. Returns what ``connected_components`` does.
+    ``buckets`` has columns ``node`` and ``bucket``. ``describe`` takes the
+    nodes that share any bucket (column ``node``) and returns them with the
+    columns that ``linked`` needs; ``linked`` takes the aliases of two rows of
+    one bucket and returns the condition for a link. ``decided_here`` may pick
+    one of the buckets that two rows share, so that it alone decides them.
+
+    Every pair of a bucket counts, but most need no look: each node is first
+    compared with its bucket's smallest node, and then only nodes that still
+    lie in different components. The conditions belong to the joins, so only
+    links leave them. A bucket of many near copies thus costs about one
+    comparison for each member, and no link between components is lost.
+    Returns what ``connected_components`` does.
     """
     sizes = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = scratch.save(buckets.join(sizes.filter("pivot <> last").drop("last"), "bucket"))
-    near = verify(shared.filter("node <> pivot").select(F.col("node").alias("u"), F.col("pivot").alias("v")).distinct())
-    near = scratch.save(near.select("u", "v"))
+    described = scratch.save(describe(shared.select("node").distinct()))
+    same_bucket = F.col("a.bucket") == F.col("b.bucket")
+
+    def links(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+        pairs = left.alias("a").join(right.alias("b"), same_bucket & condition & linked("a", "b"))
+        return pairs.select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+
+    members = shared.join(described, "node")
+    near = scratch.save(
+        links(members.filter("node <> pivot"), members.filter("node = pivot"), F.col("a.node") != F.col("b.node"))
+    )
     parts = connected_components(near, scratch)
 
     def labelled(frame: DataFrame, node: str, label: str) -> DataFrame:
         names = parts.select(F.col("node").alias(node), F.col("component").alias(label))
         return frame.join(names, node, "left").withColumn(label, F.coalesce(label, node))
 
-    placed = labelled(labelled(shared, "node", "part"), "pivot", "main")
-    apart = scratch.save(placed.filter("part <> main"))
+    placed = scratch.save(labelled(labelled(shared, "node", "part"), "pivot", "main").filter("node <> pivot"))
+    apart = placed.filter("part <> main")
     others = placed.join(apart.select("bucket").distinct(), "bucket", "left_semi")
-    pairs = apart.alias("a").join(
-        others.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.part") != F.col("b.part"))
-    )
-    pairs = pairs.filter("b.node <> b.pivot").select(
-        F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v")
-    )
-    far = scratch.save(verify(pairs.distinct()).select("u", "v"))
-    return connected_components(near.union(far), scratch)
+    once = (F.col("b.part") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
+    once = (F.col("a.part") != F.col("b.part")) & once
+    if decided_here:
+        once = once & decided_here("a", "b")
+    far = links(apart.join(described, "node"), others.join(described, "node"), once)
+    return connected_components(near.union(scratch.save(far)), scratch)

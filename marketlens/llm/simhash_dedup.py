@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import words
@@ -106,25 +106,24 @@ def _buckets(prints: DataFrame, max_distance: int) -> DataFrame:
     return spread.select("node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"))
 
 
-def _within_budgets(pairs: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs that have a chain for every length, the last being the ring."""
+def _within_budgets(max_distance: int):
+    """Condition for a link: some segment starts a chain within budget at every
+    length, the last length being the ring, that is the Hamming distance."""
     ring = _segments(max_distance)
     m = len(ring)
-    apart = F.col("u").bitwiseXOR(F.col("v"))
-    pairs = pairs.withColumn("differ", F.array(*(
-        F.bit_count(apart.bitwiseAND(F.lit(_signed(((1 << w) - 1) << low)))) for low, w in ring
-    )))
-    chains = []
-    for i in range(m):
-        steps = [sum((F.col("differ")[(i + j) % m] for j in range(k)), F.lit(0)) <= k * max_distance // m for k in range(1, m)]
-        chain = F.lit(True)
-        for step in steps:
-            chain = chain & step
-        chains.append(chain)
-    some = F.lit(False)
-    for chain in chains:
-        some = some | chain
-    return pairs.filter(some).filter(F.bit_count(apart) <= max_distance).select("u", "v")
+
+    def linked(a: str, b: str) -> Column:
+        apart = F.col(f"{a}.node").bitwiseXOR(F.col(f"{b}.node"))
+        differ = [F.bit_count(apart.bitwiseAND(F.lit(_signed(((1 << w) - 1) << low)))) for low, w in ring]
+        chains = F.lit(False)
+        for i in range(m):
+            chain = F.lit(True)
+            for k in range(1, m):
+                chain = chain & (sum((differ[(i + j) % m] for j in range(1, k)), differ[i]) <= k * max_distance // m)
+            chains = chains | chain
+        return chains & (F.bit_count(apart) <= max_distance)
+
+    return linked
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -140,9 +139,8 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     scratch = Scratch(documents.sparkSession, "simhash")
     prints = scratch.save(fingerprints(documents, shingle_words))
     distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least"))
-    parts = group_by_buckets(
-        _buckets(distinct, max_distance), lambda pairs: _within_budgets(pairs, max_distance), scratch
-    )
+    buckets = _buckets(distinct, max_distance)
+    parts = group_by_buckets(buckets, lambda nodes: nodes, _within_budgets(max_distance), scratch)
     named = distinct.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = named.join(least, "component").select(F.col("node").alias("fingerprint"), "component_id")
