@@ -252,6 +252,13 @@ def find_benchmark_leaks(
     return found if found is not None else documents.sparkSession.createDataFrame([], schema)
 
 
+def clean_documents(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents without any benchmark item, in the same columns. Options
+    are those of ``find_benchmark_leaks``. Rows without an id share their fate."""
+    leaks = find_benchmark_leaks(documents, benchmark, **options).select(F.col("doc_id").alias("leaking_id")).distinct()
+    return documents.join(leaks, F.equal_null("doc_id", "leaking_id"), "left_anti")
+
+
 def run_find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Items of ``benchmark`` in the whole ``documents`` table."""
     return find_benchmark_leaks(

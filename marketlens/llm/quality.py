@@ -194,6 +194,24 @@ def classify_quality(
     )
 
 
+def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The documents that score at least ``threshold``, in the same columns.
+
+    Learns from all labelled rows. Every row is judged by its own text, so
+    null and repeated ids need no care. Without labels all documents stay.
+    """
+    model = fit_quality(document_statistics(documents), labels)
+    if not np.isfinite(model.constants).any():
+        return documents
+    at = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array(model.scores(text_statistics(b.column(at))) >= threshold))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def run_classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every row of ``documents``, learnt from ``labels``."""
     return classify_quality(

@@ -20,18 +20,18 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
-        self._paths: dict[int, str] = {}
+        self._tables: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once and return the stored table."""
-        path = f"{self.root}/{len(self._paths)}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{len(self._tables)}"
         df.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(stored)] = path
-        self._kept = [*getattr(self, "_kept", []), stored]
+        self._tables.append((stored, path))
         return stored
 
     def drop(self, stored: DataFrame) -> None:
         """Remove a table that ``save`` returned and nothing reads any more."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths[id(stored)])
+        written = next(path for table, path in self._tables if table is stored)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -149,6 +149,16 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     )
 
 
+def distinct_documents(documents: DataFrame, **options) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each group, in the same
+    columns. Options are those of ``simhash_groups``. Of rows that repeat an id
+    one stays; rows without an id all stay."""
+    groups = simhash_groups(documents, **options)
+    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(documents.filter("doc_id is null"))
+
+
 def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return simhash_groups(spark.read.parquet(f"{folder}/documents.parquet"))
