@@ -26,7 +26,30 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_POWERS: list[np.ndarray] = []
+
+
+class _Powers:
+    """Powers of the base and of its inverse, grown as needed. Each process
+    makes its own; they are not sent along with functions that use them."""
+
+    def __init__(self) -> None:
+        self.tables = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+
+    def __reduce__(self):
+        return type(self), ()
+
+    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.tables[0]) < n:
+            grown = []
+            for base in (_BASE, pow(_BASE, -1, 2**64)):
+                p = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
+                p[0] = 1
+                grown.append(np.multiply.accumulate(p))
+            self.tables = tuple(grown)
+        return self.tables
+
+
+_POWERS = _Powers()
 
 
 def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -56,21 +79,10 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if not _POWERS or len(_POWERS[0]) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        _POWERS[:] = []
-        for base in (_BASE, pow(_BASE, -1, 2**64)):
-            p = np.full(size, base, dtype=np.uint64)
-            p[0] = 1
-            _POWERS.append(np.multiply.accumulate(p))
-    return _POWERS[0], _POWERS[1]
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes (signed) of the lower-cased byte spans, the same for
     equal spans anywhere: differences of one running polynomial hash."""
-    powers, inverses = _powers(len(data) + 1)
+    powers, inverses = _POWERS.upto(len(data) + 1)
     running = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[LOWER[data]] * powers[: len(data)], out=running[1:])
     h = (running[ends] - running[starts]) * inverses[starts]
