@@ -29,7 +29,8 @@ def great_circle_km(
     ``radius * acos(sin a1 sin a2 + cos a1 cos a2 cos(b2 - b1))`` with the
     angles in radians. With ``clamp`` the cosine is held to [-1, 1] and
     identical points give exactly 0, so rounding never turns a zero distance
-    into NaN. A null coordinate gives null and a NaN coordinate gives NaN.
+    into NaN. A null coordinate gives null, also
+    beside a NaN one; otherwise a NaN coordinate gives NaN.
     """
     a1, b1, a2, b2 = (_col(c) for c in (lat1, lng1, lat2, lng2))
     r1, r2 = F.radians(a1), F.radians(a2)
@@ -46,8 +47,10 @@ def great_circle_km(
         .otherwise(cosine)
     )
     any_nan = F.isnan(a1) | F.isnan(b1) | F.isnan(a2) | F.isnan(b2)
+    any_null = a1.isNull() | b1.isNull() | a2.isNull() | b2.isNull()
     return (
-        F.when(any_nan, F.lit(float("nan")))
+        F.when(any_null, F.lit(None).cast("double"))
+        .when(any_nan, F.lit(float("nan")))
         .when((a1 == a2) & (b1 == b2), F.lit(0.0))
         .otherwise(F.acos(bounded) * F.lit(radius))
     )

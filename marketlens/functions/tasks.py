@@ -27,31 +27,6 @@ def normalizer(form: str):
     return normalize
 
 
-def _reduce_summary(summary: dict, counters: int) -> dict:
-    """Keep a Misra-Gries summary at ``counters`` entries by subtracting the
-    (counters+1)-th largest count from all and dropping the non-positive."""
-    if len(summary) <= counters:
-        return summary
-    counts = np.fromiter(summary.values(), dtype=np.int64, count=len(summary))
-    cut = int(np.partition(counts, len(counts) - counters - 1)[len(counts) - counters - 1])
-    return {k: v - cut for k, v in summary.items() if v > cut}
-
-
-def misra_gries(column: str, counters: int):
-    """A ``mapInPandas`` function summarising one task's values of ``column``."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        for pdf in batches:
-            for value, count in pdf[column].value_counts(dropna=True).items():
-                summary[value] = summary.get(value, 0) + int(count)
-            summary = _reduce_summary(summary, counters)
-        if summary:
-            yield pd.DataFrame({"value": list(summary), "estimate": list(summary.values())})
-
-    return summarise
-
-
 def pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Co-occurrence counts of one task's category sets.
 

@@ -41,10 +41,12 @@ def percent_of(part: Column | str, total: Column | str) -> Column:
 
 def fill_numeric(df: DataFrame, value=0) -> DataFrame:
     """Replace null and NaN with ``value`` in numeric columns; strings stay."""
-    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    # Columns are filled by position: names may hold dots or differ only in case.
+    places = [f"_{i}" for i in range(len(df.columns))]
+    numeric = [p for p, f in zip(places, df.schema.fields) if isinstance(f.dataType, NumericType)]
     if not numeric:
         return df
-    return df.na.fill(value, subset=numeric)
+    return df.toDF(*places).na.fill(value, subset=numeric).toDF(*df.columns)
 
 
 def impute_from_scalar(df: DataFrame, col: str, scalar: DataFrame) -> DataFrame:

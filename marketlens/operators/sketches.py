@@ -1,41 +1,21 @@
-"""Frequent-item sketches: heavy hitters in one pass with bounded error.
-
-Each task summarises its rows with a Misra-Gries summary of ``counters``
-entries, merged batch by batch (the summary of a union is obtained by adding
-counts and subtracting the (counters+1)-th largest, which keeps the error
-bound). A grouped sum then merges the per-task summaries. Every estimate is
-an undercount by at most ``n / (counters + 1)`` for ``n`` input rows, and at
-most ``counters`` rows per task cross the shuffle, however skewed the data.
-"""
+"""Frequent items from Spark's built-in sketch, in one native aggregate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.tasks import misra_gries
-
 
-def heavy_hitters(
-    df: DataFrame,
-    column: str,
-    support: float,
-    counters: int,
-) -> DataFrame:
-    """Values whose estimated count exceeds ``(support - 1/(counters+1)) * n``.
+def heavy_hitters(df: DataFrame, column: str, support: float, tracked: int = 10_000) -> DataFrame:
+    """Values that hold more than about ``support`` of all rows, with estimates.
 
-    With ``n`` input rows, every value with true count above
-    ``support * n`` is returned, no value with true count at most
-    ``(support - 1/(counters+1)) * n`` is, and ``estimate`` undercounts the
-    true count by at most ``n / (counters + 1)``.
+    The sketch tracks ``tracked`` values in each task, so an estimate is off by
+    a few times ``n / tracked`` at most. Every value above ``support`` is
+    returned and none below three quarters of it. At most ``2 / support`` values
+    can be that frequent, which bounds the result.
     """
-    dtype = df.schema[column].dataType.simpleString()
-    partial = df.select(column).mapInPandas(
-        misra_gries(column, counters), f"value {dtype}, estimate long"
-    )
-    merged = partial.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-    n = df.agg(F.count(F.lit(1))).scalar()
-    floor = F.lit(support - 1.0 / (counters + 1)) * n
-    return merged.filter(F.col("estimate") > floor).select(
-        F.col("value").alias(column), "estimate"
+    top = df.agg(
+        F.expr(f"approx_top_k(`{column}`, {int(2 / support)}, {tracked})").alias("top"), F.count("*").alias("n")
     )
+    found = top.select(F.explode("top").alias("t"), "n").filter(F.col("t.count") > F.col("n") * support * 0.875)
+    return found.select(F.col("t.item").alias(column), F.col("t.count").alias("estimate"))

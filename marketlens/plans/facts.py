@@ -355,6 +355,8 @@ WITH clean_orders AS (
   FROM facts
 ), dist AS (
   SELECT *, CASE
+      WHEN geolocation_lat_cust IS NULL OR geolocation_lng_cust IS NULL
+        OR geolocation_lat_sell IS NULL OR geolocation_lng_sell IS NULL THEN NULL
       WHEN isnan(geolocation_lat_cust) OR isnan(geolocation_lng_cust)
         OR isnan(geolocation_lat_sell) OR isnan(geolocation_lng_sell) THEN 'NaN'::DOUBLE
       WHEN geolocation_lat_cust = geolocation_lat_sell AND geolocation_lng_cust = geolocation_lng_sell THEN 0.0

@@ -93,11 +93,16 @@ def month_key(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """Upsert: rows of ``current`` whose key is not in ``batch``, plus ``batch``."""
+def merge_batch(
+    current: DataFrame | None, rows: DataFrame, key: str, replacing: DataFrame | None = None
+) -> DataFrame:
+    """Upsert: rows of ``current`` whose key is not in ``replacing``, plus
+    ``rows``. ``replacing`` is the whole batch when ``rows`` are only its part
+    for one partition, so a row that moved to another partition goes too."""
     if current is None:
-        return batch
-    return current.join(batch.select(key), key, "left_anti").unionByName(batch)
+        return rows
+    keys = (rows if replacing is None else replacing).select(key)
+    return current.join(keys, key, "left_anti").unionByName(rows)
 
 
 def orders_incremental_merge(
@@ -105,7 +110,6 @@ def orders_incremental_merge(
     base_dir: str,
     store: TableStore,
     table: str = "orders_merged",
-    max_batches: int | None = None,
 ) -> DataFrame:
     """Apply shop_orders month by month, each month cleaned and upserted by order_id.
 
@@ -116,9 +120,7 @@ def orders_incremental_merge(
     for all batches at once by one grouped pass over the ids). Its own month
     is written last and tagged with the batch, which marks the batch as
     applied: a restarted run resumes with the next untagged month, and
-    re-applying a batch leaves the same rows. ``max_batches`` caps how many
-    pending months this run applies (a backlog can be worked off in chunks);
-    the returned table is the staged table as it then stands.
+    re-applying a batch leaves the same rows.
     """
     columns = RAW_SCHEMAS["shop_orders"].fieldNames()
     orders = load_tables(spark, base_dir)["shop_orders"]
@@ -154,20 +156,16 @@ def orders_incremental_merge(
     for r in shared:
         also_touches.setdefault(r["_a"], set()).add(r["_b"])
 
-    applied_now = 0
     for index, month in enumerate(months):
         tag = f"{fingerprint}m{index:05d}"
         if _applied(latest.get(month), fingerprint, index):
             continue
-        if max_batches is not None and applied_now >= max_batches:
-            break
-        applied_now += 1
         batch = batches.filter(F.col("_month") == month).drop("_month")
         for m in sorted(also_touches.get(month, set()) - {month}) + [month]:
             part = f"{table}/month={m}"
             current = store.read_version(latest[m]).select(*columns) if latest.get(m) else None
             incoming_rows = batch.filter(month_key(F.col("order_purchase_timestamp")) == m)
-            merged = merge_batch(current, incoming_rows, "order_id").select(*columns)
+            merged = merge_batch(current, incoming_rows, "order_id", batch).select(*columns)
             latest[m] = store.write(part, merged, fingerprint=tag if m == month else f"{fingerprint}o{index:05d}")
     return read_merged(spark, [latest[m] for m in months if latest.get(m)])
 

@@ -26,13 +26,12 @@ def approx_distinct_persons_by_state(customers: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def approx_top_sellers(items: DataFrame, support: float = 0.01, counters: int = 399) -> DataFrame:
+def approx_top_sellers(items: DataFrame, support: float = 0.01) -> DataFrame:
     """Sellers holding more than ``support`` of item rows, from a one-pass sketch.
 
-    With 399 counters the count error is at most n/400, so every seller
-    above 1% is found and none at or below 0.75% is reported.
+    Every seller above 1% is found and none at or below 0.75% is reported.
     """
-    return heavy_hitters(items, "seller_id", support, counters).select(
+    return heavy_hitters(items, "seller_id", support).select(
         "seller_id", F.col("estimate").alias("est_rows")
     )
 

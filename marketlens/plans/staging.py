@@ -27,7 +27,7 @@ from marketlens.plans.revenue import (
 )
 from marketlens.session import work_root
 from marketlens.sources.store import TableStore, path_fingerprint
-from marketlens.sources.tables import load_tables, table_path
+from marketlens.sources.tables import csv_path, load_tables, table_path
 
 # Staged table -> raw tables it is computed from.
 STAGED_INPUTS = {
@@ -75,7 +75,7 @@ def stage_clean_tables(
     frames = staged_frames(load_tables(spark, base_dir))
     fingerprints = {
         name: path_fingerprint(
-            spark, [table_path(base_dir, t) for t in STAGED_INPUTS[name]], salt=f"{__version__}:{name}"
+            spark, [path(base_dir, t) for t in STAGED_INPUTS[name] for path in (table_path, csv_path)], salt=f"{__version__}:{name}"
         )
         for name in frames
     }
@@ -127,6 +127,17 @@ def analysis_results(staged: Mapping[str, DataFrame], distinct: bool = False) ->
     return results, [facts, revenue]
 
 
+def storable(df: DataFrame) -> DataFrame:
+    """``df`` with columns that Parquet can tell apart: of names that differ
+    only in case, each after the first gets its number as a suffix."""
+    seen: dict[str, int] = {}
+    names = []
+    for name in df.columns:
+        at = seen[name.lower()] = seen.get(name.lower(), 0) + 1
+        names.append(name if at == 1 else f"{name}_{at}")
+    return df.toDF(*names)
+
+
 def publish(
     store: TableStore,
     results: Mapping[str, DataFrame],
@@ -138,7 +149,7 @@ def publish(
     the others."""
     with ThreadPoolExecutor(max_workers=max(len(results), 1)) as pool:
         futures = {
-            name: pool.submit(store.write, name, df, fingerprint=f"{fingerprint}{i}", reuse=reuse)
+            name: pool.submit(store.write, name, storable(df), fingerprint=f"{fingerprint}{i}", reuse=reuse)
             for i, (name, df) in enumerate(results.items())
         }
         return {name: future.result() for name, future in futures.items()}

@@ -10,7 +10,12 @@ field.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+#: What a quoted empty field reads as, before it becomes empty text again;
+#: an unquoted one is null. No real field holds these control characters.
+EMPTY_TEXT = "\x02\x03"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -33,7 +38,7 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
+    "emptyValue": EMPTY_TEXT,
     "encoding": "UTF-8",
 }
 
@@ -47,9 +52,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read a headed CSV folder with a declared schema (or inferred types).
 
     With a schema the header must name its columns in order, and a value
-    that does not parse as its declared type fails the read.
+    that does not parse as its declared type fails the read. Timestamps may
+    have a space or a ``T`` before the time, and fractions or none. Quoted line
+    breaks keep a file in one task, so a large export should be many files.
     """
     reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+        df = reader.option("inferSchema", "true").csv(path)
+    else:
+        df = reader.schema(schema).csv(path)
+    texts = {
+        f.name: F.when(F.col(f"`{f.name}`") != EMPTY_TEXT, F.col(f"`{f.name}`")).when(F.col(f"`{f.name}`").isNotNull(), "")
+        for f in df.schema.fields
+        if isinstance(f.dataType, StringType)
+    }
+    return df.withColumns(texts)

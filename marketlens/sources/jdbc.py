@@ -7,6 +7,7 @@ Table names are quoted so their case is kept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -63,28 +64,30 @@ def read_table(
     bounds or with a null value fall into the first or last split, so every
     row is read exactly once. Without a column the read is one partition.
     """
-    reader = spark.read.format("jdbc").options(**conn.options())
+    options = conn.options()
+    whole = {**options, "dbtable": conn.quoted(table)}
     if partition_column is None:
-        return reader.option("dbtable", conn.quoted(table)).load()
-    q = conn.quoted
-    bounds = (
-        reader.option(
-            "query",
-            f"SELECT MIN({q(partition_column)}) AS lo, MAX({q(partition_column)}) AS hi FROM {q(table)}",
-        )
-        .load()
-        .first()
-    )
-    if bounds is None or bounds["lo"] is None or bounds["lo"] == bounds["hi"]:
-        return reader.option("dbtable", q(table)).load()
-    return (
-        reader.option("dbtable", q(table))
-        .option("partitionColumn", partition_column)
-        .option("lowerBound", str(bounds["lo"]))
-        .option("upperBound", str(bounds["hi"]))
-        .option("numPartitions", str(num_partitions))
-        .load()
-    )
+        return spark.read.format("jdbc").options(**whole).load()
+    bounds = spark.read.format("jdbc").options(**options, query=bounds_query(conn, table, partition_column)).load().first()
+    split = split_options(partition_column, bounds["lo"], bounds["hi"], num_partitions)
+    return spark.read.format("jdbc").options(**whole, **split).load()
+
+
+def bounds_query(conn: JdbcConnection, table: str, column: str) -> str:
+    return f"SELECT MIN({conn.quoted(column)}) AS lo, MAX({conn.quoted(column)}) AS hi FROM {conn.quoted(table)}"
+
+
+def split_options(column: str, lo, hi, num_partitions: int) -> dict[str, str]:
+    """Options that split a read on ``column``; none where it has one value or
+    none. Spark takes whole numbers, so bounds are rounded outward."""
+    if lo is None or lo == hi:
+        return {}
+    return {
+        "partitionColumn": column,
+        "lowerBound": str(math.floor(lo)),
+        "upperBound": str(math.ceil(hi)),
+        "numPartitions": str(num_partitions),
+    }
 
 
 def first_numeric_column(df: DataFrame) -> str | None:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketlens.sources.csv import read_csv
 from marketlens.sources.schemas import RAW_SCHEMAS
 
 
@@ -18,6 +19,10 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.csv"
+
+
 def check_schema(actual: StructType, declared: StructType, name: str) -> None:
     """Fail when a declared column is missing or has another type."""
     found = {f.name: f.dataType for f in actual.fields}
@@ -61,6 +66,9 @@ def read_table(
 ) -> DataFrame:
     """Read one stored table, checked against its declared schema.
 
+    A folder without ``name.parquet`` may hold ``name.csv``, a headed CSV file
+    or folder of files, instead.
+
     The first read of a file compares its stored schema with the declared
     one and fails on a missing column or another type; later reads of the
     unchanged file apply the declared schema directly, skipping the footer
@@ -72,6 +80,8 @@ def read_table(
     if declared is None:
         return spark.read.parquet(path)
     key = _file_key(spark, path)
+    if key is None and _file_key(spark, csv_path(base_dir, name)) is not None:
+        return read_csv(spark, csv_path(base_dir, name), declared)
     cache_key = key + (declared.json(),) if key is not None else None
     if cache_key is not None and cache_key in _CHECKED:
         return spark.read.schema(declared).parquet(path)

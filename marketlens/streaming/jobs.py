@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.functions.time import instant_to_ntz, ntz_to_instant
 from marketlens.plans.cleaning import clean_orders, clean_sellers, zip_centroids
@@ -118,12 +119,18 @@ def item_distances_stream(items: DataFrame, dimensions) -> DataFrame:
     return seller_customer_distance(facts_from_dimensions(items, dimensions))
 
 
+#: Arrival numbers whose running maximum one task takes.
+ARRIVAL_RANGE = 100_000
+
+
 def late_order_alert_batch(store: TableStore, threshold_hours: float):
     """A ``foreachBatch`` function flagging orders stamped more than
-    ``threshold_hours`` before the newest order of earlier micro-batches.
+    ``threshold_hours`` before the newest order that arrived before them.
 
-    The newest timestamp seen so far is the only state: a one-row table
-    versioned per batch. Alerts of a batch are written before its state, and
+    Rows carry their arrival number in ``_arrival``. The newest timestamp of
+    earlier batches is the only state: a one-row table versioned per batch.
+    Within a batch, arrival numbers are cut into ranges, so a running maximum
+    is taken in many tasks. Alerts of a batch are written before its state, and
     a batch whose state is already committed is skipped, so a replayed batch
     neither loses nor repeats alerts.
     """
@@ -136,18 +143,24 @@ def late_order_alert_batch(store: TableStore, threshold_hours: float):
             return
         previous = store.read_version(latest).first()["newest"] if latest else None
         ts = F.col("order_purchase_timestamp")
-        if previous is not None:
-            newest_seen = F.lit(previous.isoformat(sep=" ")).cast("timestamp_ntz")
-            lag = F.timestamp_diff("MICROSECOND", ts, newest_seen) / F.lit(3.6e9)
-            alerts = batch.filter(lag > threshold_hours).select(
-                "order_id",
-                "order_status",
-                "order_purchase_timestamp",
-                newest_seen.alias("newest_seen_timestamp"),
-                lag.alias("lag_hours"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-            )
-            store.write(f"late_alerts/batch={batch_id:010d}", alerts)
+        rows = batch.withColumn("_range", F.floor(F.col("_arrival") / ARRIVAL_RANGE))
+        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = rows.groupBy("_range").agg(F.max(ts).alias("_newest"))
+        ranges = ranges.select("_range", F.max("_newest").over(before).alias("_before"))
+        within = Window.partitionBy("_range").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
+        seen = rows.withColumn("_within", F.max(ts).over(within)).join(ranges, "_range")
+        carried = F.lit(None if previous is None else previous.isoformat(sep=" ")).cast("timestamp_ntz")
+        seen = seen.withColumn("newest_seen_timestamp", F.greatest(carried, "_before", "_within"))
+        lag = F.timestamp_diff("MICROSECOND", ts, F.col("newest_seen_timestamp")) / F.lit(3.6e9)
+        alerts = seen.filter(lag > threshold_hours).select(
+            "order_id",
+            "order_status",
+            "order_purchase_timestamp",
+            "newest_seen_timestamp",
+            lag.alias("lag_hours"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        store.write(f"late_alerts/batch={batch_id:010d}", alerts)
         newest = batch.agg(F.max(ts).alias("newest")).first()["newest"]
         if previous is not None and (newest is None or newest < previous):
             newest = previous
@@ -238,8 +251,10 @@ def run_stream_item_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_stream_late_order_alerts(spark: SparkSession, base_dir: str, threshold_hours: float = 24.0) -> DataFrame:
     run_dir = _run_dir(spark, "late_order_alerts")
-    # Finer slices so that late rows meet newer rows of earlier batches.
-    stream = _replayed_stream(spark, base_dir, "shop_orders", ORDERS, run_dir, 16)
+    folder = f"{run_dir}/input"
+    replay_files(spark, table_path(base_dir, "shop_orders"), folder, REPLAY_PARTS, keep_arrival=True)
+    schema = StructType([*ORDERS.fields, StructField("_arrival", LongType())])
+    stream = stream_table(spark, replay_source(folder), schema, max_files_per_trigger=1)
     store = TableStore(spark, f"{run_dir}/tables")
     run_available(stream, f"{run_dir}/checkpoint", foreach_batch=late_order_alert_batch(store, threshold_hours))
     return read_alerts(spark, store)

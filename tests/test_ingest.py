@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from marketlens.plans import ingest
 from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.sources.store import TableStore
@@ -30,8 +32,19 @@ def test_incremental_merge_equals_clean_orders_and_resumes(spark, sf001, scratch
 
     # A run stopped after ten months, then resumed.
     resumed = TableStore(spark, os.path.join(scratch, "resumed"))
-    partial = ingest.orders_incremental_merge(spark, sf001, resumed, max_batches=10)
-    assert partial.count() < merged.count()
+    written = []
+    write = resumed.write
+
+    def stopping(name, *args, **kwargs):
+        if len(written) > 10:
+            raise InterruptedError("stopped for the test")
+        written.append(name)
+        return write(name, *args, **kwargs)
+
+    resumed.write = stopping
+    with pytest.raises(InterruptedError):
+        ingest.orders_incremental_merge(spark, sf001, resumed)
+    resumed.write = write
     again = ingest.orders_incremental_merge(spark, sf001, resumed)
     assert_same_rows(again.collect(), merged.collect())
     # Everything applied: a further run changes nothing.

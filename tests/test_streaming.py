@@ -1,3 +1,6 @@
+import datetime as dt
+
+import pyarrow.parquet as pq
 import os
 import shutil
 
@@ -88,6 +91,15 @@ def test_dedup_append_resume_emits_each_item_once(spark, odd_dir, scratch):
 
 def test_late_order_alerts_flag_only_late_rows(spark, sf001):
     alerts = jobs.run_stream_late_order_alerts(spark, sf001).collect()
+    # The table is one file, so its row order is the order of arrival.
+    orders = pq.read_table(f"{sf001}/shop_orders.parquet", columns=["order_id", "order_purchase_timestamp"]).to_pylist()
+    newest, late = None, []
+    for o in orders:
+        at = o["order_purchase_timestamp"]
+        if newest and at and newest - at > dt.timedelta(hours=24):
+            late.append(o["order_id"])
+        newest = max(filter(None, (newest, at)), default=None)
+    assert late and sorted(a.order_id for a in alerts) == sorted(late)
     for a in alerts:
         assert a.lag_hours > 24
         assert a.order_purchase_timestamp < a.newest_seen_timestamp
