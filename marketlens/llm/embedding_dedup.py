@@ -80,7 +80,8 @@ def lattice_cells(unit: np.ndarray, tables: int, seed: int = 11) -> np.ndarray:
             step = roots[((y - own) @ roots.T).argmax(axis=1)]
             sides.append([((2 * p).astype(np.int64) * mixers[t, block]).sum(axis=1) for p in (own, own + step)])
         for k in range(4):
-            cells[:, t, k] = sides[0][k & 1] + sides[1][k >> 1]
+            # The width takes part, so vectors of different lengths never meet.
+            cells[:, t, k] = sides[0][k & 1] + sides[1][k >> 1] + width * mixers[t, 0, 0]
     return cells
 
 
