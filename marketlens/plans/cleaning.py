@@ -82,6 +82,20 @@ def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
+def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
+    """Order items with repeated rows counted once: their key and ``columns``.
+
+    Rows with one key are copies, so the columns named are all that is read
+    and shuffled.
+    """
+    return items.select("order_id", "order_item_id", *columns).dropDuplicates()
+
+
+def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
+    """Payments with repeated rows counted once: their key and ``columns``."""
+    return payments.select("order_id", "payment_sequential", *columns).dropDuplicates()
+
+
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """One mean point per zip prefix over all samples, repeats and outliers
     included; each axis skips its own nulls."""

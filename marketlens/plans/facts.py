@@ -4,8 +4,8 @@ A shipment fact is one order item joined to its clean order, the order's
 customer, the item's clean seller and both parties' zip centroids. A missing
 link drops the item, so orphan ids and prefixes without samples vanish.
 
-Join plan: items meet orders on ``order_id`` (both sides shuffled once on
-that key); customers with their centroid meet the result on ``customer_id``;
+Join plan: orders first meet their customer and its centroid, so the items,
+the largest side, are shuffled only for ``order_id`` and for ``seller_id``;
 sellers with their centroid, a small dimension, come last. No side is forced
 to broadcast: Spark broadcasts a side only when its measured size is under
 the threshold and falls back to a sort-merge join otherwise, splitting skewed
@@ -39,21 +39,18 @@ FACT_COLUMNS = (
     "geolocation_lat_sell",
     "geolocation_lng_sell",
 )
-
 DISTANCE_COLUMNS = ("order_id", "product_id", "customer_id", "seller_id", "distance_km")
 
 
-
-
 def fact_dimensions(
     orders: DataFrame,
     customers: DataFrame,
     sellers: DataFrame,
     centroids: DataFrame,
     customer_cols: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three sides items are joined to: clean orders (order -> customer),
-    customers with their centroid, and clean sellers with theirs."""
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides items are joined to: clean orders with their customer's
+    centroid, and clean sellers with theirs."""
     # The centroid table plays two roles; suffixed copies keep them apart.
     cust = role_projection(centroids, "_cust")
     sell = role_projection(centroids, "_sell")
@@ -63,25 +60,25 @@ def fact_dimensions(
     sell_geo = sellers.select("seller_id", "seller_zip_code_prefix", "seller_state").join(
         sell, F.col("seller_zip_code_prefix") == F.col("geolocation_zip_code_prefix_sell")
     )
-    return orders.select("order_id", "customer_id"), cust_geo, sell_geo
+    return orders.select("order_id", "customer_id").join(cust_geo, "customer_id"), sell_geo
 
 
 def facts_from_dimensions(
     items: DataFrame,
-    dimensions: tuple[DataFrame, DataFrame, DataFrame],
+    dimensions: tuple[DataFrame, DataFrame],
     *,
     item_cols: Sequence[str] = (),
     order_extra: DataFrame | None = None,
     customer_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Shipment facts of ``items`` against ready-made ``fact_dimensions``."""
-    orders, cust_geo, sell_geo = dimensions
+    orders, sell_geo = dimensions
     base = items.select("order_id", "product_id", "seller_id", *item_cols).join(orders, "order_id")
     extra_cols: list[str] = []
     if order_extra is not None:
         extra_cols = [c for c in order_extra.columns if c != "order_id"]
         base = base.join(order_extra, "order_id")
-    joined = base.join(cust_geo, "customer_id").join(sell_geo, "seller_id")
+    joined = base.join(sell_geo, "seller_id")
     return joined.select(*FACT_COLUMNS, *item_cols, *customer_cols, *extra_cols)
 
 
@@ -95,6 +92,7 @@ def shipment_facts(
     item_cols: Sequence[str] = (),
     order_extra: DataFrame | None = None,
     customer_cols: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per linked order item; repeated item rows stay repeated.
 
@@ -102,7 +100,14 @@ def shipment_facts(
     ``customer_cols`` carry extra columns through, and ``order_extra``
     (keyed by ``order_id``) is inner-joined while the data is still
     partitioned by order, so per-order figures cost no extra shuffle.
+
+    With ``distinct`` every fact is there once. Orders, customers and sellers
+    hold each id once, so an item's order, product and seller (and
+    ``item_cols``) decide all of its fact; repeats go before the joins, which
+    leaves the joins free to split a seller with very many items.
     """
+    if distinct:
+        items = items.select("order_id", "product_id", "seller_id", *item_cols).dropDuplicates()
     dims = fact_dimensions(orders, customers, sellers, centroids, customer_cols)
     return facts_from_dimensions(
         items, dims, item_cols=item_cols, order_extra=order_extra, customer_cols=customer_cols
@@ -116,6 +121,7 @@ def facts_from_raw(
     order_extra: DataFrame | None = None,
     customer_cols: Sequence[str] = (),
     items: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Shipment facts straight from raw tables, cleaning on the way."""
     return shipment_facts(
@@ -127,6 +133,7 @@ def facts_from_raw(
         item_cols=item_cols,
         order_extra=order_extra,
         customer_cols=customer_cols,
+        distinct=distinct,
     )
 
 
@@ -263,6 +270,17 @@ def state_flow_matrix(facts_with_customer_state: DataFrame) -> DataFrame:
     )
 
 
+def sampled_rows(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Rows of a stored Parquet table, each kept with probability ``fraction``.
+
+    A seeded hash of the row's file name and place in the file decides, so the
+    sample is the same however the scan is split, and repeated rows are drawn
+    independently.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return stored.filter(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))
+
+
 # Runs over a folder of raw tables ------------------------------------------
 
 
@@ -271,7 +289,7 @@ def run_shipment_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_shipment_facts_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return facts_from_raw(load_tables(spark, base_dir)).dropDuplicates()
+    return facts_from_raw(load_tables(spark, base_dir), distinct=True)
 
 
 def run_seller_customer_distance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,7 +305,7 @@ def run_seller_average_distance(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_seller_average_distance_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
-    return seller_average_distance(facts_from_raw(load_tables(spark, base_dir)).dropDuplicates())
+    return seller_average_distance(facts_from_raw(load_tables(spark, base_dir), distinct=True))
 
 
 def run_distance_percentiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,16 +328,14 @@ def run_state_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_sampled_shipment_facts(
     spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    """Bernoulli sample of shipment facts, drawn on the item scan.
+    """Random sample of shipment facts, drawn on the item scan.
 
     Each fact comes from exactly one item row, so sampling items before the
-    joins keeps every fact independently with the same probability, is
-    reproducible (the scan's split is fixed by the files) and joins only
-    the sampled rows.
+    joins keeps every fact independently with the same probability and joins
+    only the sampled rows (see ``sampled_rows``).
     """
     t = load_tables(spark, base_dir)
-    items = t["order_items"].sample(withReplacement=False, fraction=fraction, seed=seed)
-    return facts_from_raw(t, items=items)
+    return facts_from_raw(t, items=sampled_rows(t["order_items"], fraction, seed))
 
 
 # DuckDB SQL stating what the fact and distance reports return (test oracles).

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ordering import top_k_per_group
 from marketlens.operators.reshape import fill_numeric, partition_total, percent_of, pivot_wide
-from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers
+from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers, distinct_items
 from marketlens.plans.facts import FACT_CTES_SQL, facts_from_raw
 from marketlens.session import checkpoint_dir
 from marketlens.sources.tables import load_tables
@@ -54,16 +54,12 @@ def revenue_by_state_category(
 def revenue_from_raw(tables: Mapping[str, DataFrame], distinct: bool = False) -> DataFrame:
     """Revenue straight from raw tables.
 
-    With ``distinct`` the facts are de-duplicated over their eleven columns
-    first; payments themselves are never de-duplicated.
+    With ``distinct`` each fact counts once (see ``shipment_facts``); payments themselves are never de-duplicated.
     """
     products = clean_products(tables["products"], tables["category_translation"])
     paid_orders = payments_per_order(tables["payments"])
-    if distinct:
-        facts = facts_from_raw(tables).dropDuplicates()
-        return revenue_by_state_category(facts, tables["payments"], products)
     # The per-order total joins while the items are still partitioned by order.
-    paid = facts_from_raw(tables, order_extra=paid_orders)
+    paid = facts_from_raw(tables, order_extra=paid_orders, distinct=distinct)
     return revenue_from_paid_facts(paid, products)
 
 
@@ -117,18 +113,13 @@ def state_revenue_totals(revenue: DataFrame) -> DataFrame:
     )
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
-    """Order items with exact repeated rows counted once."""
-    return items.dropDuplicates()
-
-
 def item_revenue_by_state_category(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Price and freight totals per seller state and category, each item once.
 
     Items need a clean order, a clean seller and a clean product; centroids
     are not required.
     """
-    items = distinct_items(tables["order_items"])
+    items = distinct_items(tables["order_items"], "product_id", "seller_id", "price", "freight_value")
     orders = clean_orders(tables["shop_orders"]).select("order_id")
     sellers = clean_sellers(tables["sellers"]).select("seller_id", "seller_state")
     products = clean_products(tables["products"], tables["category_translation"]).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.tasks import pair_counts
 from marketlens.operators.ordering import preview
-from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers
+from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers, distinct_items, distinct_payments
 from marketlens.sources.tables import load_tables
 
 
@@ -22,10 +22,11 @@ def month_of(ts: str = "order_purchase_timestamp"):
     return F.trunc(F.col(ts).cast("date"), "month")
 
 
-def order_items_of_clean_orders(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Distinct item rows of clean orders with the order's purchase timestamp."""
+def order_items_of_clean_orders(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """Distinct item rows of clean orders: key, ``columns`` and the order's
+    purchase timestamp."""
     orders = clean_orders(tables["shop_orders"]).select("order_id", "order_purchase_timestamp")
-    return tables["order_items"].dropDuplicates().join(orders, "order_id")
+    return distinct_items(tables["order_items"], *columns).join(orders, "order_id")
 
 
 def monthly_gmv(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,8 +37,7 @@ def monthly_gmv(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     orders = clean_orders(tables["shop_orders"]).select("order_id", "order_purchase_timestamp")
     per_order = (
-        tables["order_items"]
-        .dropDuplicates()
+        distinct_items(tables["order_items"], "price", "freight_value")
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("_items"),
@@ -61,7 +61,7 @@ def running_revenue_by_state(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Monthly item price per seller state with its running total."""
     sellers = clean_sellers(tables["sellers"]).select("seller_id", "seller_state")
     monthly = (
-        order_items_of_clean_orders(tables)
+        order_items_of_clean_orders(tables, "seller_id", "price")
         .join(sellers, "seller_id")
         .groupBy("seller_state", month_of().alias("purchase_month"))
         .agg(F.sum("price").alias("month_price"))
@@ -79,7 +79,7 @@ def category_month_over_month(tables: Mapping[str, DataFrame]) -> DataFrame:
         "product_id", "product_category_name"
     )
     monthly = (
-        order_items_of_clean_orders(tables)
+        order_items_of_clean_orders(tables, "product_id", "price")
         .join(products, "product_id")
         .groupBy("product_category_name", month_of().alias("purchase_month"))
         .agg(F.sum("price").alias("price_total"))
@@ -102,7 +102,7 @@ def top_sellers_by_gmv(tables: Mapping[str, DataFrame], k: int = 10) -> DataFram
     so the final ranking window sees at most ``k`` rows per task.
     """
     per_seller = (
-        order_items_of_clean_orders(tables)
+        order_items_of_clean_orders(tables, "seller_id", "price")
         .groupBy("seller_id")
         .agg(F.sum("price").alias("price_total"), F.count_distinct("order_id").alias("order_count"))
     )
@@ -113,15 +113,21 @@ def top_sellers_by_gmv(tables: Mapping[str, DataFrame], k: int = 10) -> DataFram
 
 def seller_activity(tables: Mapping[str, DataFrame]) -> DataFrame:
     """First and last sale, orders, items and active months per seller."""
+    orders = clean_orders(tables["shop_orders"]).select("order_id", "order_purchase_timestamp")
+    per_order = (
+        distinct_items(tables["order_items"], "seller_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.count(F.lit(1)).alias("_items"))
+    )
     return (
-        order_items_of_clean_orders(tables)
+        per_order.join(orders, "order_id")
         .groupBy("seller_id")
         .agg(
             F.min("order_purchase_timestamp").alias("first_purchase"),
             F.max("order_purchase_timestamp").alias("last_purchase"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count(F.lit(1)).alias("item_count"),
-            F.count_distinct(month_of()).alias("active_months"),
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum("_items").alias("item_count"),
+            F.size(F.collect_set(month_of())).cast("long").alias("active_months"),
         )
     )
 
@@ -133,7 +139,7 @@ def freight_by_weight_band(tables: Mapping[str, DataFrame], band_g: int = 500) -
     )
     band = (F.floor(F.col("product_weight_g") / band_g) * band_g).cast("int")
     return (
-        order_items_of_clean_orders(tables)
+        order_items_of_clean_orders(tables, "product_id", "price", "freight_value")
         .join(products, "product_id")
         .groupBy(band.alias("band_start_g"))
         .agg(
@@ -163,8 +169,8 @@ def basket_size_distribution(tables: Mapping[str, DataFrame]) -> DataFrame:
         .join(orders, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(
-            F.count_distinct("order_item_id").alias("item_count"),
-            F.count_distinct("seller_id").alias("seller_count"),
+            F.size(F.collect_set("order_item_id")).cast("long").alias("item_count"),
+            F.size(F.collect_set("seller_id")).cast("long").alias("seller_count"),
         )
     )
     return per_order.groupBy("item_count", "seller_count").agg(
@@ -179,14 +185,12 @@ def order_payment_reconciliation(tables: Mapping[str, DataFrame], tolerance: flo
     full outer join, so the join meets one row per order on each side.
     """
     items = (
-        tables["order_items"]
-        .dropDuplicates()
+        distinct_items(tables["order_items"], "price", "freight_value")
         .groupBy("order_id")
         .agg(F.sum(F.col("price") + F.col("freight_value")).alias("items_total"))
     )
     paid = (
-        tables["payments"]
-        .dropDuplicates()
+        distinct_payments(tables["payments"], "payment_value")
         .groupBy("order_id")
         .agg(F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("paid_total"))
     )
@@ -205,7 +209,7 @@ def order_payment_reconciliation(tables: Mapping[str, DataFrame], tolerance: flo
 def payment_type_summary(payments: DataFrame) -> DataFrame:
     """Counts, orders, value and mean installments per payment type."""
     return (
-        payments.dropDuplicates()
+        distinct_payments(payments, "payment_type", "payment_value", "payment_installments")
         .groupBy("payment_type")
         .agg(
             F.count(F.lit(1)).alias("payment_count"),

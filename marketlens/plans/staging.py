@@ -96,12 +96,18 @@ def read_staged(store: TableStore, versions: Mapping[str, str] | None = None) ->
     return {n: store.read_version(versions[n]) for n in names}
 
 
-def analysis_results(staged: Mapping[str, DataFrame], distinct: bool = False) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    """Result plans over staged tables, and the frames persisted for them.
+def analysis_results(
+    staged: Mapping[str, DataFrame],
+    store: TableStore,
+    fingerprint: str = "none",
+    reuse: bool = False,
+    distinct: bool = False,
+) -> dict[str, DataFrame]:
+    """Result plans over staged tables.
 
-    The facts feed every result and the revenue feeds both pivots, so both
-    are persisted (memory, spilling to disk) for the run; a lost executor
-    recomputes its partitions from the staged tables.
+    The facts feed every result and the revenue feeds both pivots, so both are
+    committed to ``store`` first: the joins run once, and a lost executor loses
+    none of their rows.
     """
     facts = shipment_facts(
         staged["order_item_df"],
@@ -109,13 +115,11 @@ def analysis_results(staged: Mapping[str, DataFrame], distinct: bool = False) ->
         staged["customer_df"],
         staged["seller_df"],
         staged["geolocation_df"],
+        distinct=distinct,
     )
-    if distinct:
-        facts = facts.dropDuplicates()
-    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
-    revenue = revenue_by_state_category(
-        facts, staged["order_payment_df"], staged["product_df"]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = store.read_version(store.write("shipment_facts", facts, fingerprint=fingerprint, reuse=reuse))
+    revenue = revenue_by_state_category(facts, staged["order_payment_df"], staged["product_df"])
+    revenue = store.read_version(store.write("revenue", revenue, fingerprint=fingerprint, reuse=reuse))
     results = {
         "seller_customer_distance": seller_customer_distance(facts),
         "seller_average_distance": seller_average_distance(facts),
@@ -124,7 +128,7 @@ def analysis_results(staged: Mapping[str, DataFrame], distinct: bool = False) ->
     }
     if distinct:
         del results["seller_customer_distance"]
-    return results, [facts, revenue]
+    return results
 
 
 def storable(df: DataFrame) -> DataFrame:
@@ -144,9 +148,7 @@ def publish(
     fingerprint: str,
     reuse: bool = False,
 ) -> dict[str, str]:
-    """Write the results as concurrent jobs. They share persisted inputs;
-    a partition being cached by one job is waited for, not recomputed, by
-    the others."""
+    """Write the results as concurrent jobs."""
     with ThreadPoolExecutor(max_workers=max(len(results), 1)) as pool:
         futures = {
             name: pool.submit(store.write, name, storable(df), fingerprint=f"{fingerprint}{i}", reuse=reuse)
@@ -197,12 +199,9 @@ def marketplace_report(
     staged_versions = stage_clean_tables(
         spark, base_dir, store, reuse=reuse if reuse_staged is None else reuse_staged
     )
-    results, cached = analysis_results(read_staged(store, staged_versions), distinct=distinct)
-    try:
-        return publish(store, results, _published_fingerprint(staged_versions, distinct), reuse=reuse)
-    finally:
-        for frame in cached:
-            frame.unpersist()
+    fingerprint = _published_fingerprint(staged_versions, distinct)
+    results = analysis_results(read_staged(store, staged_versions), store, fingerprint, reuse, distinct)
+    return publish(store, results, fingerprint, reuse=reuse)
 
 
 def publish_results_jdbc(spark: SparkSession, base_dir: str, conn) -> DataFrame:
@@ -212,12 +211,12 @@ def publish_results_jdbc(spark: SparkSession, base_dir: str, conn) -> DataFrame:
     caller, credentials included.
     """
     from marketlens.plans.facts import facts_from_raw
-    from marketlens.plans.revenue import revenue_from_raw
     from marketlens.sources.jdbc import publish_tables
 
     tables = load_tables(spark, base_dir)
     facts = facts_from_raw(tables).persist(StorageLevel.MEMORY_AND_DISK)
-    revenue = revenue_from_raw(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    products = clean_products(tables["products"], tables["category_translation"])
+    revenue = revenue_by_state_category(facts, tables["payments"], products).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return publish_tables(
             spark,

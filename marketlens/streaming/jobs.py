@@ -96,11 +96,11 @@ def daily_payments_stream(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def item_distance_dimensions(tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+def item_distance_dimensions(tables) -> tuple[DataFrame, DataFrame]:
     """The fixed sides of the item-distance stream, computed once.
 
     A stream-static join re-reads its static side in every micro-batch;
-    checkpointing the clean orders and the customer and seller centroids to
+    checkpointing the clean orders and sellers with their centroids to
     the shared checkpoint folder means each batch reads those small tables
     instead of re-aggregating the geolocation samples.
     """

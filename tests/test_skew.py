@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans import revenue
+from marketlens.plans import facts, revenue
 from marketlens.sources import schemas
 
 
@@ -63,3 +63,29 @@ def test_hot_seller_join_is_split_and_results_stay_exact(spark, skewed_tables):
     for key, (count, price) in got.items():
         assert count == expected[key][0]
         assert abs(price - expected[key][1]) <= 1e-6 * max(1.0, abs(price))
+
+
+def test_distinct_facts_split_a_hot_seller(spark, skewed_tables):
+    tables, _ = skewed_tables
+    expected = facts.facts_from_raw(tables).dropDuplicates()
+    rows = sorted(r[:2] + (r["seller_id"],) for r in expected.collect())
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = facts.facts_from_raw(tables, distinct=True)
+        found = sorted(r[:2] + (r["seller_id"],) for r in got.collect())
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert found == rows
