@@ -1,12 +1,11 @@
 """Column expressions built from Spark's native functions (no Python UDFs)."""
 
 from marketlens.functions.geo import great_circle_km, in_box
-from marketlens.functions.missing import default_if_null, is_missing, truncate_to_int
+from marketlens.functions.missing import is_missing, truncate_to_int
 from marketlens.functions.text import collapse_whitespace, strip_whitespace
 
 __all__ = [
     "collapse_whitespace",
-    "default_if_null",
     "great_circle_km",
     "in_box",
     "is_missing",

@@ -19,11 +19,6 @@ def is_missing(c: Column | str, dtype: DataType) -> Column:
     return column.isNull()
 
 
-def default_if_null(c: Column | str, default) -> Column:
-    """Replace null by a default; NaN is kept."""
-    return F.coalesce(_col(c), F.lit(default))
-
-
 def truncate_to_int(c: Column | str) -> Column:
     """Truncate toward zero to an integer; NaN counts as 0."""
     return F.nanvl(_col(c).cast("double"), F.lit(0.0)).cast("int")

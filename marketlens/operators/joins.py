@@ -8,8 +8,6 @@ splitting skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +24,3 @@ def lookup_translate(df: DataFrame, lookup: DataFrame, key: str, value: str, ali
     return joined.select(
         *[F.col("_lookup_value").alias(target) if c == key else F.col(c) for c in df.columns]
     )
-
-
-def dimension_join(df: DataFrame, dim: DataFrame, keys: Sequence[str] | str, how: str = "inner") -> DataFrame:
-    """Attach a dimension by equal keys, keeping one copy of each key column."""
-    return df.join(dim, list(keys) if not isinstance(keys, str) else keys, how)

@@ -47,14 +47,3 @@ def fill_numeric(df: DataFrame, value=0) -> DataFrame:
     if not numeric:
         return df
     return df.toDF(*places).na.fill(value, subset=numeric).toDF(*df.columns)
-
-
-def impute_from_scalar(df: DataFrame, col: str, scalar: DataFrame) -> DataFrame:
-    """Replace null and NaN in ``col`` with the single value of ``scalar``.
-
-    ``scalar`` is a one-row, one-column frame (an ungrouped aggregate). It is
-    planned as a scalar subquery: computed once and inlined, with no join.
-    """
-    value = scalar.scalar()
-    c = F.col(col)
-    return df.withColumn(col, F.when(c.isNull() | F.isnan(c), value).otherwise(c))

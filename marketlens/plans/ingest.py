@@ -13,7 +13,7 @@ from marketlens.plans.cleaning import clean_orders
 from marketlens.session import work_root
 from marketlens.sources.csv import read_csv, write_csv
 from marketlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from marketlens.sources.store import TableStore, path_fingerprint
+from marketlens.sources.store import TableStore, job_folder, path_fingerprint
 from marketlens.sources.tables import load_tables, table_path
 
 # Child table -> (column, parent table, parent column) references it must resolve.
@@ -231,7 +231,10 @@ def run_ingest_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_orders_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders_incremental_merge(spark, base_dir, TableStore(spark, _run_folder(spark, "orders_merge")))
+    """The merge in a folder of its own for each input: a second call goes on
+    after the last month that a stopped call applied."""
+    folder = job_folder(spark, work_root(spark), "orders_merge", table_path(base_dir, "shop_orders"))
+    return orders_incremental_merge(spark, base_dir, TableStore(spark, folder))
 
 
 def run_raw_tables_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

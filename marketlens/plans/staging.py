@@ -47,8 +47,6 @@ PUBLISHED_TABLES = (
     "Question_2_pivot_2",
 )
 
-COUNT_SCHEMA = "table_name string, row_count long"
-
 
 def staged_frames(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven staged tables as plans over the raw tables."""

@@ -22,6 +22,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens import __version__
+
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
 
@@ -50,12 +52,33 @@ def path_fingerprint(spark: SparkSession, paths: Iterable[str], salt: str = "")
     return digest.hexdigest()[:16]
 
 
+def job_folder(spark: SparkSession, root: str, job: str, path: str) -> str:
+    """The folder of a job over the table at ``path``, the same on every call,
+    so a later run continues an earlier one.
+
+    A table that is a folder may gain files and stays the same input; a table
+    that is one file is a new input once rewritten.
+    """
+    fs, p = _fs(spark, path)
+    key = f"{__version__}|{path}"
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        status = fs.getFileStatus(p)
+        key += f"|{status.getLen()}|{status.getModificationTime()}"
+    return f"{root.rstrip('/')}/{job}/{hashlib.sha256(key.encode()).hexdigest()[:16]}"
+
+
 class TableStore:
-    """Named, versioned Parquet tables under one root folder."""
+    """Named, versioned Parquet tables under one root folder.
+
+    ``keep`` limits how many of the versions that this object wrote stay for
+    each table; versions of other runs are never removed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._written: dict[str, list[str]] = {}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -123,6 +146,10 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         fs, p = _fs(self.spark, path)
+        written = self._written.setdefault(name, [])
+        written.append(path)
+        while self.keep and len(written) > self.keep:
+            fs.delete(_fs(self.spark, written.pop(0))[1], True)
         return fs.makeQualified(p).toString()
 
     def read(self, name: str) -> DataFrame:

@@ -1,3 +1,3 @@
 """Structured Streaming: running order, item, payment and centroid reports,
 item de-duplication and distances, late-order alerts; exactly-once sinks and
-arrival-order replay of stored tables."""
+resumable runs over stored tables."""

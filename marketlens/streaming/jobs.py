@@ -1,19 +1,17 @@
 """Streaming versions of the order, item, payment and geolocation reports.
 
 Each ``*_stream`` function turns a streaming frame (any source) into the
-streaming result; each ``run_*`` function replays a stored table through it
-in arrival order, writes the result with exactly-once sinks and returns the
-final table. Aggregates are upserted by key per micro-batch (``update``
+streaming result; each ``run_*`` function streams a stored table through it,
+writes the result with exactly-once sinks and returns the final table. Called
+again, it continues from its checkpoint and reads only files that are new;
+``files_per_trigger`` sets the size of a micro-batch. Aggregates are upserted by key per micro-batch (``update``
 output mode, so only changed groups are written); appends use the file sink.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.functions.time import instant_to_ntz, ntz_to_instant
 from marketlens.plans.cleaning import clean_orders, clean_sellers, zip_centroids
@@ -24,10 +22,9 @@ from marketlens.plans.facts import (
     seller_customer_distance,
 )
 from marketlens.session import checkpoint_dir, work_root
-from marketlens.sources.schemas import GEOLOCATION, ORDER_ITEMS, ORDERS, PAYMENTS
-from marketlens.sources.store import TableStore
+from marketlens.sources.schemas import ORDER_ITEMS, RAW_SCHEMAS
+from marketlens.sources.store import TableStore, job_folder
 from marketlens.sources.tables import load_tables, table_path
-from marketlens.streaming.replay import replay_files, replay_source
 from marketlens.streaming.sinks import run_available, stream_table, upsert_batch
 
 # Lateness the order stream is known to respect: rows arrive up to 40 days
@@ -119,17 +116,24 @@ def item_distances_stream(items: DataFrame, dimensions) -> DataFrame:
     return seller_customer_distance(facts_from_dimensions(items, dimensions))
 
 
-#: Arrival numbers whose running maximum one task takes.
+#: Consecutive rows of a file whose running maximum one task takes.
 ARRIVAL_RANGE = 100_000
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add each row's place in the order of arrival: its file (``_file``, older
+    files first) and its row in that file (``_row``)."""
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return stream.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 def late_order_alert_batch(store: TableStore, threshold_hours: float):
     """A ``foreachBatch`` function flagging orders stamped more than
     ``threshold_hours`` before the newest order that arrived before them.
 
-    Rows carry their arrival number in ``_arrival``. The newest timestamp of
+    Rows carry their arrival (see ``with_arrival``). The newest timestamp of
     earlier batches is the only state: a one-row table versioned per batch.
-    Within a batch, arrival numbers are cut into ranges, so a running maximum
+    Within a batch, files are cut into ranges of rows, so a running maximum
     is taken in many tasks. Alerts of a batch are written before its state, and
     a batch whose state is already committed is skipped, so a replayed batch
     neither loses nor repeats alerts.
@@ -143,11 +147,11 @@ def late_order_alert_batch(store: TableStore, threshold_hours: float):
             return
         previous = store.read_version(latest).first()["newest"] if latest else None
         ts = F.col("order_purchase_timestamp")
-        rows = batch.withColumn("_range", F.floor(F.col("_arrival") / ARRIVAL_RANGE))
+        rows = batch.withColumn("_range", F.struct("_file", F.floor(F.col("_row") / ARRIVAL_RANGE)))
         before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
         ranges = rows.groupBy("_range").agg(F.max(ts).alias("_newest"))
         ranges = ranges.select("_range", F.max("_newest").over(before).alias("_before"))
-        within = Window.partitionBy("_range").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
+        within = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
         seen = rows.withColumn("_within", F.max(ts).over(within)).join(ranges, "_range")
         carried = F.lit(None if previous is None else previous.isoformat(sep=" ")).cast("timestamp_ntz")
         seen = seen.withColumn("newest_seen_timestamp", F.greatest(carried, "_before", "_within"))
@@ -173,57 +177,46 @@ def late_order_alert_batch(store: TableStore, threshold_hours: float):
 # Runs over a folder of raw tables ------------------------------------------
 
 
-def _run_dir(spark: SparkSession, job: str) -> str:
-    return f"{work_root(spark)}/streams/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def _replayed_stream(spark, base_dir, name, schema, run_dir, parts, files_per_trigger=1):
-    folder = f"{run_dir}/input"
-    replay_files(spark, table_path(base_dir, name), folder, parts)
-    return stream_table(spark, replay_source(folder), schema, max_files_per_trigger=files_per_trigger)
+def _open(spark: SparkSession, base_dir: str, job: str, table: str, files_per_trigger: int | None):
+    """The stored table as a stream, and the folder of the job over it."""
+    path = table_path(base_dir, table)
+    stream = stream_table(spark, path, RAW_SCHEMAS[table], max_files_per_trigger=files_per_trigger)
+    return stream, job_folder(spark, f"{work_root(spark)}/streams", job, path)
 
 
 def _upsert_run(spark, stream: DataFrame, run_dir: str, name: str, keys) -> DataFrame:
-    store = TableStore(spark, f"{run_dir}/tables")
+    store = TableStore(spark, f"{run_dir}/tables", keep=2)
     run_available(stream, f"{run_dir}/checkpoint", foreach_batch=upsert_batch(store, name, keys))
     return store.read(name)
 
 
-REPLAY_PARTS = 4
-
-
-def run_stream_order_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    run_dir = _run_dir(spark, "order_status_counts")
-    stream = _replayed_stream(spark, base_dir, "shop_orders", ORDERS, run_dir, REPLAY_PARTS)
+def run_stream_order_status_counts(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    stream, run_dir = _open(spark, base_dir, "order_status_counts", "shop_orders", files_per_trigger)
     return _upsert_run(spark, order_status_counts_stream(stream), run_dir, "counts", ["order_status"])
 
 
-def run_stream_hourly_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    run_dir = _run_dir(spark, "hourly_order_counts")
-    stream = _replayed_stream(spark, base_dir, "shop_orders", ORDERS, run_dir, REPLAY_PARTS)
+def run_stream_hourly_order_counts(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    stream, run_dir = _open(spark, base_dir, "hourly_order_counts", "shop_orders", files_per_trigger)
     return _upsert_run(spark, hourly_order_counts_stream(stream), run_dir, "hourly", ["window_start"])
 
 
-def run_stream_item_revenue_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    run_dir = _run_dir(spark, "item_revenue_by_state")
-    stream = _replayed_stream(spark, base_dir, "order_items", ORDER_ITEMS, run_dir, REPLAY_PARTS)
+def run_stream_item_revenue_by_state(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    stream, run_dir = _open(spark, base_dir, "item_revenue_by_state", "order_items", files_per_trigger)
     # The static side is cleaned once per run, not in every micro-batch.
     checkpoint_dir(spark)
     sellers = clean_sellers(load_tables(spark, base_dir)["sellers"]).checkpoint()
     return _upsert_run(spark, item_revenue_by_state_stream(stream, sellers), run_dir, "revenue", ["seller_state"])
 
 
-def run_stream_zip_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
-    run_dir = _run_dir(spark, "zip_centroids")
-    stream = _replayed_stream(spark, base_dir, "geolocation", GEOLOCATION, run_dir, REPLAY_PARTS)
+def run_stream_zip_centroids(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    stream, run_dir = _open(spark, base_dir, "zip_centroids", "geolocation", files_per_trigger)
     return _upsert_run(
         spark, zip_centroids_stream(stream), run_dir, "centroids", ["geolocation_zip_code_prefix"]
     )
 
 
-def run_stream_daily_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    run_dir = _run_dir(spark, "daily_payments")
-    stream = _replayed_stream(spark, base_dir, "payments", PAYMENTS, run_dir, REPLAY_PARTS)
+def run_stream_daily_payments(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    stream, run_dir = _open(spark, base_dir, "daily_payments", "payments", files_per_trigger)
     # Only the two columns the join needs, written once per run.
     checkpoint_dir(spark)
     orders = load_tables(spark, base_dir)["shop_orders"].select("order_id", "order_purchase_timestamp").checkpoint()
@@ -231,16 +224,14 @@ def run_stream_daily_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("value_total", F.coalesce("value_total", F.lit(0.0)))
 
 
-def run_stream_dedup_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    run_dir = _run_dir(spark, "dedup_order_items")
-    stream = _replayed_stream(spark, base_dir, "order_items", ORDER_ITEMS, run_dir, REPLAY_PARTS)
+def run_stream_dedup_order_items(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    stream, run_dir = _open(spark, base_dir, "dedup_order_items", "order_items", files_per_trigger)
     run_available(dedup_order_items_stream(stream), f"{run_dir}/checkpoint", output_mode="append", path=f"{run_dir}/out")
     return spark.read.schema(ORDER_ITEMS).parquet(f"{run_dir}/out")
 
 
-def run_stream_item_distances(spark: SparkSession, base_dir: str) -> DataFrame:
-    run_dir = _run_dir(spark, "item_distances")
-    stream = _replayed_stream(spark, base_dir, "order_items", ORDER_ITEMS, run_dir, REPLAY_PARTS)
+def run_stream_item_distances(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    stream, run_dir = _open(spark, base_dir, "item_distances", "order_items", files_per_trigger)
     checkpoint_dir(spark)
     dims = item_distance_dimensions(load_tables(spark, base_dir))
     run_available(
@@ -249,14 +240,12 @@ def run_stream_item_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/out")
 
 
-def run_stream_late_order_alerts(spark: SparkSession, base_dir: str, threshold_hours: float = 24.0) -> DataFrame:
-    run_dir = _run_dir(spark, "late_order_alerts")
-    folder = f"{run_dir}/input"
-    replay_files(spark, table_path(base_dir, "shop_orders"), folder, REPLAY_PARTS, keep_arrival=True)
-    schema = StructType([*ORDERS.fields, StructField("_arrival", LongType())])
-    stream = stream_table(spark, replay_source(folder), schema, max_files_per_trigger=1)
-    store = TableStore(spark, f"{run_dir}/tables")
-    run_available(stream, f"{run_dir}/checkpoint", foreach_batch=late_order_alert_batch(store, threshold_hours))
+def run_stream_late_order_alerts(
+    spark: SparkSession, base_dir: str, threshold_hours: float = 24.0, files_per_trigger: int | None = None
+) -> DataFrame:
+    stream, run_dir = _open(spark, base_dir, "late_order_alerts", "shop_orders", files_per_trigger)
+    store = TableStore(spark, f"{run_dir}/tables", keep=2)
+    run_available(with_arrival(stream), f"{run_dir}/checkpoint", foreach_batch=late_order_alert_batch(store, threshold_hours))
     return read_alerts(spark, store)
 
 

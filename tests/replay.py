@@ -31,10 +31,9 @@ def arrival_positions(spark: SparkSession, path: str) -> DataFrame:
     return located.join(offsets, "_file").select(*cols, (F.col("_offset") + F.col("_row")).alias("_arrival"))
 
 
-def replay_files(spark: SparkSession, path: str, folder: str, parts: int, keep_arrival: bool = False) -> list[str]:
+def replay_files(spark: SparkSession, path: str, folder: str, parts: int) -> list[str]:
     """Write the table at ``path`` into ``folder`` as ``parts`` arrival-ordered
-    slices (one sub-folder each, written in order); return the sub-folders.
-    ``keep_arrival`` keeps each row's arrival number in ``_arrival``."""
+    slices (one sub-folder each, written in order); return the sub-folders."""
     numbered = arrival_positions(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
     total = numbered.count()
     written = []
@@ -42,7 +41,7 @@ def replay_files(spark: SparkSession, path: str, folder: str, parts: int, keep_a
         lo, hi = total * i // parts, total * (i + 1) // parts
         target = f"{folder.rstrip('/')}/part-{i:05d}"
         part = numbered.filter((F.col("_arrival") >= lo) & (F.col("_arrival") < hi))
-        (part if keep_arrival else part.drop("_arrival")).write.parquet(target)
+        part.drop("_arrival").write.parquet(target)
         written.append(target)
     numbered.unpersist()
     return written

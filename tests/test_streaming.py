@@ -10,9 +10,9 @@ from marketlens.sources.schemas import GEOLOCATION, ORDER_ITEMS, ORDERS, PAYMENT
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import load_tables, table_path
 from marketlens.streaming import jobs
-from marketlens.streaming.replay import replay_files, replay_source
 from marketlens.streaming.sinks import run_available, stream_table, upsert_batch
 from tests.helpers import assert_matches_sql, assert_same_rows, duckdb_rows
+from tests.replay import replay_files, replay_source
 
 CASES = [
     (jobs.run_stream_order_status_counts, jobs.STREAM_ORDER_STATUS_COUNTS_SQL),
@@ -103,3 +103,23 @@ def test_late_order_alerts_flag_only_late_rows(spark, sf001):
     for a in alerts:
         assert a.lag_hours > 24
         assert a.order_purchase_timestamp < a.newest_seen_timestamp
+
+
+def test_second_call_reads_only_new_files(spark, sf001, scratch):
+    base = os.path.join(scratch, "live")
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    table = f"{base}/shop_orders.parquet"
+    orders.limit(100).coalesce(1).write.parquet(table)
+    assert sum(r["count"] for r in jobs.run_stream_order_status_counts(spark, base).collect()) == 100
+    orders.limit(50).coalesce(1).write.mode("append").parquet(table)
+    assert sum(r["count"] for r in jobs.run_stream_order_status_counts(spark, base).collect()) == 150
+    folder = os.path.join(jobs.job_folder(spark, f"{jobs.work_root(spark)}/streams", "order_status_counts", table), "checkpoint", "commits")
+    assert {"0", "1"} <= set(os.listdir(folder.removeprefix("file:")))
+
+
+def test_store_keeps_the_last_versions_it_wrote(spark, scratch):
+    store = TableStore(spark, scratch, keep=2)
+    TableStore(spark, scratch).write("t", spark.range(1))
+    for n in (2, 3, 4):
+        store.write("t", spark.range(n))
+    assert [store.read_version(v).count() for v in store.versions("t")] == [1, 3, 4]
