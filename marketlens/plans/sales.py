@@ -247,9 +247,35 @@ def category_pair_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def installment_receivables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Parts due and their sum per calendar month and payment type.
+
+    A payment falls due in equal monthly parts, the first in the month of
+    purchase. Payments are summed by first month, type and number of parts
+    before they are spread over the months, so only those few sums multiply.
+    """
+    orders = clean_orders(tables["shop_orders"]).select("order_id", month_of().alias("_first"))
+    payments = distinct_payments(tables["payments"], "payment_type", "payment_installments", "payment_value")
+    parts = F.greatest("payment_installments", F.lit(1))
+    plans = (
+        payments.filter("payment_value is not null")
+        .join(orders, "order_id")
+        .groupBy("_first", "payment_type", parts.alias("_parts"))
+        .agg(F.count(F.lit(1)).alias("_payments"), F.sum("payment_value").alias("_value"))
+    )
+    due = plans.withColumn("_later", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return due.groupBy(F.add_months("_first", F.col("_later")).alias("due_month"), "payment_type").agg(
+        F.sum("_payments").alias("part_count"), F.sum(F.col("_value") / F.col("_parts")).alias("amount_due")
+    )
+
+
 # Runs over a folder of raw tables ------------------------------------------
 
 
+def run_installment_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return installment_receivables(load_tables(spark, base_dir))
+
+
 def run_monthly_gmv(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_gmv(load_tables(spark, base_dir))
 
@@ -409,3 +435,20 @@ SELECT a.c AS category_a, b.c AS category_b, count(*) AS order_count
 FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.c < b.c
 GROUP BY 1, 2
 """
+
+INSTALLMENT_RECEIVABLES_SQL = """
+WITH clean_orders AS (
+  SELECT DISTINCT order_id, order_purchase_timestamp FROM shop_orders
+  WHERE order_status IS NOT NULL AND order_status <> 'unavailable'
+    AND NOT (order_status = 'delivered' AND order_approved_at IS NULL
+             AND order_delivered_carrier_date IS NULL AND order_delivered_customer_date IS NULL)
+), p AS (
+  SELECT payment_type, payment_value, greatest(payment_installments, 1) AS n,
+         date_trunc('month', order_purchase_timestamp) AS first
+  FROM (SELECT DISTINCT * FROM payments) x JOIN clean_orders o ON x.order_id = o.order_id
+  WHERE payment_value IS NOT NULL
+), parts AS (SELECT *, unnest(range(n)) AS k FROM p)
+SELECT CAST(first + to_months(CAST(k AS INTEGER)) AS DATE) AS due_month, payment_type,
+       count(*) AS part_count, sum(payment_value / n) AS amount_due
+FROM parts GROUP BY 1, 2
+"""

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from marketlens import __version__
 from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers, zip_centroids
@@ -177,6 +178,28 @@ def row_counts(spark: SparkSession, versions: Mapping[str, str], store=None) ->
     return reduce(DataFrame.unionByName, parts)
 
 
+def number_totals(versions: Mapping[str, str], store) -> DataFrame:
+    """``(table_name, row_count, number_total)`` of written tables: the total
+    is the sum of all numeric cells that are neither null nor NaN."""
+    parts = []
+    for name, version in versions.items():
+        table = store.read_version(version)
+        # Columns go by place, as pivoted ones may have any name.
+        places = [f"c{i}" for i in range(len(table.columns))]
+        numbers = [c for c, f in zip(places, table.schema.fields) if isinstance(f.dataType, NumericType)]
+        sums = [F.coalesce(F.sum(F.nanvl(F.col(c).cast("double"), F.lit(0.0))), F.lit(0.0)) for c in numbers]
+        parts.append(
+            table.toDF(*places)
+            .agg(F.count(F.lit(1)).alias("row_count"), F.array(*sums).alias("_sums"))
+            .select(
+                F.lit(name).alias("table_name"),
+                "row_count",
+                F.aggregate("_sums", F.lit(0.0), lambda total, s: total + s).alias("number_total"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def marketplace_report(
     spark: SparkSession,
     base_dir: str,
