@@ -100,3 +100,14 @@ def test_odd_messages(spark):
     assert got[2] == (1, 1, 1, "Hi") and got[3] == (2, 1, 2, "Fine") and got[6][:3] == (2, 1, 2)
     assert got[4] == (None, 4, 0, "") and got[5] == (None, 5, 0, "So") and got[None][:2] == (None, None)
     assert quotations.link_quotations(messages.limit(0)).collect() == []
+
+
+def test_lines_without_spaces_are_compared_whole(spark):
+    chinese = "".join(chr(0x4E00 + 37 * i % 2000) for i in range(200))
+    texts = ["https://example.com/a", "https://example.com/b", "2024-01-05\tparis\t17\tblue", "2024-01-05\tparis\t93\tgreen",
+             chinese[:16] + "天气很好我们去公园", chinese[:16] + "他昨天买了一本新书", "0" * 16 + "a" * 16, "0" * 16 + "b" * 16]
+    lines = [*texts, chinese, chinese[:50] + "又" + chinese[50:], texts[0]]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    repeats = line_dedup.repeated_lines(documents).collect()
+    # Only the text with one more character and the equal link repeat others.
+    assert sorted((r.doc_id, r.kept_doc_id) for r in repeats) == [(9, 8), (10, 0)]
