@@ -5,13 +5,16 @@ classes; the output is the probability of the next word's class times that of
 the word in its class, both softmaxes over the recurrent state. All other
 words share one more class, in which a word's probability follows from its
 count in the whole training corpus. Training is truncated backpropagation
-through time in NumPy. Scoring carries the state from window to window, so a
+through time in NumPy, in tasks over all training documents whose weights are
+averaged. Scoring carries the state from window to window, so a
 document's score covers it from the first word to its end.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,6 +45,12 @@ COMMON_WORDS = 1 << 17
 WINDOW = 16
 LANES = 64
 SCORING_LANES = 384
+TRAINING_LANES = 256
+
+#: Times that the tasks' models are averaged in one pass over all documents,
+#: and tasks that do so.
+TRAINING_ROUNDS = 4
+MEAN_TASKS = 16
 
 
 def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,49 +170,125 @@ def _window_gradients(
     error /= len(goal)
     grads[2], grads[3] = flat.T @ error, error.sum(axis=0)
     back = error @ model.classes.T
-    common = np.flatnonzero(group < CLASSES - 1)
-    members = model.members[group[common]]
-    inner = np.exp(_log_softmax(np.einsum("nwh,nh->nw", members, flat[common]) + model.member_bias[group[common]]))
-    inner[np.arange(len(common)), slot[common]] -= 1
-    inner /= len(goal)
-    np.add.at(grads[4], group[common], inner[:, :, None] * flat[common][:, None, :])
-    np.add.at(grads[5], group[common], inner)
-    back[common] += np.einsum("nw,nwh->nh", inner, members)
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(CLASSES))
+    for c in np.flatnonzero(np.diff(cuts)):
+        at = order[cuts[c] : cuts[c + 1]]
+        inner = np.exp(_log_softmax(flat[at] @ model.members[c].T + model.member_bias[c]))
+        inner[np.arange(len(at)), slot[at]] -= 1
+        inner /= len(goal)
+        grads[4][c], grads[5][c] = inner.T @ flat[at], inner.sum(axis=0)
+        back[at] += inner @ model.members[c]
     back = back.reshape(steps, lanes, STATE)
-    carried = np.zeros((lanes, STATE), dtype=np.float32)
+    carried, by_input = np.zeros((lanes, STATE), dtype=np.float32), []
     for t in reversed(range(steps)):
         before, keep, reset, candidate, u = kept[t]
         d = back[t] + carried
         d_candidate = d * (1 - keep) * (1 - candidate**2)
         d_keep = d * (before - candidate) * keep * (1 - keep)
         d_reset = d_candidate * u * reset * (1 - reset)
-        np.add.at(grads[0], tokens[t], np.concatenate((d_keep, d_reset, d_candidate), axis=1))
+        by_input.append(np.concatenate((d_keep, d_reset, d_candidate), axis=1))
         d_u = np.concatenate((d_keep, d_reset, d_candidate * reset), axis=1)
         grads[1] += before.T @ d_u
         carried = (d * keep + d_u @ model.recurrent.T) * ~fresh[t][:, None]
+    given = tokens[::-1].ravel()
+    order = np.argsort(given, kind="stable")
+    different, first = np.unique(given[order], return_index=True)
+    grads[0][different] = np.add.reduceat(np.concatenate(by_input)[order], first)
     return grads, state
 
 
-def train_model(model: RecurrentModel, texts: list[np.ndarray], windows: int = 500, rate: float = 0.01) -> None:
-    """Train on texts of token ids, each ending with the end token, by Adam over
-    ``windows`` windows. The texts run in lanes, one after the other."""
+class Adam:
+    """Adam's moments of the weights, carried from one run of texts to the next."""
+
+    def __init__(self, model: RecurrentModel):
+        self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights()]
+        self.steps = 0
+
+    def update(self, model: RecurrentModel, grads: list[np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for weight, grad, (first, second) in zip(model.weights(), grads, self.moments):
+            first += 0.1 * (grad - first)
+            second += 0.01 * (grad**2 - second)
+            weight -= rate * (first / (1 - 0.9**self.steps)) / (np.sqrt(second / (1 - 0.99**self.steps)) + 1e-6)
+
+
+def _windows(texts: list[np.ndarray], lanes: int) -> tuple[int, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """How many windows cover the texts, and ``(tokens before, beginnings,
+    tokens)`` of one window after the other, without end. The texts run in
+    lanes, one after the other."""
     stream = np.concatenate(texts)
     begins = np.zeros(len(stream), dtype=bool)
     begins[np.cumsum([0] + [len(t) for t in texts[:-1]])] = True
     before = np.where(begins, MODEL_WORDS, np.roll(stream, 1))
-    length = -(-len(stream) // LANES)
-    where = (np.arange(LANES) * length)[None, :] + np.arange(length)[:, None]
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights()]
-    state, at = np.zeros((LANES, STATE), dtype=np.float32), 0
-    for i in range(1, windows + 1):
-        cells = where[np.arange(at, at + WINDOW) % length] % len(stream)
-        at += WINDOW
-        grads, state = _window_gradients(model, before[cells], begins[cells], stream[cells], state)
-        step = rate * (1 - (i - 1) / windows)
-        for weight, grad, (first, second) in zip(model.weights(), grads, moments):
-            first += 0.1 * (grad - first)
-            second += 0.01 * (grad**2 - second)
-            weight -= step * (first / (1 - 0.9**i)) / (np.sqrt(second / (1 - 0.99**i)) + 1e-6)
+    length = -(-len(stream) // lanes)
+    places = (np.arange(lanes) * length)[None, :]
+
+    def cut() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for at in itertools.count(0, WINDOW):
+            cells = (places + (np.arange(at, at + WINDOW) % length)[:, None]) % len(stream)
+            yield before[cells], begins[cells], stream[cells]
+
+    return -(-length // WINDOW), cut()
+
+
+def train_model(model: RecurrentModel, texts: list[np.ndarray], windows: int = 500, rate: float = 0.01) -> None:
+    """Train on texts of token ids, each ending with the end token, by Adam over
+    ``windows`` windows."""
+    adam, state = Adam(model), np.zeros((LANES, STATE), dtype=np.float32)
+    for i, (before, begins, tokens) in enumerate(itertools.islice(_windows(texts, LANES)[1], windows)):
+        grads, state = _window_gradients(model, before, begins, tokens, state)
+        adam.update(model, grads, rate * (1 - i / windows))
+
+
+def train_on_all(
+    model: RecurrentModel, training: DataFrame, known: np.ndarray, ranks: np.ndarray, scratch: Scratch, rate: float = 0.004
+) -> RecurrentModel:
+    """The model after every word of every training document.
+
+    Documents are dealt to ``TRAINING_ROUNDS`` rounds. In a round each task
+    trains a copy of the model on its rows; the mean of the copies, weighted by
+    their tokens, starts the next round.
+    """
+    part = F.pmod(F.xxhash64("text", "doc_id"), F.lit(TRAINING_ROUNDS))
+    for turn in range(TRAINING_ROUNDS):
+        pace = rate * (1 - turn / TRAINING_ROUNDS)
+
+        def train(batches: Iterator[pa.RecordBatch], start: RecurrentModel = model, pace: float = pace) -> Iterator[pa.RecordBatch]:
+            own = RecurrentModel(*(w.copy() for w in start.weights()))
+            adam, seen = Adam(own), 0
+            for b in batches:
+                for _, _, data, offsets in words.text_chunks(b.column(0)):
+                    texts = _model_texts(data, offsets, known, ranks)
+                    count, windows = _windows(texts, TRAINING_LANES)
+                    state = np.zeros((TRAINING_LANES, STATE), dtype=np.float32)
+                    for before, begins, tokens in itertools.islice(windows, count):
+                        grads, state = _window_gradients(own, before, begins, tokens, state)
+                        adam.update(own, grads, pace)
+                    seen += sum(map(len, texts))
+            if seen:
+                flat = np.concatenate([w.ravel() for w in own.weights()])
+                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["seen", "weights"])
+
+        def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, seen = 0.0, 0
+            for b in batches:
+                for n, flat in zip(b.column(0).to_pylist(), b.column(1)):
+                    total = total + n * np.frombuffer(flat.as_buffer(), dtype=np.float32).astype(np.float64)
+                    seen += n
+            if seen:
+                flat = (total / seen).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["seen", "weights"])
+
+        schema = "seen long, weights binary"
+        copies = scratch.save(training.filter(part == turn).select("text").mapInArrow(train, schema))
+        means = copies.coalesce(MEAN_TASKS).mapInArrow(mean, schema).toArrow().to_batches()
+        for whole in mean(iter(means)):
+            flat, shapes = np.frombuffer(whole.column(1)[0].as_py(), dtype=np.float32), [w.shape for w in model.weights()]
+            cuts = np.cumsum([math.prod(shape) for shape in shapes])[:-1]
+            model = RecurrentModel(*(w.reshape(shape) for w, shape in zip(np.split(flat, cuts), shapes)))
+        scratch.drop(copies)
+    return model
 
 
 def score_texts(model: RecurrentModel, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -257,6 +342,13 @@ def _ranks(hashes: np.ndarray, known: np.ndarray, ranks: np.ndarray) -> np.ndarr
     return np.where(known[at] == hashes, ranks[at], -1)
 
 
+def _model_texts(data: np.ndarray, offsets: np.ndarray, known: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
+    """The model's token ids of each text."""
+    tokens, sizes = token_stream(data, offsets)
+    rank = _ranks(tokens, known, ranks)
+    return np.split(np.where((rank < 0) | (rank >= MODEL_WORDS), MODEL_WORDS, rank), np.cumsum(sizes)[:-1])
+
+
 def score_likelihood(documents: DataFrame, folds: int = 7, sample_rows: int = 1500) -> DataFrame:
     """Log-likelihood of every whole document, learnt outside one fold.
 
@@ -268,9 +360,10 @@ def score_likelihood(documents: DataFrame, folds: int = 7, sample_rows: int = 15
     model). Null texts count as empty and have one token. An empty table gives
     none; without training rows every token is unknown.
 
-    Counts, and with them the probabilities of all rare words, come from every
-    training document. Only the recurrent weights are trained on a sample of
-    about ``sample_rows`` of them, picked by a hash of id and text.
+    Counts and recurrent weights come from every training document. The weights
+    start from a sample of about ``sample_rows`` of them, picked by a hash of id
+    and text, and then learn from all in Spark tasks; how rows are dealt to
+    tasks changes them slightly.
     """
     scratch = Scratch(documents.sparkSession, "likelihood")
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -291,12 +384,11 @@ def score_likelihood(documents: DataFrame, folds: int = 7, sample_rows: int = 15
     sample = picked.orderBy(F.xxhash64("doc_id", "text"), "doc_id").select("text").toArrow()["text"]
     texts: list[np.ndarray] = []
     for _, _, data, offsets in words.text_chunks(sample):
-        tokens, sizes = token_stream(data, offsets)
-        rank = _ranks(tokens, known, ranks)
-        texts += np.split(np.where((rank < 0) | (rank >= MODEL_WORDS), MODEL_WORDS, rank), np.cumsum(sizes)[:-1])
+        texts += _model_texts(data, offsets, known, ranks)
     model = start_model(n[:MODEL_WORDS], rare_total)
     if texts:
         train_model(model, texts)
+    model = train_on_all(model, training, known, ranks, scratch)
     log_counts = np.log10(n + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

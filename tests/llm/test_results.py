@@ -179,3 +179,12 @@ def test_gradients_match_differences(word):
         down = loss()
         weight[at] = was
         assert np.isclose((up - down) / 2e-5, grad[at], rtol=1e-3, atol=1e-7)
+
+
+def test_likelihood_learns_from_all_documents(spark):
+    """Each word is always followed by its partner; no sample is taken."""
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"a{k} b{k}" for k in rng.integers(0, 10, 200)) for _ in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    held = [r for r in recurrent_lm.score_likelihood(docs, sample_rows=0).collect() if r.held_out]
+    assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
