@@ -5,7 +5,8 @@ space: a randomised singular value decomposition of their TF-IDF vectors, with
 document frequencies from the whole corpus. A passage is a candidate for an
 item if their projections are close by cosine. For each candidate the longest
 common subsequence of words around the passage is measured, and the item's
-answer, its rarest words, must appear there too.
+answer, its rarest words, must appear there too. Long items are cut into
+passages as well, each searched like an item, so a copied part is enough.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ FREQUENCY_BUCKETS = 1 << 18
 PASSAGE_WORDS = 24
 STEP_WORDS = 12
 
+#: Longer items are cut into passages of this many words, which overlap by half.
+ITEM_WORDS = 64
+
 #: Items searched in one pass over the documents; more items take more passes.
 BLOCK_ITEMS = 2000
 
@@ -73,6 +77,7 @@ class LatentSpace:
     """Benchmark items, their words, and the projection of words to the space."""
 
     item_ids: list
+    rows: list  # tells which passages belong to one item
     items: list[np.ndarray]  # the word hashes of each item, in order
     vocabulary: np.ndarray  # sorted hashes of all their words
     projection: np.ndarray  # a row for each word of the vocabulary, times its weight
@@ -104,23 +109,37 @@ def _products(rows: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, righ
     return sum((np.frombuffer(p).reshape(right.shape) for p in parts), np.zeros(right.shape))
 
 
+def item_passages(benchmark: DataFrame) -> DataFrame:
+    """``(item_id, row, text)`` of items up to ``ITEM_WORDS`` words and of the
+    passages of longer ones; ``row`` numbers the items."""
+    rows = benchmark.select(F.col("item_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
+    rows = rows.withColumn("words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]++"), 0))
+    step = ITEM_WORDS // 2
+    last = F.greatest(F.lit(0), F.coalesce(F.size("words"), F.lit(0)) - step - 1)
+    starts = F.when(F.size("words") > ITEM_WORDS, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array(F.lit(0)))
+    rows = rows.withColumn("start", F.explode(starts))
+    passage = F.array_join(F.slice("words", F.col("start") + 1, ITEM_WORDS), " ")
+    return rows.select("item_id", "row", F.when(F.size("words") > ITEM_WORDS, passage).otherwise(F.col("text")).alias("text"))
+
+
 def fit_latent_space(items: DataFrame, weights: np.ndarray, rank: int = 128, seed: int = 3) -> LatentSpace | None:
     """Randomised singular value decomposition of the items' TF-IDF vectors.
 
-    ``items`` has ``item_id`` and ``text`` and at most a block of rows. Starts
+    ``items`` has ``item_id``, ``row`` and ``text`` and at most a block of rows. Starts
     from random directions and applies the matrix products twice, each a Spark
     job over the items.
     """
-    table = items.select("item_id", "text").toArrow()
-    ids, texts = [], []
+    table = items.select("item_id", "row", "text").toArrow()
+    ids, rows, texts = [], [], []
     for lo, hi, data, offsets in words.text_chunks(table["text"]):
         hashes, counts = words.word_hashes(data, offsets)
         texts += np.split(hashes, np.cumsum(counts)[:-1])
         ids += table["item_id"][lo:hi].to_pylist()
+        rows += table["row"][lo:hi].to_pylist()
     some = [i for i, t in enumerate(texts) if len(t)]
     if not some:
         return None
-    ids, texts = [ids[i] for i in some], [texts[i] for i in some]
+    ids, rows, texts = [ids[i] for i in some], [rows[i] for i in some], [texts[i] for i in some]
     vocabulary = np.unique(np.concatenate(texts))
     rank = min(rank, len(vocabulary), len(texts))
     basis = np.random.default_rng(seed).normal(size=(len(vocabulary), min(rank + 8, len(vocabulary))))
@@ -137,7 +156,7 @@ def fit_latent_space(items: DataFrame, weights: np.ndarray, rank: int = 128, see
         rarest = np.argsort(-weights[different & (FREQUENCY_BUCKETS - 1)], kind="stable")
         answers.append(frozenset(different[rarest[: max(1, len(different) // 3)]].tolist()))
     return LatentSpace(
-        ids, texts, vocabulary, projection.astype(np.float32), directions.astype(np.float32), answers, weights
+        ids, rows, texts, vocabulary, projection.astype(np.float32), directions.astype(np.float32), answers, weights
     )
 
 
@@ -198,8 +217,8 @@ def leaks_in_text(
             if answered < min_answer:
                 continue
             common = common_subsequence(text, window) / len(text)
-            if common >= min_common and common > best.get(item, (0,) * 5)[4]:
-                best[item] = (item, lo + s, min(lo + s + width, n), float(cosines[p, item]), common, answered)
+            if common >= min_common and common > best.get(space.rows[item], (0,) * 5)[4]:
+                best[space.rows[item]] = (item, lo + s, min(lo + s + width, n), float(cosines[p, item]), common, answered)
     return sorted(best.values())
 
 
@@ -216,15 +235,17 @@ def find_benchmark_leaks(
     ``benchmark``; other columns are ignored. Returns a row for each document
     and item found: ``doc_id``, ``item_id``, ``first_word`` and ``end_word`` of
     the place, ``cosine``, ``common`` (share of the item's words in the longest
-    common subsequence) and ``answer`` (share of its rarest third found).
+    common subsequence) and ``answer`` (share of its rarest third found). Of an
+    item longer than ``ITEM_WORDS`` words these tell about its best passage.
     Null and empty texts on either side match nothing; repeated rows are
     searched like others. Empty tables give an empty result.
 
     The benchmark is the query set. It is searched in blocks of about
-    ``BLOCK_ITEMS``, so what tasks receive stays bounded however large it is.
+    ``BLOCK_ITEMS`` items or passages, so what tasks receive stays bounded
+    however many items there are.
     """
     weights = document_frequencies(documents)
-    blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
+    blocks = max(1, -(-item_passages(benchmark).count() // BLOCK_ITEMS))
     schema = (
         "doc_id long, item_id long, first_word long, end_word long, cosine double, common double, answer double"
     )
@@ -232,7 +253,7 @@ def find_benchmark_leaks(
     found = None
     for block in range(blocks):
         items = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        space = fit_latent_space(items.select(F.col("item_id").cast("long"), "text"), weights)
+        space = fit_latent_space(item_passages(items), weights)
         if space is None:
             continue
 

@@ -188,3 +188,14 @@ def test_likelihood_learns_from_all_documents(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
     held = [r for r in recurrent_lm.score_likelihood(docs, sample_rows=0).collect() if r.held_out]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
+
+
+def test_half_of_a_long_benchmark_item_is_found(spark):
+    rng = np.random.default_rng(8)
+    draw = lambda n: [f"w{k}" for k in rng.integers(0, 5000, n)]
+    item, other = draw(300), draw(300)
+    texts = [draw(200) + item[:150] + draw(200), draw(500), draw(100) + item[150:] + draw(50), draw(100) + item + draw(100)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(other))], "item_id long, text string")
+    found = decontamination.find_benchmark_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (2, 7), (3, 7)]
