@@ -70,9 +70,9 @@ def lattice_cells(unit: np.ndarray, tables: int, seed: int = 11) -> np.ndarray:
     cells = np.empty((len(unit), tables, 4), dtype=np.int64)
     for t in range(tables):
         turn = rng.normal(size=(width, 16))
-        if width >= 16:
-            turn = np.linalg.qr(turn)[0]
-        placed = unit @ turn * (SCALE * np.sqrt(width / 64))
+        # Short vectors keep their distances, longer ones on average.
+        turn = np.linalg.qr(turn)[0] if width >= 16 else np.linalg.qr(turn.T)[0].T
+        placed = unit @ turn * (SCALE * np.sqrt(max(width, 16) / 64))
         sides = []
         for block in (0, 1):
             y = placed[:, 8 * block : 8 * block + 8]

@@ -199,3 +199,14 @@ def test_half_of_a_long_benchmark_item_is_found(spark):
     items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(other))], "item_id long, text string")
     found = decontamination.find_benchmark_leaks(docs, items).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (2, 7), (3, 7)]
+
+
+@pytest.mark.parametrize("width", [1, 4, 8, 15, 64])
+def test_lattice_recall_at_every_width(width):
+    rng = np.random.default_rng(width)
+    a, b = rng.normal(size=(2, 2000, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.951 * a + np.sqrt(1 - 0.951**2) * b / np.linalg.norm(b, axis=1, keepdims=True) if width > 1 else a
+    x, y = (embedding_dedup.lattice_cells(v, 8) for v in (a, b))
+    assert (x[:, :, :, None] == y[:, :, None, :]).any(axis=(1, 2, 3)).mean() > 0.97
