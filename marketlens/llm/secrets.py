@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import sys
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -32,10 +33,19 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
+#: A declared type before the equals sign: ``: Optional[str]``, ``: &'static str``,
+#: ``: string | null``, Go's ``string`` and ``[]byte``, SQL's ``varchar(40)``, Basic's ``As String``.
+_TYPE = (
+    r"""(?:[ \t]*+:[ \t]*+&?(?:'\w+[ \t]+)?[A-Za-z_][\w.:]*+(?:[\[<][^\n="'(){};]{0,60}[\]>])?(?:\[\])*[?!]?"""
+    r"""(?:[ \t]*\|[ \t]*[\w.]+)*+"""
+    r"""|[ \t]++(?:\*?string|\[\](?:byte|string)|(?i:n?(?:var)?char)\(\w+\)|(?i:as)[ \t]+[\w.]+))"""
+    r"""(?=[ \t]*+=[ \t]*+["']|[ \t]++=[ \t])"""
+)
 #: ``name = value`` in code, ``name: value`` in YAML, ``"name": value`` in JSON,
 #: ``name => value`` and ``name := value``; the value is quoted or a bare word.
+#: An array mark and a type may follow the name.
 _PAIR = re.compile(
-    r"""(?<![\w.$-])(?P<name>[A-Za-z_$][\w.$-]*+)["'\]]{0,2}[ \t]*+(?::=|=>|=(?![=~])|:(?![:/]))[ \t]*+"""
+    r"""(?<![\w.$-])(?P<name>[A-Za-z_$][\w.$-]*+)["'\]]{0,2}(?:\[\w*+\])*+(?:""" + _TYPE + r""")?[ \t]*+(?::=|=>|=(?![=~])|:(?![:/]))[ \t]*+"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++)(?!\())"""
 )
 _IDENTIFIER = re.compile(r"[A-Za-z_$][\w.$]*")
@@ -77,15 +87,31 @@ def literal_strength(text: str) -> float:
 
 def assigned_literals(text: str, min_score: float = 4.0) -> list[Span]:
     """Literals that reach a sensitive name, directly or through other names."""
-    constants: dict[str, tuple[int, int, str]] = {}
-    found: dict[tuple[int, int], Span] = {}
+    pairs: list[tuple[str, str, tuple[int, int, str]]] = []
+    places: dict[str, list[int]] = {}
     for m in _PAIR.finditer(text):
-        name, group = m["name"], next(g for g in ("double", "single", "bare") if m[g] is not None)
-        value = (*m.span(group), m[group])
-        if group == "bare" and _IDENTIFIER.fullmatch(m[group]) and m[group] in constants:
-            value = constants[m[group]]
-        constants[name] = value
-        weight = name_weight(name)
+        group = next(g for g in ("double", "single", "bare") if m[g] is not None)
+        places.setdefault(m["name"], []).append(len(pairs))
+        pairs.append((m["name"], group, (*m.span(group), m[group])))
+    values: dict[int, tuple[int, int, str]] = {}
+    found: dict[tuple[int, int], Span] = {}
+    for i, (name, _, _) in enumerate(pairs):
+        # Follow names to their last assignment before this one, or else the next after it.
+        path, at = set(), i
+        while at not in values and at not in path:
+            path.add(at)
+            _, group, value = pairs[at]
+            known = places.get(value[2], []) if group == "bare" and _IDENTIFIER.fullmatch(value[2]) else []
+            before = bisect_left(known, at)
+            after = bisect_right(known, at)
+            if before:
+                at = known[before - 1]
+            elif after < len(known):
+                at = known[after]
+            else:
+                values[at] = value
+        values.update(dict.fromkeys(path, values.get(at, pairs[at][2])))
+        value, weight = values[i], name_weight(name)
         score = weight + literal_strength(value[2]) if weight >= 2 else 0
         if score >= min_score and literal_strength(value[2]) and score > getattr(found.get(value[:2]), "score", 0):
             found[value[:2]] = Span("literal", value[0], value[1], name, score)

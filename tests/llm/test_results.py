@@ -112,6 +112,22 @@ def test_secrets_follow_names():
     assert [s.kind for s in secrets.secret_spans("pſ PassWord='abcdef' K")] == ["assign"]
 
 
+@pytest.mark.parametrize(
+    "declaration",
+    [
+        "api_secret: str = {}", "api_secret: Optional[str] = {}", "const apiToken: string = {};", "let apiToken: string | null = {}",
+        "var apiKey string = {}", "char password[] = {};", "char password[32] = {};", "const char *password = {};",
+        "String password = {};", "private static final String API_KEY = {};", "val apiKey: String? = {}",
+        "const API_KEY: &'static str = {};", "Dim password As String = {}", "DECLARE @password VARCHAR(40) = {}",
+        "apiKey := {}", "$password = {};", "password: {}", "connect(DB_PASSWORD)\nDB_PASSWORD = SETTING\nSETTING = {}",
+    ],
+)
+def test_secrets_in_declarations(declaration):
+    # A made-up credential.
+    text = declaration.format('"q8Zr2LmX0pTv77"')
+    assert "q8Zr2LmX0pTv77" in [text[s.start : s.end] for s in secrets.secret_spans(text) if s.kind == "literal"]
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence([1, 2, 3, 4, 5], [9, 1, 3, 2, 4, 9, 5]) == 4
     assert decontamination.common_subsequence([1, 2], []) == 0
