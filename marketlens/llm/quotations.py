@@ -3,7 +3,8 @@
 Quoted lines start with one ``>`` for each level. A reply is linked to the
 message it quotes by hashes of normalised text: first of its whole quotation,
 which is the original with that message's own quotes one level down, and else
-of the single passages it quotes. Links from reply to original then order
+of the passages, lines and sentences it quotes, those quoted directly before
+those from further back. Links from reply to original then order
 each conversation, and the quotes are dropped.
 """
 
@@ -26,6 +27,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Ids that agree but for this many low bits lie in one range.
 RANGE_BITS = 16
 
+#: Shorter lines and sentences, such as greetings, are no sign of an author
+#: unless they are a whole passage.
+PIECE_CHARS = 12
+
+#: Quotes of more levels count as this many.
+MAX_LEVEL = 63
+
+_SENTENCE_END = re.compile(r"(?<=[.!?]) |(?<=[。！？])")
 _QUOTE = re.compile(r"^[ \t]*((?:>[ \t]?)+)")
 
 
@@ -39,20 +48,31 @@ def _normal(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def _passages(lines: list[tuple[int, str]], level: int) -> list[str]:
-    """Normalised runs of lines at one level; blank lines part them."""
-    runs = groupby(lines, key=lambda x: x[0] == level and bool(x[1].strip()))
-    return [_normal("\n".join(text for _, text in run)) for wanted, run in runs if wanted]
+def _passages(lines: list[tuple[int, str]]) -> Iterator[tuple[int, str]]:
+    """``(level, text)`` of every run of lines at one level; blank lines part them."""
+    for (level, wanted), run in groupby(lines, key=lambda x: (x[0], bool(x[1].strip()))):
+        if wanted:
+            yield level, "\n".join(text for _, text in run)
+
+
+def _pieces(passage: str) -> set[str]:
+    """The normalised passage, and its lines and sentences that say enough to
+    tell who wrote them."""
+    whole = _normal(passage)
+    parts = [_normal(line) for line in passage.split("\n")] + _SENTENCE_END.split(whole)
+    return {whole} | {p for p in parts if len(p) >= PIECE_CHARS}
 
 
-def parse_message(text: str) -> tuple[str, str, str, list[str], list[str]]:
-    """``(own text, normalised whole, normalised quotation, own passages,
-    quoted passages)``; the quotation and its passages are what this message
-    quotes directly."""
+def parse_message(text: str) -> tuple[str, str, str, list[str], list[str], list[int]]:
+    """``(own text, normalised whole, normalised quotation, own pieces, quoted
+    pieces, their levels)``; the quotation is what this message quotes directly,
+    with the quotes in it."""
     lines = [quote_level(line) for line in text.splitlines()]
     own = "\n".join(line for level, line in lines if not level).strip()
     marked = lambda shift: _normal("\n".join(">" * (n - shift) + " " + t for n, t in lines if n >= shift))
-    return own, marked(0), marked(1), _passages(lines, 0), _passages(lines, 1)
+    pieces = [(level, p) for level, passage in _passages(lines) for p in sorted(_pieces(passage))]
+    quoted = [(level, p) for level, p in pieces if level]
+    return own, marked(0), marked(1), [p for level, p in pieces if not level], [p for _, p in quoted], [n for n, _ in quoted]
 
 
 def _latest_before(asked: DataFrame, originals: DataFrame) -> DataFrame:
@@ -62,7 +82,7 @@ def _latest_before(asked: DataFrame, originals: DataFrame) -> DataFrame:
     over tasks: a range looks back within itself and at the last original of
     the ranges before it.
     """
-    both = originals.select("key", "message_id", F.lit(None).cast("int").alias("size")).distinct()
+    both = originals.select("key", "message_id", F.lit(None).cast("long").alias("size")).distinct()
     both = both.unionByName(asked).withColumn("range", F.shiftright("message_id", RANGE_BITS))
     original = F.when(F.col("size").isNull(), F.col("message_id"))
     earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,36 +105,42 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     messages follow what they answer.
 
     A message answers the latest earlier one whose whole text it quotes, or else
-    the latest earlier one with the longest passage it quotes. Texts that quote nothing found start a conversation.
+    the latest earlier one with the longest passage, line or sentence it quotes.
+    Where the message quoted directly is missing, this holds for what that one
+    quoted, and so on. Texts that quote nothing found start a conversation.
     Null texts are empty. A null id has no parent and no conversation; rows
     that repeat an id are linked alike. An empty table gives none.
     """
     scratch = Scratch(messages.sparkSession, "quotations")
-    fields = ["message_id", "text", "whole", "quotation", "passages", "quoted"]
+    fields = ["message_id", "text", "whole", "quotation", "passages", "quoted", "levels"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            parsed = list(zip(*(parse_message(t.as_py() or "") for t in b.column(1)))) or [()] * 5
-            kinds = [pa.string()] * 3 + [pa.list_(pa.string())] * 2
+            parsed = list(zip(*(parse_message(t.as_py() or "") for t in b.column(1)))) or [()] * 6
+            kinds = [pa.string()] * 3 + [pa.list_(pa.string())] * 2 + [pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([b.column(0), *(pa.array(list(c), k) for c, k in zip(parsed, kinds))], fields)
 
     rows = messages.select(F.col("message_id").cast("long").alias("message_id"), "text").mapInArrow(
-        run, "message_id long, text string, whole string, quotation string, passages array<string>, quoted array<string>"
+        run,
+        "message_id long, text string, whole string, quotation string, passages array<string>, quoted array<string>, "
+        "levels array<long>",
     )
-    hashes = lambda c: F.transform(c, lambda p: F.struct(F.xxhash64(p).alias("key"), F.length(p).alias("size")))
+    # A nearer level outweighs any length.
+    size = lambda p, i: F.length(p) + (MAX_LEVEL - F.least(F.get("levels", i), F.lit(MAX_LEVEL))) * F.lit(2**32)
+    quoted = F.transform("quoted", lambda p, i: F.struct(F.xxhash64(p).alias("key"), size(p, i).alias("size")))
     rows = scratch.save(
         rows.select(
             "message_id",
             "text",
             F.when(F.col("whole") != "", F.xxhash64("whole")).alias("whole"),
             F.when(F.col("quotation") != "", F.xxhash64("quotation")).alias("quotation"),
-            hashes("passages").alias("passages"),
-            hashes("quoted").alias("quoted"),
+            F.transform("passages", lambda p: F.xxhash64(p)).alias("passages"),
+            quoted.alias("quoted"),
         )
     )
     whole = rows.select("message_id", F.col("whole").alias("key")).filter("key is not null")
-    quotation = rows.select("message_id", F.col("quotation").alias("key"), F.lit(2**31 - 1).alias("size"))
-    own = rows.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.key")
+    quotation = rows.select("message_id", F.col("quotation").alias("key"), F.lit(2**62).alias("size"))
+    own = rows.select("message_id", F.explode("passages").alias("key"))
     quoted = rows.select("message_id", F.explode("quoted").alias("p")).select("message_id", "p.key", "p.size")
     found = _latest_before(quotation.filter("key is not null"), whole).unionByName(_latest_before(quoted, own))
     best = F.max(F.struct("size", "parent_id"))

@@ -111,3 +111,20 @@ def test_lines_without_spaces_are_compared_whole(spark):
     repeats = line_dedup.repeated_lines(documents).collect()
     # Only the text with one more character and the equal link repeat others.
     assert sorted((r.doc_id, r.kept_doc_id) for r in repeats) == [(9, 8), (10, 0)]
+
+
+def test_trimmed_quotes_and_missing_messages(spark):
+    # Made-up messages; the one that 5 answers is missing.
+    first = "Hi all,\nthe train leaves at nine. We meet at the north gate.\nBring water and a hat.\nLunch is on the way."
+    rows = [
+        (1, first),
+        (2, "Hi all,\nthe office is closed on Monday."),
+        (3, "> We meet at the north gate.\nWhich one is that?"),
+        (4, "> Bring water and a hat.\n> Lunch is on the way.\nGladly."),
+        (5, ">> Bring water and a hat.\n> Is there a shop nearby?\nYes, two of them."),
+        (6, ">> We meet at the north gate.\n> Which one is that?\nThe one by the river."),
+        (7, "> Hi all,\n> something nobody wrote\nWhat?"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, text string")
+    got = {r.message_id: (r.parent_id, r.conversation_id) for r in quotations.link_quotations(messages).collect()}
+    assert got == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (3, 1), 7: (None, 7)}
