@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens import __version__
 
@@ -34,6 +35,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def path_fingerprint(spark: SparkSession, paths: Iterable[str], salt: str = "") -> str:
     """Hash of the files under ``paths``: names, sizes and modification times."""
     digest = hashlib.sha256(salt.encode())
@@ -52,19 +58,46 @@ def path_fingerprint(spark: SparkSession, paths: Iterable[str], salt: str = "")
     return digest.hexdigest()[:16]
 
 
-def job_folder(spark: SparkSession, root: str, job: str, path: str) -> str:
+def _lost_files(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether files that the stream in ``folder`` has read are gone from
+    ``path`` or were rewritten since."""
+    log = f"{folder}/checkpoint/sources/0"
+    if not _exists(spark, log):
+        return False
+    entries = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("file"))
+    uri = spark.sparkContext._jvm.java.net.URI
+    read = {(uri(r.path).getPath(), r.timestamp) for r in entries.select("file.*").filter("path is not null").distinct().toLocalIterator()}
+    fs, p = _fs(spark, path)
+    if read and fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            read.discard((status.getPath().toUri().getPath(), status.getModificationTime()))
+    return bool(read)
+
+
+def job_folder(spark: SparkSession, root: str, job: str, path: str, joined: Sequence[str] = ()) -> str:
     """The folder of a job over the table at ``path``, the same on every call,
     so a later run continues an earlier one.
 
-    A table that is a folder may gain files and stays the same input; a table
-    that is one file is a new input once rewritten.
+    A table that is a folder may gain files and stays the same input; once files
+    that the job has read are gone or rewritten, it gets a new folder. A table
+    that is one file is a new input once rewritten, and so is any change of the
+    ``joined`` tables, the paths of what the rows are joined to.
     """
     fs, p = _fs(spark, path)
     key = f"{__version__}|{path}"
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         status = fs.getFileStatus(p)
         key += f"|{status.getLen()}|{status.getModificationTime()}"
-    return f"{root.rstrip('/')}/{job}/{hashlib.sha256(key.encode()).hexdigest()[:16]}"
+    if joined:
+        key += f"|{path_fingerprint(spark, joined)}"
+    first = folder = f"{root.rstrip('/')}/{job}/{hashlib.sha256(key.encode()).hexdigest()[:16]}"
+    turn = 1
+    while _exists(spark, f"{first}-{turn}"):
+        folder = f"{first}-{turn}"
+        turn += 1
+    return f"{first}-{turn}" if _lost_files(spark, folder, path) else folder
 
 
 class TableStore:

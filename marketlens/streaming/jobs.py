@@ -3,7 +3,8 @@
 Each ``*_stream`` function turns a streaming frame (any source) into the
 streaming result; each ``run_*`` function streams a stored table through it,
 writes the result with exactly-once sinks and returns the final table. Called
-again, it continues from its checkpoint and reads only files that are new;
+again, it continues from its checkpoint and reads only files that are new,
+unless files it has read or tables it joins have changed; then it starts afresh.
 ``files_per_trigger`` sets the size of a micro-batch. Aggregates are upserted by key per micro-batch (``update``
 output mode, so only changed groups are written); appends use the file sink.
 """
@@ -177,11 +178,12 @@ def late_order_alert_batch(store: TableStore, threshold_hours: float):
 # Runs over a folder of raw tables ------------------------------------------
 
 
-def _open(spark: SparkSession, base_dir: str, job: str, table: str, files_per_trigger: int | None):
-    """The stored table as a stream, and the folder of the job over it."""
+def _open(spark: SparkSession, base_dir: str, job: str, table: str, files_per_trigger: int | None, joined=()):
+    """The stored table as a stream, and the folder of the job over it and the
+    tables ``joined`` to it."""
     path = table_path(base_dir, table)
     stream = stream_table(spark, path, RAW_SCHEMAS[table], max_files_per_trigger=files_per_trigger)
-    return stream, job_folder(spark, f"{work_root(spark)}/streams", job, path)
+    return stream, job_folder(spark, f"{work_root(spark)}/streams", job, path, [table_path(base_dir, t) for t in joined])
 
 
 def _upsert_run(spark, stream: DataFrame, run_dir: str, name: str, keys) -> DataFrame:
@@ -201,7 +203,7 @@ def run_stream_hourly_order_counts(spark: SparkSession, base_dir: str, files_per
 
 
 def run_stream_item_revenue_by_state(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    stream, run_dir = _open(spark, base_dir, "item_revenue_by_state", "order_items", files_per_trigger)
+    stream, run_dir = _open(spark, base_dir, "item_revenue_by_state", "order_items", files_per_trigger, ["sellers"])
     # The static side is cleaned once per run, not in every micro-batch.
     checkpoint_dir(spark)
     sellers = clean_sellers(load_tables(spark, base_dir)["sellers"]).checkpoint()
@@ -216,7 +218,7 @@ def run_stream_zip_centroids(spark: SparkSession, base_dir: str, files_per_trigg
 
 
 def run_stream_daily_payments(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    stream, run_dir = _open(spark, base_dir, "daily_payments", "payments", files_per_trigger)
+    stream, run_dir = _open(spark, base_dir, "daily_payments", "payments", files_per_trigger, ["shop_orders"])
     # Only the two columns the join needs, written once per run.
     checkpoint_dir(spark)
     orders = load_tables(spark, base_dir)["shop_orders"].select("order_id", "order_purchase_timestamp").checkpoint()
@@ -231,7 +233,8 @@ def run_stream_dedup_order_items(spark: SparkSession, base_dir: str, files_per_t
 
 
 def run_stream_item_distances(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    stream, run_dir = _open(spark, base_dir, "item_distances", "order_items", files_per_trigger)
+    joined = ["shop_orders", "customers", "sellers", "geolocation"]
+    stream, run_dir = _open(spark, base_dir, "item_distances", "order_items", files_per_trigger, joined)
     checkpoint_dir(spark)
     dims = item_distance_dimensions(load_tables(spark, base_dir))
     run_available(

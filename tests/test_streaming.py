@@ -123,3 +123,24 @@ def test_store_keeps_the_last_versions_it_wrote(spark, scratch):
     for n in (2, 3, 4):
         store.write("t", spark.range(n))
     assert [store.read_version(v).count() for v in store.versions("t")] == [1, 3, 4]
+
+
+def test_changed_joined_table_starts_afresh(spark, sf0001, scratch):
+    base = os.path.join(scratch, "tables")
+    shutil.copytree(sf0001, base)
+    before = jobs.run_stream_item_revenue_by_state(spark, base).collect()
+    sellers = pq.read_table(os.path.join(sf0001, "sellers.parquet"))
+    at = sellers.column_names.index("seller_state")
+    pq.write_table(sellers.set_column(at, "seller_state", [["XX"] * len(sellers)]), os.path.join(base, "sellers.parquet"))
+    after = jobs.run_stream_item_revenue_by_state(spark, base).collect()
+    assert [r.seller_state for r in after] == ["XX"]
+    assert after[0].item_count == sum(r.item_count for r in before)
+
+
+def test_rewritten_folder_starts_afresh(spark, sf0001, scratch):
+    table = os.path.join(scratch, "shop_orders.parquet")
+    orders = spark.read.parquet(os.path.join(sf0001, "shop_orders.parquet"))
+    for n in (30, 20, 10):
+        orders.limit(n).write.mode("overwrite").parquet(table)
+        for _ in range(2):
+            assert sum(r["count"] for r in jobs.run_stream_order_status_counts(spark, scratch).collect()) == n
