@@ -70,15 +70,21 @@ def fingerprint_texts(column: pa.Array, shingle_words: int) -> np.ndarray:
     return out
 
 
+def _document_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row; null texts count as empty."""
+    """``(doc_id, document, fingerprint)`` of every row; null texts count as
+    empty. ``document`` tells texts apart that share an id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             prints = fingerprint_texts(b.column(1), shingle_words)
-            yield pa.RecordBatch.from_arrays([b.column(0).cast(pa.int64()), pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(2), pa.array(prints)], ["doc_id", "document", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    rows = documents.select(F.col("doc_id").cast("long"), "text", _document_key().alias("document"))
+    return rows.mapInArrow(run, "doc_id long, document long, fingerprint long")
 
 
 def _segments(max_distance: int) -> list[tuple[int, int]]:
@@ -126,6 +132,20 @@ def _within_budgets(max_distance: int):
     return linked
 
 
+def _grouped(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """``(fingerprint, doc_id, document, component, component_id)`` of every row;
+    ``component`` names its group and ``component_id`` is the smallest id there."""
+    scratch = Scratch(documents.sparkSession, "simhash")
+    prints = scratch.save(fingerprints(documents, shingle_words))
+    distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least"))
+    buckets = _buckets(distinct, max_distance)
+    parts = group_by_buckets(buckets, lambda nodes: nodes, _within_budgets(max_distance), scratch)
+    named = distinct.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    groups = named.join(least, "component").select(F.col("node").alias("fingerprint"), "component", "component_id")
+    return prints.join(groups, "fingerprint")
+
+
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or by others.
 
@@ -136,26 +156,21 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     ``doc_id`` are returned, and a group with no other id has a null
     ``component_id``. Repeated rows are repeated. An empty table gives none.
     """
-    scratch = Scratch(documents.sparkSession, "simhash")
-    prints = scratch.save(fingerprints(documents, shingle_words))
-    distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least"))
-    buckets = _buckets(distinct, max_distance)
-    parts = group_by_buckets(buckets, lambda nodes: nodes, _within_budgets(max_distance), scratch)
-    named = distinct.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = named.join(least, "component").select(F.col("node").alias("fingerprint"), "component_id")
-    return prints.join(groups, "fingerprint").select(
+    return _grouped(documents, shingle_words, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def distinct_documents(documents: DataFrame, **options) -> DataFrame:
     """The document with the smallest ``doc_id`` of each group, in the same
-    columns. Options are those of ``simhash_groups``. Of rows that repeat an id
-    one stays; rows without an id all stay."""
-    groups = simhash_groups(documents, **options)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    columns. Options are those of ``simhash_groups``. Documents of different
+    groups may share an id; of those in one group the smallest fingerprint
+    stays. Rows without an id all stay."""
+    firsts = _grouped(documents, **options).filter("doc_id = component_id")
+    kept = firsts.groupBy("component").agg(F.min(F.struct("fingerprint", "document")).alias("first")).select("first.document")
+    rows = documents.filter("doc_id is not null").select(F.struct("*").alias("row"), _document_key().alias("document"))
+    named = rows.join(kept, "document", "left_semi").dropDuplicates(["document"])
+    named = named.select(*(F.col("row")[c].alias(c) for c in documents.columns))
     return named.unionByName(documents.filter("doc_id is null"))
 
 

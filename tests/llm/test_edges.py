@@ -128,3 +128,11 @@ def test_trimmed_quotes_and_missing_messages(spark):
     messages = spark.createDataFrame(rows, "message_id long, text string")
     got = {r.message_id: (r.parent_id, r.conversation_id) for r in quotations.link_quotations(messages).collect()}
     assert got == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (3, 1), 7: (None, 7)}
+
+
+def test_different_documents_may_share_an_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("sun", "moon", "star")]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (2, texts[2]), (2, texts[2]), (3, texts[0])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash_dedup.distinct_documents(documents).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2])])
