@@ -1,7 +1,8 @@
 """Words of Arrow text columns as NumPy arrays, for code that runs in tasks.
 
-A word is a run of bytes other than space and the controls 0x09 to 0x0D;
-A-Z are lower-cased. Everything works on the column's UTF-8 bytes, so no
+A word is a run of bytes other than space and the controls 0x09 to 0x0D, a
+term a run of ASCII letters, digits and characters outside ASCII; A-Z are
+lower-cased. Everything works on the column's UTF-8 bytes, so no
 Python string is made per word.
 """
 
@@ -23,6 +24,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that part terms: all of ASCII but letters and digits.
+IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -69,9 +72,12 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         lo = hi
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, ends, words per row)`` of all words; no word spans two rows."""
-    inside = ~IS_SPACE[data]
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, words per row)`` of all words, the runs of bytes that
+    ``breaks`` does not mark; no word spans two rows."""
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
@@ -92,7 +98,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return h.view(np.int64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """``(hash of every word, words per row)``."""
-    starts, ends, counts = word_bounds(data, offsets)
+    starts, ends, counts = word_bounds(data, offsets, breaks)
     return span_hashes(data, starts, ends), counts
