@@ -18,6 +18,9 @@ from marketlens.operators.basic import (
 )
 from marketlens.operators.joins import lookup_translate
 from marketlens.operators.ordering import preview
+from marketlens.session import work_root
+from marketlens.sources.sorted_table import SortedTable
+from marketlens.sources.store import TableStore
 from marketlens.sources.tables import load_tables
 
 LIFECYCLE_TIMESTAMPS = (
@@ -109,6 +112,11 @@ def zip_centroids_preview(geolocation: DataFrame, n: int = 20) -> DataFrame:
     return preview(zip_centroids(geolocation), n, ["geolocation_zip_code_prefix"])
 
 
+def sorted_centroids(store: TableStore) -> SortedTable:
+    """The stored centroids in ascending order of their prefix."""
+    return SortedTable(store, "zip_centroids_sorted", "geolocation_zip_code_prefix")
+
+
 # Runs over a folder of raw tables ------------------------------------------
 
 
@@ -137,6 +145,13 @@ def run_zip_centroids_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return zip_centroids_preview(load_tables(spark, base_dir)["geolocation"])
 
 
+def run_zip_centroids_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all centroids in prefix order and return them as read back."""
+    table = sorted_centroids(TableStore(spark, f"{work_root(spark)}/centroids"))
+    table.write(zip_centroids(load_tables(spark, base_dir)["geolocation"]))
+    return table.read()
+
+
 # DuckDB SQL stating what the cleaning steps return, used as test oracles ----
 
 CLEAN_SELLERS_SQL = r"""
@@ -176,3 +191,7 @@ FROM geolocation GROUP BY geolocation_zip_code_prefix
 """
 
 ZIP_CENTROIDS_PREVIEW_SQL = ZIP_CENTROIDS_SQL + " ORDER BY 1 LIMIT 20"
+
+ZIP_CENTROIDS_SORTED_SQL = f"""
+SELECT row_number() OVER (ORDER BY geolocation_zip_code_prefix NULLS FIRST) AS position, * FROM ({ZIP_CENTROIDS_SQL})
+"""

@@ -127,7 +127,9 @@ def test_store_keeps_the_last_versions_it_wrote(spark, scratch):
 
 def test_changed_joined_table_starts_afresh(spark, sf0001, scratch):
     base = os.path.join(scratch, "tables")
-    shutil.copytree(sf0001, base)
+    os.mkdir(base)
+    for name in os.listdir(sf0001):
+        shutil.copyfile(os.path.join(sf0001, name), os.path.join(base, name))
     before = jobs.run_stream_item_revenue_by_state(spark, base).collect()
     sellers = pq.read_table(os.path.join(sf0001, "sellers.parquet"))
     at = sellers.column_names.index("seller_state")
