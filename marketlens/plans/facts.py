@@ -42,15 +42,10 @@ FACT_COLUMNS = (
 DISTANCE_COLUMNS = ("order_id", "product_id", "customer_id", "seller_id", "distance_km")
 
 
-def fact_dimensions(
-    orders: DataFrame,
-    customers: DataFrame,
-    sellers: DataFrame,
-    centroids: DataFrame,
-    customer_cols: Sequence[str] = (),
+def party_points(
+    customers: DataFrame, sellers: DataFrame, centroids: DataFrame, customer_cols: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """The two sides items are joined to: clean orders with their customer's
-    centroid, and clean sellers with theirs."""
+    """Customers and clean sellers, each with the centroid of their prefix."""
     # The centroid table plays two roles; suffixed copies keep them apart.
     cust = role_projection(centroids, "_cust")
     sell = role_projection(centroids, "_sell")
@@ -60,9 +55,45 @@ def fact_dimensions(
     sell_geo = sellers.select("seller_id", "seller_zip_code_prefix", "seller_state").join(
         sell, F.col("seller_zip_code_prefix") == F.col("geolocation_zip_code_prefix_sell")
     )
+    return cust_geo, sell_geo
+
+
+def fact_dimensions(
+    orders: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    centroids: DataFrame,
+    customer_cols: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides items are joined to: clean orders with their customer's
+    centroid, and clean sellers with theirs."""
+    cust_geo, sell_geo = party_points(customers, sellers, centroids, customer_cols)
     return orders.select("order_id", "customer_id").join(cust_geo, "customer_id"), sell_geo
 
 
+def paid_facts(
+    items: DataFrame,
+    orders: DataFrame,
+    order_paid: DataFrame,
+    points: tuple[DataFrame, DataFrame],
+    distinct: bool = False,
+) -> DataFrame:
+    """Shipment facts with ``order_paid``, what was paid for the fact's order
+    (null without a payment).
+
+    Everything that belongs to an order meets first, so tables stored in
+    buckets by ``order_id`` are joined where they lie. ``order_paid`` has one
+    row for each order, ``points`` comes from ``party_points``; ``distinct``
+    is that of ``shipment_facts``.
+    """
+    customers, sellers = points
+    items = items.select("order_id", "product_id", "seller_id")
+    if distinct:
+        items = items.dropDuplicates()
+    by_order = items.join(orders.select("order_id", "customer_id"), "order_id").join(order_paid, "order_id", "left")
+    return by_order.join(customers, "customer_id").join(sellers, "seller_id").select(*FACT_COLUMNS, "order_paid")
+
+
 def facts_from_dimensions(
     items: DataFrame,
     dimensions: tuple[DataFrame, DataFrame],
@@ -167,38 +198,50 @@ def fallback_distance(facts: DataFrame, state: str = "SP") -> DataFrame:
     return qualifying.agg(F.avg(truncate_to_int(d)).alias("avg_distance_km"))
 
 
-def seller_average_distance(facts: DataFrame, fallback_state: str = "SP") -> DataFrame:
-    """Mean distance and fact-row count per seller state.
-
-    A state whose mean is null or NaN takes the fallback figure of
-    ``fallback_state``. The per-state aggregate also sums that state's
-    truncated positive distances, and the fallback is read off the
-    aggregated rows with a window over them (one row per seller state), so
-    the facts are joined and scanned once.
-    """
+def distance_totals(facts: DataFrame, fallback_state: str = "SP") -> DataFrame:
+    """Sums and counts per seller state that ``mean_distances`` needs. Totals of
+    separate facts add up to the totals of all."""
     d = F.col("distance_km")
     fb = (F.col("seller_state") == F.lit(fallback_state)) & d.isNotNull() & (d > 0)
-    per_state = (
+    return (
         with_distance(facts)
         .groupBy("seller_state")
         .agg(
-            F.avg(d).alias("_mean"),
+            F.sum(d).alias("distance_sum"),
+            F.count(d).alias("distance_count"),
             F.count("product_id").alias("product_count"),
-            F.sum(F.when(fb, truncate_to_int(d))).alias("_fb_sum"),
-            F.count(F.when(fb, F.lit(1))).alias("_fb_n"),
+            F.sum(F.when(fb, truncate_to_int(d))).alias("fallback_sum"),
+            F.count(F.when(fb, F.lit(1))).alias("fallback_count"),
         )
     )
+
+
+def mean_distances(totals: DataFrame) -> DataFrame:
+    """Mean distance and fact-row count per state from ``distance_totals``; a
+    state whose mean is null or NaN takes the fallback figure."""
     every_state = Window.partitionBy()
-    fb_n = F.sum("_fb_n").over(every_state)
-    fallback = F.when(fb_n > 0, F.sum("_fb_sum").over(every_state).cast("double") / fb_n)
-    m = F.col("_mean")
-    return per_state.select(
+    fb_n = F.sum("fallback_count").over(every_state)
+    fallback = F.when(fb_n > 0, F.sum("fallback_sum").over(every_state).cast("double") / fb_n)
+    m = F.when(F.col("distance_count") > 0, F.col("distance_sum") / F.col("distance_count"))
+    return totals.select(
         "seller_state",
         F.when(m.isNull() | F.isnan(m), fallback).otherwise(m).alias("avg_distance_km"),
         "product_count",
     )
 
 
+def seller_average_distance(facts: DataFrame, fallback_state: str = "SP") -> DataFrame:
+    """Mean distance and fact-row count per seller state.
+
+    A state whose mean is null or NaN takes the fallback figure of
+    ``fallback_state``. The per-state aggregate also sums that state's
+    truncated positive distances, and the fallback is read off the
+    aggregated rows with a window over them (one row per seller state), so
+    the facts are joined and scanned once.
+    """
+    return mean_distances(distance_totals(facts, fallback_state))
+
+
 def distance_percentiles_by_state(facts: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile, and maximum, per state.
 

@@ -19,10 +19,12 @@ from pyspark.sql.types import NumericType
 
 from marketlens import __version__
 from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers, zip_centroids
-from marketlens.plans.facts import seller_average_distance, seller_customer_distance, shipment_facts
+from marketlens.plans.facts import paid_facts, party_points, seller_average_distance, seller_customer_distance
 from marketlens.plans.revenue import (
     REVENUE_CTES_SQL,
+    payments_per_order,
     revenue_by_state_category,
+    revenue_from_paid_facts,
     revenue_pivot,
     revenue_share_pivot,
 )
@@ -41,6 +43,9 @@ STAGED_INPUTS = {
     "geolocation_df": ("geolocation",),
 }
 
+#: Staged tables that are joined by order, and stored in buckets for it.
+BY_ORDER = ("order_item_df", "order_payment_df", "orders_df")
+
 PUBLISHED_TABLES = (
     "seller_customer_distance",
     "seller_average_distance",
@@ -82,7 +87,9 @@ def stage_clean_tables(
     # the executors busy while the small tables' single tasks run.
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
         futures = {
-            name: pool.submit(store.write, name, frame, fingerprint=fingerprints[name], reuse=reuse)
+            name: pool.submit(
+                store.write, name, frame, fingerprints[name], reuse, bucket_by="order_id" if name in BY_ORDER else None
+            )
             for name, frame in frames.items()
         }
         return {name: future.result() for name, future in futures.items()}
@@ -106,18 +113,18 @@ def analysis_results(
 
     The facts feed every result and the revenue feeds both pivots, so both are
     committed to ``store`` first: the joins run once, and a lost executor loses
-    none of their rows.
+    none of their rows. Items, orders and payments lie in buckets by order, so
+    what belongs to an order is joined without a shuffle.
     """
-    facts = shipment_facts(
+    facts = paid_facts(
         staged["order_item_df"],
         staged["orders_df"],
-        staged["customer_df"],
-        staged["seller_df"],
-        staged["geolocation_df"],
-        distinct=distinct,
+        payments_per_order(staged["order_payment_df"]),
+        party_points(staged["customer_df"], staged["seller_df"], staged["geolocation_df"]),
+        distinct,
     )
     facts = store.read_version(store.write("shipment_facts", facts, fingerprint=fingerprint, reuse=reuse))
-    revenue = revenue_by_state_category(facts, staged["order_payment_df"], staged["product_df"])
+    revenue = revenue_from_paid_facts(facts.filter("order_paid is not null"), staged["product_df"])
     revenue = store.read_version(store.write("revenue", revenue, fingerprint=fingerprint, reuse=reuse))
     results = {
         "seller_customer_distance": seller_customer_distance(facts),

@@ -141,7 +141,9 @@ class JdbcStore:
         self.num_partitions = num_partitions
         self._numeric: dict[str, str | None] = {}
 
-    def write(self, name: str, df: DataFrame, fingerprint: str = "none", reuse: bool = False, partition_by=()) -> str:
+    def write(
+        self, name: str, df: DataFrame, fingerprint: str = "none", reuse: bool = False, partition_by=(), bucket_by=None
+    ) -> str:
         write_table(df, self.conn, name)
         self._numeric[name] = first_numeric_column(df)
         return name

@@ -9,7 +9,8 @@ newer versions.
 
 Each version name carries a fingerprint of what it was computed from, so a
 rerun over unchanged inputs can reuse a committed version instead of
-recomputing it. Works on any Hadoop-compatible file system (local, HDFS,
+recomputing it. It also tells how the rows are bucketed, if they are, so any
+later session joins them without a shuffle. Works on any Hadoop-compatible file system (local, HDFS,
 object stores), through the session's Hadoop configuration.
 """
 
@@ -100,6 +101,14 @@ def job_folder(spark: SparkSession, root: str, job: str, path: str, joined: Sequ
     return f"{first}-{turn}" if _lost_files(spark, folder, path) else folder
 
 
+def _table_name() -> str:
+    return f"marketlens_{uuid.uuid4().hex}"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder.
 
@@ -162,22 +171,36 @@ class TableStore:
         fingerprint: str = "none",
         reuse: bool = False,
         partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
     ) -> str:
         """Commit ``df`` as a new version of ``name`` and return its path.
 
         With ``reuse``, a committed version whose fingerprint matches is
-        returned instead of writing again.
+        returned instead of writing again. ``bucket_by`` names a column whose
+        hash deals the rows out to sorted files, as many as the session has
+        shuffle partitions. Tables bucketed alike are joined and grouped by that
+        column where they lie.
         """
         if reuse:
             current = self.latest(name)
             if current is not None and self.fingerprint_of(current) == fingerprint:
                 return current
         version = f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{fingerprint}-{uuid.uuid4().hex[:8]}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if bucket_by:
+            version += f"-{buckets}-{bucket_by}"
+            df = df.repartition(buckets, bucket_by)
         path = f"{self.table_dir(name)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        if bucket_by:
+            # Spark buckets only tables it has a name for; the name isn't needed again.
+            table = _table_name()
+            writer.bucketBy(buckets, bucket_by).sortBy(bucket_by).saveAsTable(table, format="parquet", path=path)
+            self.spark.sql(f"DROP TABLE {table}")
+        else:
+            writer.parquet(path)
         fs, p = _fs(self.spark, path)
         written = self._written.setdefault(name, [])
         written.append(path)
@@ -189,7 +212,22 @@ class TableStore:
         path = self.latest(name)
         if path is None:
             raise FileNotFoundError(f"no committed version of table {name} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.read_version(path)
 
     def read_version(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+        df = self.spark.read.parquet(path)
+        bucketed = path.rstrip("/").rsplit("/", 1)[-1].split("-", 4)[3:]
+        if not bucketed:
+            return df
+        buckets, column = bucketed
+        table = _table_name()
+        columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{location}' "
+            f"CLUSTERED BY ({_quoted(column)}) SORTED BY ({_quoted(column)}) INTO {buckets} BUCKETS"
+        )
+        df = self.spark.table(table)
+        # The frame keeps the files and how they are bucketed.
+        self.spark.sql(f"DROP TABLE {table}")
+        return df

@@ -84,3 +84,24 @@ def test_staging_fails_on_declared_schema_mismatch(spark, sf0001, scratch):
     )
     with pytest.raises(ValueError, match="seller_zip_code_prefix"):
         staging.stage_clean_tables(spark, bad, TableStore(spark, os.path.join(scratch, "out")))
+
+
+def test_what_belongs_to_an_order_is_joined_without_a_shuffle(spark, sf0001, scratch, capsys):
+    store = TableStore(spark, scratch)
+    staging.stage_clean_tables(spark, sf0001, store)
+    # A later session knows the buckets from the stored versions alone.
+    staged = staging.read_staged(TableStore(spark.newSession(), scratch))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for session in (spark, staged["orders_df"].sparkSession):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        points = facts.party_points(staged["customer_df"], staged["seller_df"], staged["geolocation_df"])
+        paid = revenue.payments_per_order(staged["order_payment_df"])
+        joined = facts.paid_facts(staged["order_item_df"], staged["orders_df"], paid, points)
+        joined.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Bucketed: true") == 3 and "hashpartitioning(customer_id" in plan
+    assert "hashpartitioning(order_id" not in plan
+    _same(joined.drop("order_paid"), facts.run_shipment_facts(spark, sf0001))
