@@ -216,14 +216,16 @@ def distance_totals(facts: DataFrame, fallback_state: str = "SP") -> DataFrame:
     )
 
 
-def mean_distances(totals: DataFrame) -> DataFrame:
+def mean_distances(totals: DataFrame, *keys: str) -> DataFrame:
     """Mean distance and fact-row count per state from ``distance_totals``; a
-    state whose mean is null or NaN takes the fallback figure."""
-    every_state = Window.partitionBy()
+    state whose mean is null or NaN takes the fallback figure. With ``keys``
+    the totals are several sets, each with its own fallback."""
+    every_state = Window.partitionBy(*keys)
     fb_n = F.sum("fallback_count").over(every_state)
     fallback = F.when(fb_n > 0, F.sum("fallback_sum").over(every_state).cast("double") / fb_n)
     m = F.when(F.col("distance_count") > 0, F.col("distance_sum") / F.col("distance_count"))
     return totals.select(
+        *keys,
         "seller_state",
         F.when(m.isNull() | F.isnan(m), fallback).otherwise(m).alias("avg_distance_km"),
         "product_count",
