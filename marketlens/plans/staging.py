@@ -29,7 +29,7 @@ from marketlens.plans.revenue import (
     revenue_share_pivot,
 )
 from marketlens.session import work_root
-from marketlens.sources.store import TableStore, path_fingerprint
+from marketlens.sources.store import TableStore, path_fingerprints
 from marketlens.sources.tables import csv_path, load_tables, table_path
 
 # Staged table -> raw tables it is computed from.
@@ -77,12 +77,8 @@ def stage_clean_tables(
     a ``TableStore`` (Parquet versions) or a ``JdbcStore`` (a database).
     """
     frames = staged_frames(load_tables(spark, base_dir))
-    fingerprints = {
-        name: path_fingerprint(
-            spark, [path(base_dir, t) for t in STAGED_INPUTS[name] for path in (table_path, csv_path)], salt=f"{__version__}:{name}"
-        )
-        for name in frames
-    }
+    inputs = {name: [path(base_dir, t) for t in STAGED_INPUTS[name] for path in (table_path, csv_path)] for name in frames}
+    fingerprints = path_fingerprints(spark, inputs, salt=__version__)
     # The seven writes are independent jobs; submitting them together keeps
     # the executors busy while the small tables' single tasks run.
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:

@@ -8,7 +8,7 @@ Table names are quoted so their case is kept.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +60,10 @@ def read_table(
 ) -> DataFrame:
     """Read a whole table, split on a numeric column into parallel reads.
 
-    The column's bounds come from one ``min``/``max`` query; rows outside the
-    bounds or with a null value fall into the first or last split, so every
-    row is read exactly once. Without a column the read is one partition.
+    A first pass over that column alone, split by its range, finds quantiles;
+    the table is then read in parts between them, which hold about equally many
+    rows however the values are spread. Without a column the read is one
+    partition.
     """
     options = conn.options()
     whole = {**options, "dbtable": conn.quoted(table)}
@@ -70,7 +71,27 @@ def read_table(
         return spark.read.format("jdbc").options(**whole).load()
     bounds = spark.read.format("jdbc").options(**options, query=bounds_query(conn, table, partition_column)).load().first()
     split = split_options(partition_column, bounds["lo"], bounds["hi"], num_partitions)
-    return spark.read.format("jdbc").options(**whole, **split).load()
+    column = spark.read.format("jdbc").options(**whole, **split).load().select(partition_column)
+    parts = part_conditions(conn.quoted(partition_column), quantile_cuts(column, partition_column, num_partitions))
+    properties = {k: v for k, v in options.items() if k != "url"}
+    return spark.read.jdbc(conn.url, conn.quoted(table), predicates=parts, properties=properties)
+
+
+def quantile_cuts(df: DataFrame, column: str, parts: int) -> list:
+    """Values that cut ``df`` into ``parts`` of about equally many rows. A value
+    that fills several parts cuts once, so there may be fewer."""
+    shares = [i / parts for i in range(1, parts)]
+    cuts = df.agg(F.percentile_approx(column, shares, 100 * parts).alias("cuts")).first()["cuts"] if shares else None
+    return sorted(set(cuts or []))
+
+
+def part_conditions(column: str, cuts: Sequence) -> list[str]:
+    """SQL conditions for the parts between ``cuts``; every row, nulls
+    included, meets exactly one. ``column`` is quoted already."""
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
 
 def bounds_query(conn: JdbcConnection, table: str, column: str) -> str:

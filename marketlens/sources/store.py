@@ -19,9 +19,10 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import __version__
@@ -41,22 +42,38 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def path_fingerprint(spark: SparkSession, paths: Iterable[str], salt: str = "") -> str:
-    """Hash of the files under ``paths``: names, sizes and modification times."""
-    digest = hashlib.sha256(salt.encode())
-    for path in sorted(paths):
-        fs, p = _fs(spark, path)
-        if not fs.exists(p):
-            digest.update(f"missing:{path}".encode())
-            continue
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
-    return digest.hexdigest()[:16]
+def input_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """``(file, length, modified)`` of all files under those of ``paths`` that
+    exist: paths without scheme and host, bytes, and milliseconds."""
+    there = [path for path in paths if _exists(spark, path)]
+    if not there:
+        return spark.createDataFrame([], "file string, length long, modified long")
+    # Without the content column Spark lists files but opens none.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(there)
+    return files.select(_plain_path("path").alias("file"), "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def _plain_path(path: Column | str) -> Column:
+    return F.regexp_replace(path, "^[A-Za-z][^:/]*:(//[^/]*)?", "")
+
+
+def path_fingerprints(spark: SparkSession, inputs: Mapping[str, Iterable[str]], salt: str = "") -> dict[str, str]:
+    """For each name, a hash of the files under its paths: names, sizes and
+    modification times. Files are counted and hashed by one Spark job."""
+    listed = [input_files(spark, paths).select(F.lit(name).alias("name"), "*") for name, paths in inputs.items()]
+    seen = F.xxhash64("file", "length", "modified")
+    marks = reduce(DataFrame.union, listed).groupBy("name").agg(
+        F.count(F.lit(1)), F.bit_xor(seen), F.bit_xor(F.xxhash64(F.lit(1), "file", "length", "modified"))
+    )
+    found = {row["name"]: tuple(row)[1:] for row in marks.collect()}
+    return {
+        name: hashlib.sha256(f"{salt}:{name}:{found.get(name)}".encode()).hexdigest()[:16] for name in inputs
+    }
+
+
+def path_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """Hash of the files under ``paths``."""
+    return path_fingerprints(spark, {"": list(paths)})[""]
 
 
 def _lost_files(spark: SparkSession, folder: str, path: str) -> bool:
@@ -65,16 +82,13 @@ def _lost_files(spark: SparkSession, folder: str, path: str) -> bool:
     log = f"{folder}/checkpoint/sources/0"
     if not _exists(spark, log):
         return False
-    entries = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("file"))
-    uri = spark.sparkContext._jvm.java.net.URI
-    read = {(uri(r.path).getPath(), r.timestamp) for r in entries.select("file.*").filter("path is not null").distinct().toLocalIterator()}
-    fs, p = _fs(spark, path)
-    if read and fs.exists(p):
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            status = files.next()
-            read.discard((status.getPath().toUri().getPath(), status.getModificationTime()))
-    return bool(read)
+    entries = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("read"))
+    entries = entries.filter("read.path is not null").select(
+        # The log holds encoded paths, in which a plus sign stands for itself.
+        F.url_decode(F.replace(_plain_path("read.path"), F.lit("+"), F.lit("%2B"))).alias("file"),
+        F.col("read.timestamp").alias("modified"),
+    )
+    return not entries.join(input_files(spark, [path]), ["file", "modified"], "left_anti").isEmpty()
 
 
 def job_folder(spark: SparkSession, root: str, job: str, path: str, joined: Sequence[str] = ()) -> str:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from marketlens.functions.geo import great_circle_km
 from marketlens.plans.revenue import revenue_pivot, revenue_share_pivot
 from marketlens.plans.staging import storable
-from marketlens.sources.jdbc import JdbcConnection, bounds_query, split_options
+from marketlens.sources.jdbc import JdbcConnection, bounds_query, part_conditions, quantile_cuts, split_options
 from marketlens.sources.schemas import RAW_SCHEMAS
+from marketlens.sources.store import path_fingerprints
 from marketlens.sources.tables import load_tables
 
 
@@ -50,3 +51,29 @@ def test_jdbc_bounds_are_whole_numbers(lo, hi, bounds):
     options = split_options("price", lo, hi, 8)
     assert options == {} if bounds is None else (options["lowerBound"], options["upperBound"]) == bounds
     assert bounds_query(JdbcConnection("jdbc:x"), "t", "price") == 'SELECT MIN("price") AS lo, MAX("price") AS hi FROM "t"'
+
+
+def test_parts_of_a_read_are_even_and_miss_no_row(spark):
+    # Most values lie close together, a few far out, and some are null.
+    rows = spark.range(20_000).selectExpr("CASE WHEN id % 1000 <> 7 THEN exp(id / 2000.0) END AS price", "id")
+    parts = part_conditions("price", quantile_cuts(rows, "price", 8))
+    found = [{r.id for r in rows.filter(part).select("id").collect()} for part in parts]
+    assert len(parts) == 8 and sum(map(len, found)) == 20_000 == len(set().union(*found))
+    assert max(map(len, found)) < 2 * min(map(len, found))
+
+
+@pytest.mark.parametrize("value,parts", [("NULL", 1), ("5", 2), ("id % 2", 3)])
+def test_parts_of_few_values(spark, value, parts):
+    rows = spark.range(100).selectExpr(f"CAST({value} AS INT) AS price")
+    conditions = part_conditions("price", quantile_cuts(rows, "price", 4))
+    assert len(conditions) <= parts and sum(rows.filter(c).count() for c in conditions) == 100
+
+
+def test_fingerprints_follow_the_files(spark, scratch):
+    inputs = {"a": [f"{scratch}/a b+c", f"{scratch}/none"], "b": [f"{scratch}/none"]}
+    before = path_fingerprints(spark, inputs)
+    spark.range(3).write.parquet(f"{scratch}/a b+c")
+    written = path_fingerprints(spark, inputs)
+    assert written["a"] != before["a"] and written["b"] == before["b"] and written == path_fingerprints(spark, inputs)
+    spark.range(3).write.mode("append").parquet(f"{scratch}/a b+c")
+    assert path_fingerprints(spark, inputs)["a"] != written["a"]
