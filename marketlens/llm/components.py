@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def group_by_buckets(
     buckets: DataFrame,
-    describe: Callable[[DataFrame], DataFrame],
+    describe: Callable[[DataFrame], DataFrame] | None,
     linked: Callable[[str, str], Column],
     scratch: Scratch,
     decided_here: Callable[[str, str], Column] | None = None,
@@ -67,7 +67,8 @@ def group_by_buckets(
 
     ``buckets`` has columns ``node`` and ``bucket``. ``describe`` takes the
     nodes that share any bucket (column ``node``) and returns them with the
-    columns that ``linked`` needs; ``linked`` takes the aliases of two rows of
+    columns that ``linked`` needs, or is None if the node itself is all it
+    needs; ``linked`` takes the aliases of two rows of
     one bucket and returns the condition for a link. ``decided_here`` may pick
     one of the buckets that two rows share, so that it alone decides them.
 
@@ -80,14 +81,17 @@ def group_by_buckets(
     """
     sizes = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = scratch.save(buckets.join(sizes.filter("pivot <> last").drop("last"), "bucket"))
-    described = scratch.save(describe(shared.select("node").distinct()))
+    described = scratch.save(describe(shared.select("node").distinct())) if describe else None
     same_bucket = F.col("a.bucket") == F.col("b.bucket")
 
     def links(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         pairs = left.alias("a").join(right.alias("b"), same_bucket & condition & linked("a", "b"))
         return pairs.select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
 
-    members = shared.join(described, "node")
+    def with_description(frame: DataFrame) -> DataFrame:
+        return frame.join(described, "node") if described else frame
+
+    members = with_description(shared)
     near = scratch.save(
         links(members.filter("node <> pivot"), members.filter("node = pivot"), F.col("a.node") != F.col("b.node"))
     )
@@ -104,5 +108,5 @@ def group_by_buckets(
     once = (F.col("a.part") != F.col("b.part")) & once
     if decided_here:
         once = once & decided_here("a", "b")
-    far = links(apart.join(described, "node"), others.join(described, "node"), once)
+    far = links(with_description(apart), with_description(others), once)
     return connected_components(near.union(scratch.save(far)), scratch)

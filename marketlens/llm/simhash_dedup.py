@@ -139,7 +139,7 @@ def _grouped(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
     prints = scratch.save(fingerprints(documents, shingle_words))
     distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least"))
     buckets = _buckets(distinct, max_distance)
-    parts = group_by_buckets(buckets, lambda nodes: nodes, _within_budgets(max_distance), scratch)
+    parts = group_by_buckets(buckets, None, _within_budgets(max_distance), scratch)
     named = distinct.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = named.join(least, "component").select(F.col("node").alias("fingerprint"), "component", "component_id")
