@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from marketlens.operators import components
 from marketlens.operators.components import bipartite_components
 from marketlens.plans import geography, reach
 from tests.helpers import duckdb_rows
@@ -166,3 +167,16 @@ def test_components_on_a_chain(spark):
     labels = {r[0]: r[1] for r in sellers.collect()}
     assert set(labels.values()) == {"s000", "zz"}
     assert {r[1] for r in persons.collect()} == {"s000", "zz"}
+
+
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    # Made-up graph: 10,000 sellers, each sharing one buyer with the next.
+    names = [f"s{i * 7919 % 10_007:05d}" for i in range(10_000)]
+    edges = [(a, f"p{i}") for i, pair in enumerate(zip(names, names[1:])) for a in pair]
+    calls = []
+    hang = components._hang_on_smallest
+    monkeypatch.setattr(components, "_hang_on_smallest", lambda *a, **k: calls.append(1) or hang(*a, **k))
+    sellers, persons = bipartite_components(spark.createDataFrame(edges, "seller string, person string"), "seller", "person")
+    assert len(calls) <= 2 * 20
+    assert [tuple(r) for r in sellers.groupBy("label").count().collect()] == [("s00000", 10_000)]
+    assert [tuple(r) for r in persons.groupBy("label").count().collect()] == [("s00000", 9_999)]
