@@ -34,6 +34,9 @@ STEP_WORDS = 12
 #: Longer items are cut into passages of this many words, which overlap by half.
 ITEM_WORDS = 64
 
+#: Passages of a text that are compared with all items at once.
+PASSAGES_AT_ONCE = 4096
+
 #: Items searched in one pass over the documents; more items take more passes.
 BLOCK_ITEMS = 2000
 
@@ -192,36 +195,61 @@ def leaks_in_text(
     busy = np.flatnonzero(share >= min_cosine**2)
     if not len(busy):
         return []
-    vectors = np.stack([
-        space.projection[at[s:e][known[s:e]]].sum(axis=0) for s, e in zip(starts[busy], ends[busy])
-    ])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    cosines = vectors @ space.directions.T * np.sqrt(share[busy])[:, None]
     best: dict[int, tuple] = {}
     longest = max(map(len, space.items))
-    near: dict[int, set] = {}
-    for p, item in zip(*(x.tolist() for x in np.nonzero(cosines >= min_cosine))):
-        start, end = int(starts[busy[p]]), int(ends[busy[p]])
-        if p not in near:
-            near[p] = set(hashes[max(0, start - longest) : end + longest].tolist())
-        answer, text = space.answers[item], space.items[item].tolist()
-        if len(answer & near[p]) < min_answer * len(answer):
-            continue
-        # Slide around the passage by windows a little longer than the item.
-        lo = max(0, start - len(text))
-        region = hashes[lo : end + len(text)].tolist()
-        width = len(text) + max(4, len(text) // 4)
-        for s in range(0, max(1, len(region) - len(text) // 2), max(1, len(text) // 8)):
-            window = region[s : s + width]
-            answered = len(answer.intersection(window)) / len(answer)
-            if answered < min_answer:
+    for first in range(0, len(busy), PASSAGES_AT_ONCE):
+        part = busy[first : first + PASSAGES_AT_ONCE]
+        vectors = np.stack([
+            space.projection[at[s:e][known[s:e]]].sum(axis=0) for s, e in zip(starts[part], ends[part])
+        ])
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        cosines = vectors @ space.directions.T * np.sqrt(share[part])[:, None]
+        near: dict[int, set] = {}
+        for p, item in zip(*(x.tolist() for x in np.nonzero(cosines >= min_cosine))):
+            start, end = int(starts[part[p]]), int(ends[part[p]])
+            if p not in near:
+                near[p] = set(hashes[max(0, start - longest) : end + longest].tolist())
+            answer, text = space.answers[item], space.items[item].tolist()
+            if len(answer & near[p]) < min_answer * len(answer):
                 continue
-            common = common_subsequence(text, window) / len(text)
-            if common >= min_common and common > best.get(space.rows[item], (0,) * 5)[4]:
-                best[space.rows[item]] = (item, lo + s, min(lo + s + width, n), float(cosines[p, item]), common, answered)
+            # Slide around the passage by windows a little longer than the item.
+            lo = max(0, start - len(text))
+            region = hashes[lo : end + len(text)].tolist()
+            width = len(text) + max(4, len(text) // 4)
+            for s in range(0, max(1, len(region) - len(text) // 2), max(1, len(text) // 8)):
+                window = region[s : s + width]
+                answered = len(answer.intersection(window)) / len(answer)
+                if answered < min_answer:
+                    continue
+                common = common_subsequence(text, window) / len(text)
+                if common >= min_common and common > best.get(space.rows[item], (0,) * 5)[4]:
+                    best[space.rows[item]] = (item, lo + s, min(lo + s + width, n), float(cosines[p, item]), common, answered)
     return sorted(best.values())
 
 
+def latent_spaces(documents: DataFrame, benchmark: DataFrame) -> Iterator[LatentSpace]:
+    """The items of ``benchmark`` that have words, in blocks of about
+    ``BLOCK_ITEMS`` items or passages, so what tasks receive stays bounded."""
+    weights = document_frequencies(documents)
+    blocks = max(1, -(-item_passages(benchmark).count() // BLOCK_ITEMS))
+    for block in range(blocks):
+        items = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        space = fit_latent_space(item_passages(items), weights)
+        if space is not None:
+            yield space
+
+
+def leaks_in_column(
+    column: pa.Array, space: LatentSpace, min_cosine: float, min_common: float, min_answer: float
+) -> Iterator[tuple[int, list[tuple]]]:
+    """``(row, leaks)`` of each text in a column that has any."""
+    for lo, _, data, offsets in words.text_chunks(column):
+        hashes, counts = words.word_hashes(data, offsets)
+        for row, text in enumerate(np.split(hashes, np.cumsum(counts)[:-1])):
+            if len(text) and (found := leaks_in_text(text, space, min_cosine, min_common, min_answer)):
+                yield lo + row, found
+
+
 def find_benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -240,32 +268,22 @@ def find_benchmark_leaks(
     Null and empty texts on either side match nothing; repeated rows are
     searched like others. Empty tables give an empty result.
 
-    The benchmark is the query set. It is searched in blocks of about
-    ``BLOCK_ITEMS`` items or passages, so what tasks receive stays bounded
-    however many items there are.
+    The benchmark is the query set, searched block by block.
     """
-    weights = document_frequencies(documents)
-    blocks = max(1, -(-item_passages(benchmark).count() // BLOCK_ITEMS))
     schema = (
         "doc_id long, item_id long, first_word long, end_word long, cosine double, common double, answer double"
     )
     source = documents.select(F.col("doc_id").cast("long"), "text")
     found = None
-    for block in range(blocks):
-        items = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        space = fit_latent_space(item_passages(items), weights)
-        if space is None:
-            continue
+    for space in latent_spaces(documents, benchmark):
 
         def run(batches: Iterator[pa.RecordBatch], space: LatentSpace = space) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                rows = []
-                for lo, hi, data, offsets in words.text_chunks(b.column(1)):
-                    hashes, counts = words.word_hashes(data, offsets)
-                    for row, text in enumerate(np.split(hashes, np.cumsum(counts)[:-1])):
-                        if len(text):
-                            found = leaks_in_text(text, space, min_cosine, min_common, min_answer)
-                            rows += [(b.column(0)[lo + row].as_py(), space.item_ids[k], *rest) for k, *rest in found]
+                rows = [
+                    (b.column(0)[row].as_py(), space.item_ids[k], *rest)
+                    for row, leaks in leaks_in_column(b.column(1), space, min_cosine, min_common, min_answer)
+                    for k, *rest in leaks
+                ]
                 yield pa.RecordBatch.from_pylist([dict(zip(_LEAKS.names, r)) for r in rows], _LEAKS)
 
         part = source.mapInArrow(run, schema)
@@ -273,11 +291,28 @@ def find_benchmark_leaks(
     return found if found is not None else documents.sparkSession.createDataFrame([], schema)
 
 
-def clean_documents(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def clean_documents(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_cosine: float = 0.4,
+    min_common: float = 0.6,
+    min_answer: float = 0.5,
+) -> DataFrame:
     """The documents without any benchmark item, in the same columns. Options
-    are those of ``find_benchmark_leaks``. Rows without an id share their fate."""
-    leaks = find_benchmark_leaks(documents, benchmark, **options).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return documents.join(leaks, F.equal_null("doc_id", "leaking_id"), "left_anti")
+    are those of ``find_benchmark_leaks``. Every row is judged by its own text,
+    so null and repeated ids need no care."""
+    at = documents.columns.index("text")
+    kept = documents
+    for space in latent_spaces(documents, benchmark):
+
+        def run(batches: Iterator[pa.RecordBatch], space: LatentSpace = space) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                clean = np.ones(len(b), dtype=bool)
+                clean[[row for row, _ in leaks_in_column(b.column(at), space, min_cosine, min_common, min_answer)]] = False
+                yield b.filter(pa.array(clean))
+
+        kept = kept.mapInArrow(run, documents.schema)
+    return kept
 
 
 def run_find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

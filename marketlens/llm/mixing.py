@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.scratch import Scratch
@@ -73,16 +73,25 @@ def mix_sources(
     rows tie and may swap places. A null source is a source of its own. An
     empty table gives none. The result does not depend on partitioning.
     """
-    spark = documents.sparkSession
-    scratch = Scratch(spark, "mixing")
-    rows = scratch.save(
-        documents.select(
-            "doc_id",
-            "source",
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
-        )
-    )
+    return _keyed_takes(documents, weights, total_share, max_epochs, seed).drop("key")
+
+
+def _row_key(seed: int) -> list[Column]:
+    """``(doc_id, source, size, key)`` of a document; only equal rows share all."""
+    return [
+        F.col("doc_id"),
+        F.col("source"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
+    ]
+
+
+def _keyed_takes(
+    documents: DataFrame, weights: Sequence[float], total_share: float, max_epochs: float, seed: int
+) -> DataFrame:
+    """What ``mix_sources`` returns, with the random ``key`` of each row."""
+    scratch = Scratch(documents.sparkSession, "mixing")
+    rows = scratch.save(documents.select(*_row_key(seed)))
     ranges = max(1, rows.count() // RANGE_ROWS)
     # The top 32 bits of the key pick one of equal ranges, in key order.
     high = F.shiftright("key", 32) + F.lit(2**31)
@@ -106,29 +115,36 @@ def mix_sources(
     start = F.col("range_start") + F.col("end") - F.col("size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken")
+        "doc_id", "source", "size", "key", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken")
     )
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+def mixed_documents(
+    documents: DataFrame,
+    weights: Sequence[float] = (3, 1, 2),
+    total_share: float = 1.5,
+    max_epochs: float = 2,
+    seed: int = 17,
+) -> DataFrame:
     """The mix itself: documents repeated as often as it takes them, with an
     ``epoch`` column from 0; the last repeat of a document at the cut keeps
     only the words taken. Options are those of ``mix_sources``. Rows without
-    words are in no mix."""
-    takes = mix_sources(documents, **options).filter("taken > 0")
-    takes = takes.groupBy("doc_id", "source", "size").agg(F.max("taken").alias("taken"))
-    named = takes.select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), "size", "taken")
-    size = F.regexp_count("text", F.lit(WORD))
-    texts = documents.alias("d").join(
-        named.alias("m"),
-        F.equal_null("d.doc_id", "m.mix_id") & F.equal_null("d.source", "m.mix_source") & (size == F.col("m.size")),
+    words are in no mix. Rows that share id, source and text get equal shares
+    of what they take together, rounded down. A column ``epoch`` that the
+    documents have already is replaced."""
+    takes = _keyed_takes(documents, weights, total_share, max_epochs, seed).filter("size > 0")
+    takes = takes.groupBy(F.struct("doc_id", "source", "size", "key").alias("own")).agg(
+        F.floor(F.avg("taken")).alias("taken")
     )
-    texts = texts.select("d.*", F.struct("m.size", "m.taken").alias("mix"))
-    last = F.ceil(F.col("mix.taken") / F.col("mix.size")).cast("int")
-    texts = texts.withColumn("epoch", F.explode(F.sequence(F.lit(0), last - 1)))
-    left = F.col("mix.taken") - F.col("epoch") * F.col("mix.size")
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), 1, left.cast("int")), " ")
-    return texts.withColumn("text", F.when(left >= F.col("mix.size"), F.col("text")).otherwise(cut)).drop("mix")
+    rows = documents.select(F.struct("*").alias("row"), F.struct(*_row_key(seed)).alias("own"))
+    rows = rows.join(takes.filter("taken > 0"), "own")
+    size = F.col("own.size")
+    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / size).cast("int") - 1)))
+    left = F.col("taken") - F.col("epoch") * size
+    cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), 0), 1, left.cast("int")), " ")
+    text = F.when(left >= size, F.col("row.text")).otherwise(cut)
+    kept = [c for c in documents.columns if c != "epoch"]
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept), "epoch")
 
 
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,3 +136,39 @@ def test_different_documents_may_share_an_id(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     kept = simhash_dedup.distinct_documents(documents).collect()
     assert sorted(map(tuple, kept)) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2])])
+
+
+def test_documents_without_an_id_are_judged_by_their_own_text(spark):
+    item = " ".join(f"question{i}" for i in range(30))
+    clean = " ".join(f"plain{i}" for i in range(30))
+    rows = [(None, item), (None, clean), (7, f"{clean} {item}"), (7, clean), (8, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as leaking_id")
+    benchmark = spark.createDataFrame([(1, item), (2, None)], "item_id long, text string")
+    kept = decontamination.clean_documents(documents, benchmark)
+    assert kept.columns == documents.columns
+    assert sorted(kept.collect(), key=str) == sorted([(None, clean, 1), (7, clean, 1), (8, None, 1)], key=str)
+
+
+def test_long_texts_are_compared_in_parts(spark, monkeypatch):
+    items = [" ".join(f"ask{k}x{i}" for i in range(20)) for k in range(3)]
+    text = " ".join(f"{item} " + " ".join(f"fill{k}y{i}" for i in range(200)) for k, item in enumerate(items))
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    whole = sorted(map(tuple, decontamination.find_benchmark_leaks(documents, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "PASSAGES_AT_ONCE", 2)
+    assert len(whole) == 3
+    assert whole == sorted(map(tuple, decontamination.find_benchmark_leaks(documents, benchmark).collect()))
+
+
+def test_a_mix_of_documents_without_ids_keeps_to_its_targets(spark):
+    rows = [(None if i % 2 else i % 5, f"w{i} " * 10 if i % 4 else "same text", "ab"[i % 3 == 0]) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 as mix", "2 as epoch", "3 as own")
+    targets = {r.source: int(r.target) for r in mixing.mix_sources(documents).select("source", "target").distinct().collect()}
+    mixed = mixing.mixed_documents(documents)
+    assert mixed.columns == ["doc_id", "text", "source", "mix", "own", "epoch"]
+    got = {r.source: 0 for r in mixed.select("source").distinct().collect()}
+    for r in mixed.collect():
+        got[r.source] += len(r.text.split())
+    # Rows that are equal throughout may fall short by less than a word each.
+    assert all(targets[s] - 100 < n <= targets[s] for s, n in got.items()) and set(got) == set(targets)
+    assert mixing.mixed_documents(documents.limit(0)).collect() == []
