@@ -81,7 +81,7 @@ def lattice_cells(unit: np.ndarray, tables: int, seed: int = 11) -> np.ndarray:
             sides.append([((2 * p).astype(np.int64) * mixers[t, block]).sum(axis=1) for p in (own, own + step)])
         for k in range(4):
             # The width takes part, so vectors of different lengths never meet.
-            cells[:, t, k] = sides[0][k & 1] + sides[1][k >> 1] + width * mixers[t, 0, 0]
+            cells[:, t, k] = sides[0][k & 1] + sides[1][k >> 1] + width * mixers[t, 0, :1]
     return cells
 
 
@@ -151,6 +151,18 @@ def _compare(min_cosine: float):
     return run
 
 
+def _with_own_ids(distinct: DataFrame) -> DataFrame:
+    """Different vectors that share a ``vec_id`` each get a negative one, a hash
+    of the vector, while they are compared."""
+    shared = distinct.groupBy("vec_id").agg(F.count("*").alias("n")).filter("n > 1").select("vec_id")
+    if shared.isEmpty():
+        return distinct
+    apart = distinct.join(shared, "vec_id", "left_semi").withColumn(
+        "vec_id", F.xxhash64("embedding").bitwiseOR(F.lit(-(2**63)))
+    )
+    return distinct.join(shared, "vec_id", "left_anti").unionByName(apart)
+
+
 def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, tables: int = 8) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine`` and group them.
 
@@ -160,7 +172,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, tables: in
     included) and ``kept`` (it is that smallest). Vectors that are null, empty,
     zero, or hold null or non-finite numbers link with nothing. Equal vectors
     are compared once and counted as often as they occur. Vectors of different
-    lengths never link. A null ``vec_id`` links with nothing and is kept. An
+    lengths never link. Rows may share a ``vec_id``. A null ``vec_id`` links with nothing and is kept. An
     empty table gives none.
 
     A cell's vectors are compared in blocks, each pair of blocks in a task of
@@ -173,6 +185,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, tables: in
     whole = source.filter("vec_id is not null and not exists(embedding, x -> x is null)")
     groups = whole.groupBy(F.transform("embedding", lambda x: x + F.lit(0.0)).alias("embedding"))
     distinct = scratch.save(groups.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    distinct = _with_own_ids(distinct.withColumn("least", F.col("vec_id")))
     directions = scratch.save(_directions(distinct.select("vec_id", "embedding"), tables))
 
     filed = directions.select("vec_id", F.explode(F.array_distinct("cells")).alias("cell"))
@@ -198,9 +211,12 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, tables: in
         .select(
             "embedding",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "vec_id").alias("component_id"),
+            F.coalesce("component", "vec_id").alias("component"),
+            "least",
         )
     )
+    firsts = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = named.join(firsts, "component").select("embedding", "n_links", "component_id")
     key = F.when(F.col("vec_id").isNotNull(), F.transform("embedding", lambda x: x + F.lit(0.0)))
     return (
         source.withColumn("embedding", key)

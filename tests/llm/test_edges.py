@@ -172,3 +172,11 @@ def test_a_mix_of_documents_without_ids_keeps_to_its_targets(spark):
     # Rows that are equal throughout may fall short by less than a word each.
     assert all(targets[s] - 100 < n <= targets[s] for s, n in got.items()) and set(got) == set(targets)
     assert mixing.mixed_documents(documents.limit(0)).collect() == []
+
+
+def test_different_vectors_may_share_an_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0]), (3, [0.99, 0.01]), (1, [1.0, 0.0]), (4, [-1.0, 0.0])]
+    got = embedding_dedup.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got) == [
+        (1, 1, 1, True), (1, 2, 1, True), (1, 2, 1, True), (2, 1, 1, False), (3, 2, 1, False), (4, 0, 4, True)
+    ]
