@@ -14,6 +14,7 @@ from marketlens.plans.customers import delivered_orders, seconds_between
 from marketlens.sources.tables import load_tables
 
 LOW_SCORES = (1, 2)
+HIGH_SCORES = (4, 5)
 
 
 def score_stats(score: Column | str = "review_score") -> list[Column]:
@@ -47,21 +48,25 @@ def review_score_by_delivery_delay(tables: Mapping[str, DataFrame], clamp_days:
     )
 
 
-def review_score_by_category(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Score statistics per English category; a review counts once for each
-    distinct category of its order."""
+def order_categories(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(order_id, product_category_name)``: each English category of an order once."""
     products = clean_products(tables["products"], tables["category_translation"]).select(
         "product_id", "product_category_name"
     )
-    order_categories = (
+    return (
         tables["order_items"].select("order_id", "product_id")
         .join(products, "product_id")
         .select("order_id", "product_category_name")
         .distinct()
     )
+
+
+def review_score_by_category(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Score statistics per English category; a review counts once for each
+    distinct category of its order."""
     return (
         reviews_of_clean_orders(tables)
-        .join(order_categories, "order_id")
+        .join(order_categories(tables), "order_id")
         .groupBy("product_category_name")
         .agg(*score_stats())
     )
@@ -163,6 +168,35 @@ def review_word_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def complaint_words_by_category(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How much more often a word occurs in a category's bad reviews than in
+    its good ones.
+
+    Bad reviews score 1 or 2, good ones 4 or 5. ``lift`` compares the shares of
+    both that hold the word, with half a review added to each count so that a
+    word missing from the good ones has a finite lift. Words found in no bad
+    review are left out; repeated review rows count once.
+    """
+    told = reviews_of_clean_orders(tables).filter(
+        F.col("review_comment_message").isNotNull() & F.col("review_score").isin(*LOW_SCORES, *HIGH_SCORES)
+    )
+    told = told.distinct().withColumn("_bad", F.col("review_score").isin(*LOW_SCORES))
+    categories = order_categories(tables)
+
+    def counted(rows: DataFrame, bad: str, good: str, *keys: str) -> DataFrame:
+        by_category = rows.join(categories, "order_id").groupBy("product_category_name", *keys)
+        return by_category.agg(F.count_if("_bad").alias(bad), F.count_if(~F.col("_bad")).alias(good))
+
+    words = F.array_distinct(message_words(F.col("review_comment_message")))
+    found = told.select("order_id", "_bad", F.explode_outer(words).alias("word"))
+    found = counted(found, "bad_reviews", "good_reviews", "word").filter("word is not null and bad_reviews > 0")
+    totals = counted(told.select("order_id", "_bad"), "_all_bad", "_all_good")
+    lift = (F.col("bad_reviews") + 0.5) / (F.col("_all_bad") + 1) / ((F.col("good_reviews") + 0.5) / (F.col("_all_good") + 1))
+    return found.join(totals, "product_category_name").select(
+        "product_category_name", "word", "bad_reviews", "good_reviews", lift.alias("lift")
+    )
+
+
 def review_latest_per_order(reviews: DataFrame) -> DataFrame:
     """One review per order: latest answer, then latest creation, then the
     greatest review id, then the greatest score.
@@ -220,6 +254,10 @@ def run_review_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_word_counts(load_tables(spark, base_dir)["reviews"])
 
 
+def run_complaint_words_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return complaint_words_by_category(load_tables(spark, base_dir))
+
+
 def run_review_latest_per_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_latest_per_order(load_tables(spark, base_dir)["reviews"])
 
@@ -296,3 +334,26 @@ WITH m AS (
 ), w AS (SELECT rid, unnest(words) AS word FROM m)
 SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS review_count FROM w GROUP BY word
 """
+
+COMPLAINT_WORDS_BY_CATEGORY_SQL = _REVIEW_CTES_SQL + r"""
+, oc AS (
+  SELECT DISTINCT i.order_id, t.product_category_name_english AS c
+  FROM order_items i JOIN products p ON i.product_id = p.product_id
+  JOIN category_translation t ON p.product_category_name = t.product_category_name
+  WHERE p.product_weight_g IS NOT NULL
+), m AS (
+  SELECT DISTINCT * FROM r WHERE review_comment_message IS NOT NULL AND review_score IN (1, 2, 4, 5)
+), n AS (
+  SELECT oc.c, review_score <= 2 AS bad,
+         list_distinct(regexp_extract_all(lower(nfc_normalize(review_comment_message)), '\p{L}+')) AS words
+  FROM m JOIN oc ON m.order_id = oc.order_id
+), t AS (
+  SELECT c, count(*) FILTER (bad) AS b, count(*) FILTER (NOT bad) AS g FROM n GROUP BY c
+), w AS (
+  SELECT c, word, count(*) FILTER (bad) AS b, count(*) FILTER (NOT bad) AS g
+  FROM (SELECT c, bad, unnest(words) AS word FROM n) GROUP BY c, word
+)
+SELECT w.c AS product_category_name, word, w.b AS bad_reviews, w.g AS good_reviews,
+       ((w.b + 0.5) / (t.b + 1)) / ((w.g + 0.5) / (t.g + 1)) AS lift
+FROM w JOIN t ON w.c = t.c WHERE w.b > 0
+"""
