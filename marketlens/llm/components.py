@@ -62,6 +62,7 @@ def group_by_buckets(
     linked: Callable[[str, str], Column],
     scratch: Scratch,
     decided_here: Callable[[str, str], Column] | None = None,
+    unfold: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Components of the links among nodes that share a bucket.
 
@@ -71,6 +72,8 @@ def group_by_buckets(
     needs; ``linked`` takes the aliases of two rows of
     one bucket and returns the condition for a link. ``decided_here`` may pick
     one of the buckets that two rows share, so that it alone decides them.
+    ``unfold`` turns the stored column ``about`` into the larger form that
+    ``linked`` compares, only where rows are compared.
 
     Every pair of a bucket counts, but most need no look: each node is first
     compared with its bucket's smallest node, and then only nodes that still
@@ -89,12 +92,20 @@ def group_by_buckets(
         return pairs.select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
 
     def with_description(frame: DataFrame) -> DataFrame:
-        return frame.join(described, "node") if described else frame
-
-    members = with_description(shared)
-    near = scratch.save(
-        links(members.filter("node <> pivot"), members.filter("node = pivot"), F.col("a.node") != F.col("b.node"))
-    )
+        frame = frame.join(described, "node") if described else frame
+        return frame.withColumn("about", unfold(F.col("about"))) if unfold else frame
+
+    if unfold:
+        # Nodes that share several buckets with one pivot are compared with it once.
+        pairs = shared.filter("node <> pivot").select(F.col("node").alias("u"), F.col("pivot").alias("v")).distinct()
+        for node, row in (("u", "a"), ("v", "b")):
+            pairs = pairs.join(described.select(F.col("node").alias(node), F.col("about").alias(row)), node)
+        rows = [F.struct(unfold(F.col(row)).alias("about")).alias(row) for row in ("a", "b")]
+        near = pairs.select("u", "v", *rows).filter(linked("a", "b")).select("u", "v")
+    else:
+        members = with_description(shared)
+        near = links(members.filter("node <> pivot"), members.filter("node = pivot"), F.col("a.node") != F.col("b.node"))
+    near = scratch.save(near)
     parts = connected_components(near, scratch)
 
     def labelled(frame: DataFrame, node: str, label: str) -> DataFrame:
