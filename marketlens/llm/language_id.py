@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 
 BUCKET_BITS = 12
 BUCKETS = 1 << BUCKET_BITS
+#: Texts counted at once; each takes a counter for every bucket.
+SLICE_ROWS = 512
 _GRAM_MASKS = np.array([0xFFFF, 0xFFFFFF, 0xFFFFFFFF], dtype=np.uint32)  # two, three and four bytes
 _GRAM_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 
@@ -130,7 +132,7 @@ def fit_language_model(documents: DataFrame, sample_rows: int = 4000) -> Languag
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for lo, hi, data, offsets in words.text_chunks(b.column(1)):
+            for lo, hi, data, offsets in words.text_chunks(b.column(1), chunk_rows=SLICE_ROWS):
                 rows = [r.tobytes() for r in subword_shares(data, offsets)]
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0)[lo:hi], pa.array(rows, pa.binary()), b.column(2)[lo:hi]], ["lang", "shares", "key"]
@@ -163,7 +165,7 @@ def identify_languages(
             scores = np.zeros(len(b))
             lettered = pc.match_substring_regex(b.column(1), r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
             if model is not None:
-                for lo, hi, data, offsets in words.text_chunks(b.column(1)):
+                for lo, hi, data, offsets in words.text_chunks(b.column(1), chunk_rows=SLICE_ROWS):
                     p = model.probabilities(subword_shares(data, offsets))
                     names[lo:hi] = np.array(model.languages, dtype=object)[p.argmax(axis=1)]
                     scores[lo:hi] = p.max(axis=1)

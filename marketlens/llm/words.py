@@ -55,9 +55,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(
+    column: pa.Array, chunk_bytes: int = CHUNK_BYTES, chunk_rows: int | None = None
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, end row, bytes, row offsets into the bytes)`` of slices of
-    about ``CHUNK_BYTES``. Null texts are empty."""
+    about ``chunk_bytes`` and at most ``chunk_rows``. Null texts are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -67,7 +69,7 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
     lo = 0
     while lo < len(column):
         hi = int(np.searchsorted(offsets, offsets[lo] + chunk_bytes, side="right")) - 1
-        hi = min(max(hi, lo + 1), len(column))
+        hi = min(max(hi, lo + 1), len(column), lo + (chunk_rows or len(column)))
         yield lo, hi, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
         lo = hi
 

@@ -1,6 +1,7 @@
 """Every operator on nulls, empty and very long texts, repeated rows, clashing
 column names and empty tables. All texts are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import (
@@ -14,6 +15,7 @@ from marketlens.llm import (
     recurrent_lm,
     secrets,
     simhash_dedup,
+    words,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, key int, size string, fingerprint int"
@@ -180,3 +182,9 @@ def test_different_vectors_may_share_an_id(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got) == [
         (1, 1, 1, True), (1, 2, 1, True), (1, 2, 1, True), (2, 1, 1, False), (3, 2, 1, False), (4, 0, 4, True)
     ]
+
+
+def test_slices_of_short_texts_hold_few_rows():
+    column = pa.array(["ab", None, ""] * 1000)
+    slices = [(lo, hi) for lo, hi, _, _ in words.text_chunks(column, chunk_rows=512)]
+    assert slices == [(lo, min(lo + 512, 3000)) for lo in range(0, 3000, 512)]
