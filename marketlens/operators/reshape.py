@@ -47,3 +47,20 @@ def fill_numeric(df: DataFrame, value=0) -> DataFrame:
     if not numeric:
         return df
     return df.toDF(*places).na.fill(value, subset=numeric).toDF(*df.columns)
+
+
+def storable(df: DataFrame) -> DataFrame:
+    """``df`` with columns that Parquet can tell apart: of names that differ
+    only in case, each after the first gets the next free number as a suffix."""
+    taken = {name.lower() for name in df.columns}
+    given: set[str] = set()
+    names = []
+    for name in df.columns:
+        new, at = name, 1
+        while new.lower() in (taken if at > 1 else given):
+            at += 1
+            new = f"{name}_{at}"
+        given.add(new.lower())
+        taken.add(new.lower())
+        names.append(new)
+    return df.toDF(*names)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.operators.reshape import storable
 from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers, zip_centroids
 from marketlens.plans.facts import (
     distance_totals,
@@ -30,7 +31,6 @@ from marketlens.plans.revenue import (
     revenue_pivot,
     revenue_share_pivot,
 )
-from marketlens.plans.staging import storable
 from marketlens.session import work_root
 from marketlens.sources.store import TableStore, job_folder, path_fingerprint
 from marketlens.sources.tables import csv_path, load_tables, table_path

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ordering import top_k_per_group
-from marketlens.operators.reshape import fill_numeric, partition_total, percent_of, pivot_wide
+from marketlens.operators.reshape import fill_numeric, partition_total, percent_of, pivot_wide, storable
 from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers, distinct_items
 from marketlens.plans.facts import FACT_CTES_SQL, facts_from_raw
 from marketlens.session import checkpoint_dir
@@ -161,11 +161,13 @@ def run_revenue_by_state_category_distinct(spark: SparkSession, base_dir: str) -
 
 
 def run_revenue_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue_pivot(_materialised_revenue(spark, base_dir))
+    """The pivot under the names of the published table, so that it can be written."""
+    return storable(revenue_pivot(_materialised_revenue(spark, base_dir)))
 
 
 def run_revenue_share_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue_share_pivot(_materialised_revenue(spark, base_dir))
+    """The pivot under the names of the published table, so that it can be written."""
+    return storable(revenue_share_pivot(_materialised_revenue(spark, base_dir)))
 
 
 def _materialised_revenue(spark: SparkSession, base_dir: str) -> DataFrame:

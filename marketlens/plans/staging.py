@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from marketlens import __version__
+from marketlens.operators.reshape import storable
 from marketlens.plans.cleaning import clean_orders, clean_products, clean_sellers, zip_centroids
 from marketlens.plans.facts import paid_facts, party_points, seller_average_distance, seller_customer_distance
 from marketlens.plans.revenue import (
@@ -133,17 +134,6 @@ def analysis_results(
     return results
 
 
-def storable(df: DataFrame) -> DataFrame:
-    """``df`` with columns that Parquet can tell apart: of names that differ
-    only in case, each after the first gets its number as a suffix."""
-    seen: dict[str, int] = {}
-    names = []
-    for name in df.columns:
-        at = seen[name.lower()] = seen.get(name.lower(), 0) + 1
-        names.append(name if at == 1 else f"{name}_{at}")
-    return df.toDF(*names)
-
-
 def publish(
     store: TableStore,
     results: Mapping[str, DataFrame],

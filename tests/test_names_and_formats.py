@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import great_circle_km
+from marketlens.operators.reshape import storable
+from marketlens.plans import revenue as revenue_plans
 from marketlens.plans.revenue import revenue_pivot, revenue_share_pivot
-from marketlens.plans.staging import storable
 from marketlens.sources.jdbc import JdbcConnection, bounds_query, part_conditions, quantile_cuts, split_options
 from marketlens.sources.schemas import RAW_SCHEMAS
 from marketlens.sources.store import path_fingerprints
@@ -40,6 +41,17 @@ def test_pivots_take_any_state_and_category(spark, scratch):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_pivots_over_a_folder_can_be_written(spark, scratch, monkeypatch):
+    rows = [("MG", "toys", 3.0), ("mg", "Toys", 1.0), ("mg_2", "toys", 2.0)]
+    revenue = spark.createDataFrame(rows, "seller_state string, product_category_name string, total_revenue double")
+    monkeypatch.setattr(revenue_plans, "_materialised_revenue", lambda *_: revenue)
+    for run in (revenue_plans.run_revenue_pivot, revenue_plans.run_revenue_share_pivot):
+        run(spark, scratch).write.parquet(f"{scratch}/{run.__name__}")
+    wide = spark.read.parquet(f"{scratch}/run_revenue_pivot")
+    assert wide.columns == ["product_category_name", "MG", "mg_3", "mg_2"]
+    assert sorted(map(tuple, wide.collect())) == [("Toys", 0.0, 1.0, 0.0), ("toys", 3.0, 0.0, 2.0)]
+
+
 def test_null_coordinate_beside_nan_gives_null(spark):
     df = spark.createDataFrame([(None, float("nan")), (1.0, float("nan"))], "a double, b double")
     got = [r[0] for r in df.select(great_circle_km("a", "b", F.lit(0.0), F.lit(0.0))).collect()]
