@@ -1,6 +1,8 @@
 """Connected components and the grouping of candidates that share buckets.
 
-Everything here is DataFrame operations over 64-bit node ids.
+Everything here is DataFrame operations over 64-bit node ids. Joins ask for
+a sort-merge join: exploded rows and well compressed ids look far smaller to
+Spark than they are, and a broadcast would take them whole into the driver.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     if large:
         near = near.union(near.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = near.groupBy("u").agg(F.min("v").alias("m"))
-    moved = near.join(least, "u")
+    moved = near.join(least.hint("merge"), "u")
     if large:
         out = moved.filter("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
     else:
@@ -83,23 +85,23 @@ def group_by_buckets(
     Returns what ``connected_components`` does.
     """
     sizes = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = scratch.save(buckets.join(sizes.filter("pivot <> last").drop("last"), "bucket"))
+    shared = scratch.save(buckets.join(sizes.filter("pivot <> last").drop("last").hint("merge"), "bucket"))
     described = scratch.save(describe(shared.select("node").distinct())) if describe else None
     same_bucket = F.col("a.bucket") == F.col("b.bucket")
 
     def links(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-        pairs = left.alias("a").join(right.alias("b"), same_bucket & condition & linked("a", "b"))
+        pairs = left.alias("a").join(right.alias("b").hint("merge"), same_bucket & condition & linked("a", "b"))
         return pairs.select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
 
     def with_description(frame: DataFrame) -> DataFrame:
-        frame = frame.join(described, "node") if described else frame
+        frame = frame.join(described.hint("merge"), "node") if described else frame
         return frame.withColumn("about", unfold(F.col("about"))) if unfold else frame
 
     if unfold:
         # Nodes that share several buckets with one pivot are compared with it once.
         pairs = shared.filter("node <> pivot").select(F.col("node").alias("u"), F.col("pivot").alias("v")).distinct()
         for node, row in (("u", "a"), ("v", "b")):
-            pairs = pairs.join(described.select(F.col("node").alias(node), F.col("about").alias(row)), node)
+            pairs = pairs.join(described.select(F.col("node").alias(node), F.col("about").alias(row)).hint("merge"), node)
         rows = [F.struct(unfold(F.col(row)).alias("about")).alias(row) for row in ("a", "b")]
         near = pairs.select("u", "v", *rows).filter(linked("a", "b")).select("u", "v")
     else:
@@ -110,11 +112,11 @@ def group_by_buckets(
 
     def labelled(frame: DataFrame, node: str, label: str) -> DataFrame:
         names = parts.select(F.col("node").alias(node), F.col("component").alias(label))
-        return frame.join(names, node, "left").withColumn(label, F.coalesce(label, node))
+        return frame.join(names.hint("merge"), node, "left").withColumn(label, F.coalesce(label, node))
 
     placed = scratch.save(labelled(labelled(shared, "node", "part"), "pivot", "main").filter("node <> pivot"))
     apart = placed.filter("part <> main")
-    others = placed.join(apart.select("bucket").distinct(), "bucket", "left_semi")
+    others = placed.join(apart.select("bucket").distinct().hint("merge"), "bucket", "left_semi")
     once = (F.col("b.part") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
     once = (F.col("a.part") != F.col("b.part")) & once
     if decided_here:

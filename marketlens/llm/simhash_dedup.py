@@ -140,10 +140,11 @@ def _grouped(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
     distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least"))
     buckets = _buckets(distinct, max_distance)
     parts = group_by_buckets(buckets, None, _within_budgets(max_distance), scratch)
-    named = distinct.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Sort-merge joins: a row for each text is too much to broadcast.
+    named = distinct.join(parts.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = named.join(least, "component").select(F.col("node").alias("fingerprint"), "component", "component_id")
-    return prints.join(groups, "fingerprint")
+    groups = named.join(least.hint("merge"), "component").select(F.col("node").alias("fingerprint"), "component", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint")
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
