@@ -170,7 +170,7 @@ def distinct_documents(documents: DataFrame, **options) -> DataFrame:
     firsts = _grouped(documents, **options).filter("doc_id = component_id")
     kept = firsts.groupBy("component").agg(F.min(F.struct("fingerprint", "document")).alias("first")).select("first.document")
     rows = documents.filter("doc_id is not null").select(F.struct("*").alias("row"), _document_key().alias("document"))
-    named = rows.join(kept, "document", "left_semi").dropDuplicates(["document"])
+    named = rows.join(kept.hint("merge"), "document", "left_semi").dropDuplicates(["document"])
     named = named.select(*(F.col("row")[c].alias(c) for c in documents.columns))
     return named.unionByName(documents.filter("doc_id is null"))
 

@@ -33,3 +33,4 @@ def test_fingerprints_are_not_broadcast(spark, saved_plans):
     groups = simhash_dedup.simhash_groups(docs)
     assert "Broadcast" not in _plan(groups)
     assert {r.doc_id: r.component_id for r in groups.collect()} == {1: 1, 2: 1, 3: 3}
+    assert "Broadcast" not in _plan(simhash_dedup.distinct_documents(docs))
