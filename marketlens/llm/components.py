@@ -63,24 +63,19 @@ def group_by_buckets(
     describe: Callable[[DataFrame], DataFrame] | None,
     linked: Callable[[str, str], Column],
     scratch: Scratch,
-    decided_here: Callable[[str, str], Column] | None = None,
-    unfold: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Components of the links among nodes that share a bucket.
 
-    ``buckets`` has columns ``node`` and ``bucket``. ``describe`` takes the
-    nodes that share any bucket (column ``node``) and returns them with the
-    columns that ``linked`` needs, or is None if the node itself is all it
-    needs; ``linked`` takes the aliases of two rows of
-    one bucket and returns the condition for a link. ``decided_here`` may pick
-    one of the buckets that two rows share, so that it alone decides them.
-    ``unfold`` turns the stored column ``about`` into the larger form that
-    ``linked`` compares, only where rows are compared.
+    ``buckets`` has columns ``node`` and ``bucket``. ``linked`` takes the
+    aliases of two rows of one bucket and returns the condition for a link.
+    ``describe`` takes the nodes that share any bucket (column ``node``) and
+    returns them with the columns that ``linked`` needs, or is None if the node
+    itself is all it needs. Pairs that need a description are first gathered
+    without it, so each is described and compared once.
 
     Every pair of a bucket counts, but most need no look: each node is first
     compared with its bucket's smallest node, and then only nodes that still
-    lie in different components. The conditions belong to the joins, so only
-    links leave them. A bucket of many near copies thus costs about one
+    lie in different components. A bucket of many near copies thus costs about one
     comparison for each member, and no link between components is lost.
     Returns what ``connected_components`` does.
     """
@@ -90,23 +85,19 @@ def group_by_buckets(
     same_bucket = F.col("a.bucket") == F.col("b.bucket")
 
     def links(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-        pairs = left.alias("a").join(right.alias("b").hint("merge"), same_bucket & condition & linked("a", "b"))
-        return pairs.select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
-
-    def with_description(frame: DataFrame) -> DataFrame:
-        frame = frame.join(described.hint("merge"), "node") if described else frame
-        return frame.withColumn("about", unfold(F.col("about"))) if unfold else frame
-
-    if unfold:
-        # Nodes that share several buckets with one pivot are compared with it once.
-        pairs = shared.filter("node <> pivot").select(F.col("node").alias("u"), F.col("pivot").alias("v")).distinct()
+        if not describe:
+            # As part of the join, so that only links leave it.
+            condition = condition & linked("a", "b")
+        pairs = left.alias("a").join(right.alias("b").hint("merge"), same_bucket & condition)
+        pairs = pairs.select(F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v")).distinct()
+        if not describe:
+            return pairs
         for node, row in (("u", "a"), ("v", "b")):
-            pairs = pairs.join(described.select(F.col("node").alias(node), F.col("about").alias(row)).hint("merge"), node)
-        rows = [F.struct(unfold(F.col(row)).alias("about")).alias(row) for row in ("a", "b")]
-        near = pairs.select("u", "v", *rows).filter(linked("a", "b")).select("u", "v")
-    else:
-        members = with_description(shared)
-        near = links(members.filter("node <> pivot"), members.filter("node = pivot"), F.col("a.node") != F.col("b.node"))
+            about = described.select(F.col("node").alias(node), F.struct("*").alias(row))
+            pairs = pairs.join(about.hint("merge"), node)
+        return pairs.filter(linked("a", "b")).select("u", "v")
+
+    near = links(shared.filter("node <> pivot"), shared.filter("node = pivot"), F.col("a.node") != F.col("b.node"))
     near = scratch.save(near)
     parts = connected_components(near, scratch)
 
@@ -119,7 +110,5 @@ def group_by_buckets(
     others = placed.join(apart.select("bucket").distinct().hint("merge"), "bucket", "left_semi")
     once = (F.col("b.part") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
     once = (F.col("a.part") != F.col("b.part")) & once
-    if decided_here:
-        once = once & decided_here("a", "b")
-    far = links(with_description(apart), with_description(others), once)
+    far = links(apart, others, once)
     return connected_components(near.union(scratch.save(far)), scratch)

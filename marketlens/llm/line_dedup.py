@@ -1,11 +1,10 @@
 """Remove fuzzy repeats of lines across documents.
 
-Lines are compared by their sets of character shingles, one shingle starting
-at each word, and several in runs too long for one. MinHash signatures, cut
-into bands, propose lines that may be alike; the exact Jaccard similarity of
-their sets decides; and a distributed union-find over the decided pairs puts
-alike lines into one group, of which the first line stays. Everything is
-DataFrame operations.
+Lines are compared by their sets of character shingles, one starting at every
+character. MinHash signatures, cut into bands, propose lines that may be alike;
+the exact Jaccard similarity of their sets decides; and a distributed union-find
+over the decided pairs puts alike lines into one group, of which the first line
+stays. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 import operator
 import random
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 from marketlens.llm.components import group_by_buckets
 from marketlens.llm.scratch import Scratch
 
-#: Bands and hashes in a band: lines at similarity 0.8 share a band with
-#: probability 0.999, at 0.3 with 0.24.
-BANDS = 10
+#: Each choice of ``BAND_HASHES`` hashes of a group is a band: lines at
+#: similarity 0.8 share one with probability 0.999, at 0.3 with 0.3.
+GROUPS = 4
+GROUP_HASHES = 4
 BAND_HASHES = 3
 
+#: A character's bytes in UTF-32, where any character is found by its place.
+WIDTH = 4
+
 
 def _seeds() -> list[int]:
     """A random order of the hashes for each place of a signature: the smallest
     of ``hash xor seed`` is the hash nearest to the seed in the binary tree."""
     rng = random.Random(23)
-    return [rng.getrandbits(64) - 2**63 for _ in range(BANDS * BAND_HASHES)]
+    return [rng.getrandbits(64) - 2**63 for _ in range(GROUPS * GROUP_HASHES)]
 
 
 def _normal(line: Column) -> Column:
@@ -40,16 +44,15 @@ def _normal(line: Column) -> Column:
     return F.lower(F.when(outer, F.trim(line, F.lit(blanks))).otherwise(line))
 
 
-def _shingles(line: Column, shingle_chars: int) -> Column:
-    """The characters from each word's start on, up to ``shingle_chars``.
+def _starts(characters: Column, shingle_chars: int) -> Column:
+    """Where the shingles of a line in UTF-32 start: at every character that has
+    ``shingle_chars`` from there on. A shorter line is one shingle."""
+    last = F.length(characters) - shingle_chars * WIDTH + 1
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), last), F.lit(WIDTH))
 
-    In a longer run without spaces, such as a link or a Chinese sentence, each
-    stretch of cased letters and digits starts one and so does every other
-    character, so shingles cover the whole line.
-    """
-    word = rf"(?<![^ ])[^ ]{{1,{shingle_chars}}}+(?![^ ])"
-    part = rf"[\p{{Ll}}\p{{N}}]{{1,{shingle_chars}}}+|[^ ]"
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=([^ ].{{0,{shingle_chars - 1}}}))(?:{word}|{part}) *+"), 1)
+
+def _shingle(characters: Column, start: Column, shingle_chars: int) -> Column:
+    return F.xxhash64(F.substring(characters, start, F.lit(shingle_chars * WIDTH)))
 
 
 def _document_key() -> Column:
@@ -66,22 +69,36 @@ def _lines(documents: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.xxhash64("normal"))
 
 
-def _similar(min_similarity: float):
+def _signatures(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """``(node, bands)`` of different lines, from all their shingles."""
+    characters = lines.select("node", F.encode("normal", "UTF-32").alias("characters"))
+    starts = characters.select("*", F.explode(_starts(F.col("characters"), shingle_chars)).alias("start"))
+    hashed = starts.select("node", _shingle(F.col("characters"), F.col("start"), shingle_chars).alias("h"))
+    least = hashed.groupBy("node").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_seeds())))
+    groups = [range(g * GROUP_HASHES, (g + 1) * GROUP_HASHES) for g in range(GROUPS)]
+    bands = [band for group in groups for band in combinations(group, BAND_HASHES)]
+    return least.select("node", F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in band)) for b, band in enumerate(bands))).alias("bands"))
+
+
+def _similar(min_similarity: float, shingle_chars: int):
     """Condition for a link: the exact Jaccard similarity of the shingle sets."""
 
+    def shingles(characters: Column) -> Column:
+        return F.array_distinct(F.transform(_starts(characters, shingle_chars), lambda start: _shingle(characters, start, shingle_chars)))
+
     def linked(a: str, b: str) -> Column:
-        both = F.size(F.array_intersect(f"{a}.about", f"{b}.about"))
-        return both >= min_similarity * (F.size(f"{a}.about") + F.size(f"{b}.about") - both)
+        # Arrays of one element name a value, so that Spark computes it once.
+        sets = F.transform(F.array(F.encode(f"{a}.about", "UTF-32"), F.encode(f"{b}.about", "UTF-32")), shingles)
 
-    return linked
+        def alike(both: Column, sizes: Column) -> Column:
+            return both >= min_similarity * (sizes - both)
 
+        return F.exists(
+            F.array(sets),
+            lambda s: F.exists(F.array(F.size(F.array_intersect(s[0], s[1]))), lambda both: alike(both, F.size(s[0]) + F.size(s[1]))),
+        )
 
-def _smallest_shared_band(a: str, b: str) -> Column:
-    here = F.lit(True)
-    for band in range(BANDS):
-        mine = F.col(f"{a}.bands")[band]
-        here = here & ((mine != F.col(f"{b}.bands")[band]) | (mine >= F.col(f"{a}.bucket")))
-    return here
+    return linked
 
 
 def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, shingle_chars: int = 16) -> DataFrame:
@@ -100,23 +117,15 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, shingle_ch
     scratch = Scratch(documents.sparkSession, "lines", free_shuffles=True)
     places = scratch.save(_lines(documents).select("doc_id", "document", "line", "node"))
 
-    shingles = _lines(documents).select("node", F.explode(_shingles(F.col("normal"), shingle_chars)).alias("shingle"))
-    hashed = shingles.select("node", F.xxhash64("shingle").alias("h"))
-    least = hashed.groupBy("node").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(seed))).alias(f"m{i}") for i, seed in enumerate(_seeds())))
-    bands = [
-        F.xxhash64(F.lit(b), *(f"m{b * BAND_HASHES + i}" for i in range(BAND_HASHES))) for b in range(BANDS)
-    ]
-    signed = scratch.save(least.select("node", F.array(*bands).alias("bands")))
+    different = _lines(documents).select("node", "normal").dropDuplicates(["node"])
+    signed = scratch.save(_signatures(different, shingle_chars))
 
     def describe(nodes: DataFrame) -> DataFrame:
         lines = _lines(documents).select("node", F.col("normal").alias("about")).join(nodes, "node", "left_semi")
-        return lines.dropDuplicates(["node"]).join(signed, "node")
-
-    def unfold(line: Column) -> Column:
-        return F.array_distinct(F.transform(_shingles(line, shingle_chars), lambda s: F.xxhash64(s)))
+        return lines.dropDuplicates(["node"])
 
     buckets = signed.select("node", F.explode("bands").alias("bucket"))
-    parts = group_by_buckets(buckets, describe, _similar(min_similarity), scratch, _smallest_shared_band, unfold)
+    parts = group_by_buckets(buckets, describe, _similar(min_similarity, shingle_chars), scratch)
 
     grouped = places.join(parts, "node", "left").withColumn("group", F.coalesce("component", "node"))
     place = F.struct("doc_id", "document", "line")

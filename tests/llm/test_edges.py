@@ -115,6 +115,17 @@ def test_lines_without_spaces_are_compared_whole(spark):
     assert sorted((r.doc_id, r.kept_doc_id) for r in repeats) == [(9, 8), (10, 0)]
 
 
+def test_lines_are_compared_at_every_character(spark):
+    short = " ".join(f"{c}{c}" for c in "abcdefghij")
+    long = [c * 14 + str(i) for i, c in enumerate("klmnopqrst")]
+    one, two = " ".join([short, *long[:5]]), " ".join([short, *long])
+    # Changing a long word touches one word but a sixth of the first line's shingles;
+    # changing a short word touches many words but a twelfth of the second's.
+    lines = [one, one.replace(long[4], "z" + long[4][1:]), "x" + two, "x" + two.replace("ff", "fz")]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(documents).collect()] == [(3, 2)]
+
+
 def test_trimmed_quotes_and_missing_messages(spark):
     # Made-up messages; the one that 5 answers is missing.
     first = "Hi all,\nthe train leaves at nine. We meet at the north gate.\nBring water and a hat.\nLunch is on the way."

@@ -62,7 +62,7 @@ def test_repeated_lines_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     lines = [t for k in range(8) for t in _variants(rng, [f"w{rng.integers(900)}" for _ in range(60)], 12, k // 2)]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    sets = [{t[m.start() : m.start() + 16] for m in re.finditer(r"[^ ]+", t)} for t in lines]
+    sets = [{t[k : k + 16] for k in range(max(1, len(t) - 15))} for t in lines]
     near = [(a, b) for a in range(96) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     label = _components(96, near)
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {i for i in range(96) if label[i] != i}
