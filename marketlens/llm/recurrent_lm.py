@@ -47,6 +47,9 @@ LANES = 64
 SCORING_LANES = 384
 TRAINING_LANES = 256
 
+#: Bytes of text whose documents fill the lanes together.
+TEXT_BYTES = 1 << 21
+
 #: Times that the tasks' models are averaged in one pass over all documents,
 #: and tasks that do so.
 TRAINING_ROUNDS = 4
@@ -71,7 +74,7 @@ def token_counts(documents: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
 
         for b in batches:
-            for _, _, data, offsets in words.text_chunks(b.column(0)):
+            for _, _, data, offsets in words.text_chunks(b.column(0), TEXT_BYTES):
                 held.append(token_stream(data, offsets)[0])
                 if sum(map(len, held)) > 2_000_000:
                     yield counted()
@@ -258,7 +261,7 @@ def train_on_all(
             own = RecurrentModel(*(w.copy() for w in start.weights()))
             adam, seen = Adam(own), 0
             for b in batches:
-                for _, _, data, offsets in words.text_chunks(b.column(0)):
+                for _, _, data, offsets in words.text_chunks(b.column(0), TEXT_BYTES):
                     texts = _model_texts(data, offsets, known, ranks)
                     count, windows = _windows(texts, TRAINING_LANES)
                     state = np.zeros((TRAINING_LANES, STATE), dtype=np.float32)
@@ -383,7 +386,7 @@ def score_likelihood(documents: DataFrame, folds: int = 7, sample_rows: int = 15
     picked = training.filter(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(2**53) < share)
     sample = picked.orderBy(F.xxhash64("doc_id", "text"), "doc_id").select("text").toArrow()["text"]
     texts: list[np.ndarray] = []
-    for _, _, data, offsets in words.text_chunks(sample):
+    for _, _, data, offsets in words.text_chunks(sample, TEXT_BYTES):
         texts += _model_texts(data, offsets, known, ranks)
     model = start_model(n[:MODEL_WORDS], rare_total)
     if texts:
@@ -393,7 +396,7 @@ def score_likelihood(documents: DataFrame, folds: int = 7, sample_rows: int = 15
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for lo, hi, data, offsets in words.text_chunks(b.column(1), 2 * words.CHUNK_BYTES):
+            for lo, hi, data, offsets in words.text_chunks(b.column(1), 2 * TEXT_BYTES):
                 tokens, sizes = token_stream(data, offsets)
                 rank = _ranks(tokens, known, ranks)
                 row = np.repeat(np.arange(hi - lo), sizes)

@@ -1,8 +1,10 @@
 """Operators against brute-force versions, exact rules and held-out accuracy."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -68,6 +70,15 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {i for i in range(96) if label[i] != i}
 
 
+def test_statistics_of_many_texts_take_little_memory():
+    texts = pa.array(["some words of a text " * 100] * 2000)
+    tracemalloc.start()
+    quality.text_statistics(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+
+
 def test_mix_takes_exact_targets(spark):
     rows = [(i, "w " * (i % 7), s) for i, s in enumerate(["a"] * 300 + ["b"] * 20 + ["c"] * 80 + [None] * 10)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
