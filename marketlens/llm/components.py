@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.scratch import Scratch
 
+#: Seeds that pick the members of a bucket with which others are compared first,
+#: for all nodes and then for those still apart. The first, 0, picks the smallest.
+_SEEDS = [(i * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63 for i in range(12)]
+_PICKS = [_SEEDS[:6], _SEEDS[6:]]
+
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Move edges ``(u, v)`` to the smallest neighbour of one end.
@@ -63,52 +68,68 @@ def group_by_buckets(
     describe: Callable[[DataFrame], DataFrame] | None,
     linked: Callable[[str, str], Column],
     scratch: Scratch,
+    outline: Callable[[DataFrame], DataFrame] | None = None,
+    possible: Callable[[str, str], Column] | None = None,
 ) -> DataFrame:
     """Components of the links among nodes that share a bucket.
 
     ``buckets`` has columns ``node`` and ``bucket``. ``linked`` takes the
-    aliases of two rows of one bucket and returns the condition for a link.
-    ``describe`` takes the nodes that share any bucket (column ``node``) and
-    returns them with the columns that ``linked`` needs, or is None if the node
-    itself is all it needs. Pairs that need a description are first gathered
-    without it, so each is described and compared once.
+    aliases of two nodes and returns the condition for a link. Where that needs
+    more than the column ``node``, ``describe`` takes nodes (column ``node``)
+    and returns them with all it needs. ``outline`` then returns them with a few
+    small columns, from which ``possible`` tells pairs that cannot be linked; it
+    must hold for every link. So only likely links are described.
 
     Every pair of a bucket counts, but most need no look: each node is first
-    compared with its bucket's smallest node, and then only nodes that still
-    lie in different components. A bucket of many near copies thus costs about one
-    comparison for each member, and no link between components is lost.
+    compared with a few members of its bucket, and then only nodes that still
+    lie in different components. A bucket of many near copies thus costs about a few
+    comparisons for each member, and no link between components is lost.
     Returns what ``connected_components`` does.
     """
     sizes = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = scratch.save(buckets.join(sizes.filter("pivot <> last").drop("last").hint("merge"), "bucket"))
-    described = scratch.save(describe(shared.select("node").distinct())) if describe else None
-    same_bucket = F.col("a.bucket") == F.col("b.bucket")
+    outlines = scratch.save(outline(shared.select("node").distinct())) if outline else None
+    first_look = possible if outline else linked
 
-    def links(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-        if not describe:
-            # As part of the join, so that only links leave it.
-            condition = condition & linked("a", "b")
-        pairs = left.alias("a").join(right.alias("b").hint("merge"), same_bucket & condition)
-        pairs = pairs.select(F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v")).distinct()
+    def about(frame: DataFrame, known: DataFrame | None, node: str, row: str) -> DataFrame:
+        """Add what is known of the column ``node`` as the struct ``row``."""
+        if known is None:
+            return frame.withColumn(row, F.struct(F.col(node).alias("node")))
+        return frame.join(known.select(F.col("node").alias(node), F.struct("*").alias(row)).hint("merge"), node)
+
+    def decided(pairs: DataFrame) -> DataFrame:
         if not describe:
             return pairs
-        for node, row in (("u", "a"), ("v", "b")):
-            about = described.select(F.col("node").alias(node), F.struct("*").alias(row))
-            pairs = pairs.join(about.hint("merge"), node)
-        return pairs.filter(linked("a", "b")).select("u", "v")
-
-    near = links(shared.filter("node <> pivot"), shared.filter("node = pivot"), F.col("a.node") != F.col("b.node"))
-    near = scratch.save(near)
-    parts = connected_components(near, scratch)
+        pairs = scratch.save(pairs)
+        ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+        described = scratch.save(describe(ends))
+        return about(about(pairs, described, "u", "a"), described, "v", "b").filter(linked("a", "b")).select("u", "v")
+
+    def look(rows: DataFrame, seeds: list[int]) -> DataFrame:
+        """Links of ``rows`` with a few members of their buckets. The node nearest
+        to a seed in the binary tree may be any member."""
+        picked = F.array(*(F.min(F.col("node").bitwiseXOR(F.lit(seed))).bitwiseXOR(F.lit(seed)) for seed in seeds))
+        picks = shared.groupBy("bucket").agg(F.array_distinct(picked).alias("picked"))
+        pairs = rows.join(picks.hint("merge"), "bucket").select("node", F.explode("picked").alias("pick")).filter("node <> pick")
+        pairs = pairs.select(F.greatest("node", "pick").alias("u"), F.least("node", "pick").alias("v")).distinct()
+        pairs = about(about(pairs, outlines, "u", "a"), outlines, "v", "b").filter(first_look("a", "b")).select("u", "v")
+        return scratch.save(decided(pairs))
 
     def labelled(frame: DataFrame, node: str, label: str) -> DataFrame:
         names = parts.select(F.col("node").alias(node), F.col("component").alias(label))
         return frame.join(names.hint("merge"), node, "left").withColumn(label, F.coalesce(label, node))
 
-    placed = scratch.save(labelled(labelled(shared, "node", "part"), "pivot", "main").filter("node <> pivot"))
-    apart = placed.filter("part <> main")
+    apart, parts = shared, None
+    for seeds in _PICKS:
+        links = look(apart, seeds)
+        parts = connected_components(links if parts is None else links.union(parts), scratch)
+        placed = scratch.save(labelled(labelled(shared, "node", "part"), "pivot", "main").filter("node <> pivot"))
+        apart = placed.filter("part <> main")
     others = placed.join(apart.select("bucket").distinct().hint("merge"), "bucket", "left_semi")
-    once = (F.col("b.part") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    once = (F.col("a.part") != F.col("b.part")) & once
-    far = links(apart, others, once)
-    return connected_components(near.union(scratch.save(far)), scratch)
+    once = (F.col("y.part") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
+    once = (F.col("x.part") != F.col("y.part")) & once
+    left, right = about(apart, outlines, "node", "a").alias("x"), about(others, outlines, "node", "b").alias("y")
+    # The first look is part of the join, so that only likely links leave it.
+    pairs = left.join(right.hint("merge"), (F.col("x.bucket") == F.col("y.bucket")) & once & first_look("x.a", "y.b"))
+    pairs = pairs.select(F.greatest("x.node", "y.node").alias("u"), F.least("x.node", "y.node").alias("v")).distinct()
+    return connected_components(scratch.save(decided(pairs)).union(parts), scratch)

@@ -21,10 +21,13 @@ from marketlens.llm.components import group_by_buckets
 from marketlens.llm.scratch import Scratch
 
 #: Each choice of ``BAND_HASHES`` hashes of a group is a band: lines at
-#: similarity 0.8 share one with probability 0.999, at 0.3 with 0.3.
-GROUPS = 4
-GROUP_HASHES = 4
-BAND_HASHES = 3
+#: similarity 0.8 share one with probability 0.999, at 0.3 with 0.5.
+GROUPS = 3
+GROUP_HASHES = 3
+BAND_HASHES = 2
+
+#: 64-bit words of a line's parity sketch.
+SKETCH_WORDS = 16
 
 #: A character's bytes in UTF-32, where any character is found by its place.
 WIDTH = 4
@@ -70,7 +73,8 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, shingle_chars: int) -> DataFrame:
-    """``(node, bands)`` of different lines, from all their shingles."""
+    """``(node, bands)`` of different lines, from all their shingles. Repeats
+    of a line are combined before the shuffle, which moves no text."""
     characters = lines.select("node", F.encode("normal", "UTF-32").alias("characters"))
     starts = characters.select("*", F.explode(_starts(F.col("characters"), shingle_chars)).alias("start"))
     hashed = starts.select("node", _shingle(F.col("characters"), F.col("start"), shingle_chars).alias("h"))
@@ -80,22 +84,51 @@ def _signatures(lines: DataFrame, shingle_chars: int) -> DataFrame:
     return least.select("node", F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in band)) for b, band in enumerate(bands))).alias("bands"))
 
 
-def _similar(min_similarity: float, shingle_chars: int):
-    """Condition for a link: the exact Jaccard similarity of the shingle sets."""
+def _shingles(characters: Column, shingle_chars: int) -> Column:
+    """The set of a line's shingles, as an array."""
+    return F.array_distinct(F.transform(_starts(characters, shingle_chars), lambda start: _shingle(characters, start, shingle_chars)))
 
-    def shingles(characters: Column) -> Column:
-        return F.array_distinct(F.transform(_starts(characters, shingle_chars), lambda start: _shingle(characters, start, shingle_chars)))
 
-    def linked(a: str, b: str) -> Column:
-        # Arrays of one element name a value, so that Spark computes it once.
-        sets = F.transform(F.array(F.encode(f"{a}.about", "UTF-32"), F.encode(f"{b}.about", "UTF-32")), shingles)
+def _sketches(lines: DataFrame, shingle_chars: int) -> DataFrame:
+    """``(node, size, s0, s1, ...)``: how many shingles a line's set has, and
+    for each of the sketch's bits whether an odd number of them fall on it."""
+    # An array of one element names a value, so that Spark computes it once.
+    sets = F.transform(F.array(F.encode("about", "UTF-32")), lambda characters: _shingles(characters, shingle_chars))
+    hashed = lines.select("node", F.explode(F.flatten(sets)).alias("h"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("h", 8).bitwiseAND(F.lit(63)).cast("int"))
+    hashed = hashed.select("node", F.col("h").bitwiseAND(F.lit(SKETCH_WORDS - 1)).alias("word"), bit.alias("bit"))
+    words = (F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH_WORDS))
+    return hashed.groupBy("node").agg(F.count("*").alias("size"), *words)
+
+
+def _alike(both: Column, sizes: Column, min_similarity: float) -> Column:
+    return both >= min_similarity * (sizes - both)
+
+
+def _possible(min_similarity: float):
+    """Condition that every link meets: two sketches differ in no more bits
+    than the sets do in shingles, which bounds what the sets share."""
+
+    def possible(a: str, b: str) -> Column:
+        sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+        words = (F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH_WORDS))
+        return _alike((sizes - reduce(operator.add, words)) / 2, sizes, min_similarity)
 
-        def alike(both: Column, sizes: Column) -> Column:
-            return both >= min_similarity * (sizes - both)
+    return possible
 
+
+def _similar(min_similarity: float, shingle_chars: int):
+    """Condition for a link: the exact Jaccard similarity of the shingle sets."""
+
+    def linked(a: str, b: str) -> Column:
+        texts = F.array(F.encode(f"{a}.about", "UTF-32"), F.encode(f"{b}.about", "UTF-32"))
+        sets = F.transform(texts, lambda characters: _shingles(characters, shingle_chars))
         return F.exists(
             F.array(sets),
-            lambda s: F.exists(F.array(F.size(F.array_intersect(s[0], s[1]))), lambda both: alike(both, F.size(s[0]) + F.size(s[1]))),
+            lambda s: F.exists(
+                F.array(F.size(F.array_intersect(s[0], s[1]))),
+                lambda both: _alike(both, F.size(s[0]) + F.size(s[1]), min_similarity),
+            ),
         )
 
     return linked
@@ -117,15 +150,21 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, shingle_ch
     scratch = Scratch(documents.sparkSession, "lines", free_shuffles=True)
     places = scratch.save(_lines(documents).select("doc_id", "document", "line", "node"))
 
-    different = _lines(documents).select("node", "normal").dropDuplicates(["node"])
-    signed = scratch.save(_signatures(different, shingle_chars))
+    signed = scratch.save(_signatures(_lines(documents), shingle_chars))
+    buckets = signed.select("node", F.explode("bands").alias("bucket"))
+    texts = []
 
     def describe(nodes: DataFrame) -> DataFrame:
-        lines = _lines(documents).select("node", F.col("normal").alias("about")).join(nodes, "node", "left_semi")
-        return lines.dropDuplicates(["node"])
+        return texts[0].join(nodes.hint("merge"), "node", "left_semi")
 
-    buckets = signed.select("node", F.explode("bands").alias("bucket"))
-    parts = group_by_buckets(buckets, describe, _similar(min_similarity, shingle_chars), scratch)
+    def outline(nodes: DataFrame) -> DataFrame:
+        lines = _lines(documents).select("node", F.col("normal").alias("about")).join(nodes.hint("merge"), "node", "left_semi")
+        texts.append(scratch.save(lines.dropDuplicates(["node"])))
+        return _sketches(texts[0], shingle_chars)
+
+    parts = group_by_buckets(
+        buckets, describe, _similar(min_similarity, shingle_chars), scratch, outline, _possible(min_similarity)
+    )
 
     grouped = places.join(parts, "node", "left").withColumn("group", F.coalesce("component", "node"))
     place = F.struct("doc_id", "document", "line")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from marketlens.llm import (
     decontamination,
@@ -70,6 +71,15 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {i for i in range(96) if label[i] != i}
 
 
+def test_lines_that_share_a_passage_are_told_apart_without_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_similar", lambda *_: lambda a, b: F.raise_error(f"{a}.about").cast("boolean"))
+    rng = np.random.default_rng(3)
+    words = lambda: " ".join(f"w{rng.integers(10**6)}" for _ in range(25))
+    passage = words()
+    docs = spark.createDataFrame([(i, f"{passage} {words()}") for i in range(40)], "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).collect() == []
+
+
 def test_statistics_of_many_texts_take_little_memory():
     texts = pa.array(["some words of a text " * 100] * 2000)
     tracemalloc.start()
