@@ -80,3 +80,18 @@ def test_odd_rows(spark, frames):
     assert toxicity.score_toxicity(documents.limit(0), labels).collect() == []
     for some in (labels.limit(0), labels.filter("toxic = 0"), labels.filter("toxic = 1")):
         assert len({r.score for r in toxicity.score_toxicity(documents, some).collect()}) == 1
+
+
+def test_equal_examples_are_searched_in_few_looks(monkeypatch):
+    blocks = 300
+    n = blocks * toxicity.BLOCK
+    index = toxicity.ExampleIndex(
+        np.array([7]), np.ones(1), np.arange(n)[::-1], np.zeros(n, np.int64), np.arange(blocks + 1) * toxicity.BLOCK,
+        np.arange(n), np.ones(n), np.ones((1, blocks)), 0.1,
+    )
+    looks = []
+    lexsort = np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: looks.append(1) or lexsort(keys))
+    near, cosines = index.nearest(np.array([0]), np.ones(1), 5)
+    assert index.ids[near].tolist() == [0, 1, 2, 3, 4] and cosines.tolist() == [1] * 5
+    assert len(looks) <= 6
