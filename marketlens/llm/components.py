@@ -81,14 +81,17 @@ def group_by_buckets(
     must hold for every link. So only likely links are described.
 
     Every pair of a bucket counts, but most need no look: each node is first
-    compared with a few members of its bucket, and then only nodes that still
-    lie in different components. A bucket of many near copies thus costs about a few
+    compared with a few members of its bucket, then with a few of the component
+    that holds most of the bucket and a few others, and last all nodes that still
+    lie in different components with each other. A bucket of many near copies thus costs about a few
     comparisons for each member, and no link between components is lost.
     Returns what ``connected_components`` does.
     """
-    sizes = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = scratch.save(buckets.join(sizes.filter("pivot <> last").drop("last").hint("merge"), "bucket"))
-    outlines = scratch.save(outline(shared.select("node").distinct())) if outline else None
+    sizes = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = buckets.join(sizes.filter("first <> last").select("bucket").hint("merge"), "bucket")
+    # One row for each node, so that joins with what is known of nodes stay small.
+    members = scratch.save(shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
+    outlines = scratch.save(outline(members.select("node")).join(members.hint("merge"), "node")) if outline else None
     first_look = possible if outline else linked
 
     def about(frame: DataFrame, known: DataFrame | None, node: str, row: str) -> DataFrame:
@@ -105,31 +108,38 @@ def group_by_buckets(
         described = scratch.save(describe(ends))
         return about(about(pairs, described, "u", "a"), described, "v", "b").filter(linked("a", "b")).select("u", "v")
 
-    def look(rows: DataFrame, seeds: list[int]) -> DataFrame:
-        """Links of ``rows`` with a few members of their buckets. The node nearest
-        to a seed in the binary tree may be any member."""
+    def look(rows: DataFrame, pool: DataFrame, seeds: list[int], kind: Column) -> DataFrame:
+        """Links of ``rows`` with a few nodes of each kind that ``pool`` has in their
+        buckets. The node nearest to a seed in the binary tree may be any of them."""
         picked = F.array(*(F.min(F.col("node").bitwiseXOR(F.lit(seed))).bitwiseXOR(F.lit(seed)) for seed in seeds))
-        picks = shared.groupBy("bucket").agg(F.array_distinct(picked).alias("picked"))
+        picks = pool.groupBy("bucket", kind.alias("kind")).agg(F.array_distinct(picked).alias("picked"))
         pairs = rows.join(picks.hint("merge"), "bucket").select("node", F.explode("picked").alias("pick")).filter("node <> pick")
         pairs = pairs.select(F.greatest("node", "pick").alias("u"), F.least("node", "pick").alias("v")).distinct()
         pairs = about(about(pairs, outlines, "u", "a"), outlines, "v", "b").filter(first_look("a", "b")).select("u", "v")
         return scratch.save(decided(pairs))
 
-    def labelled(frame: DataFrame, node: str, label: str) -> DataFrame:
-        names = parts.select(F.col("node").alias(node), F.col("component").alias(label))
-        return frame.join(names.hint("merge"), node, "left").withColumn(label, F.coalesce(label, node))
-
-    apart, parts = shared, None
-    for seeds in _PICKS:
-        links = look(apart, seeds)
-        parts = connected_components(links if parts is None else links.union(parts), scratch)
-        placed = scratch.save(labelled(labelled(shared, "node", "part"), "pivot", "main").filter("node <> pivot"))
-        apart = placed.filter("part <> main")
-    others = placed.join(apart.select("bucket").distinct().hint("merge"), "bucket", "left_semi")
+    def undecided(parts: DataFrame) -> DataFrame:
+        """``(bucket, node, part, main)`` of buckets that hold several components;
+        ``part`` is the node's and ``main`` the one with most nodes there."""
+        names = parts.select("node", F.col("component").alias("part"))
+        named = members.join(names.hint("merge"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+        rows = named.select("node", "part", F.explode("buckets").alias("bucket"))
+        held = rows.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket")
+        mains = held.agg(F.count("*").alias("parts"), F.max(F.struct("n", "part")).alias("most")).filter("parts > 1")
+        return scratch.save(rows.join(mains.select("bucket", F.col("most.part").alias("main")).hint("merge"), "bucket"))
+
+    every = members.select("node", F.explode("buckets").alias("bucket"))
+    parts = connected_components(look(every, every, _PICKS[0], F.lit(0)), scratch)
+    for seeds in _PICKS[1:]:
+        rows = undecided(parts)
+        links = look(rows.filter("part <> main"), rows, seeds, F.col("part") == F.col("main"))
+        parts = connected_components(links.union(parts), scratch)
+    rows = undecided(parts)
     once = (F.col("y.part") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
     once = (F.col("x.part") != F.col("y.part")) & once
-    left, right = about(apart, outlines, "node", "a").alias("x"), about(others, outlines, "node", "b").alias("y")
+    left, right = about(rows.filter("part <> main"), outlines, "node", "a").alias("x"), about(rows, outlines, "node", "b").alias("y")
     # The first look is part of the join, so that only likely links leave it.
-    pairs = left.join(right.hint("merge"), (F.col("x.bucket") == F.col("y.bucket")) & once & first_look("x.a", "y.b"))
+    likely = once & first_look("x.a", "y.b")
+    pairs = left.join(right.hint("merge"), (F.col("x.bucket") == F.col("y.bucket")) & likely)
     pairs = pairs.select(F.greatest("x.node", "y.node").alias("u"), F.least("x.node", "y.node").alias("v")).distinct()
     return connected_components(scratch.save(decided(pairs)).union(parts), scratch)

@@ -28,6 +28,28 @@ def test_exploded_buckets_are_not_broadcast(spark, saved_plans):
     assert saved_plans and not [p for p in saved_plans if "Broadcast" in p]
 
 
+@pytest.fixture
+def saved_rows(monkeypatch):
+    """``(columns, rows)`` of every stored table."""
+    found = []
+    save = Scratch.save
+
+    def counted(self, df):
+        stored = save(self, df)
+        found.append((stored.columns, stored.count()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    return found
+
+
+def test_copies_that_share_many_buckets_are_stored_once(spark, saved_rows):
+    buckets = spark.range(60).select(F.col("id").alias("node"), F.explode(F.sequence(F.lit(1), F.lit(30))).alias("bucket"))
+    parts = group_by_buckets(buckets, None, lambda a, b: F.lit(True), Scratch(spark, "test"))
+    assert {r.node: r.component for r in parts.collect()} == dict.fromkeys(range(1, 60), 0)
+    assert max(rows for _, rows in saved_rows) <= 60 * 6
+
+
 def test_fingerprints_are_not_broadcast(spark, saved_plans):
     docs = spark.createDataFrame([(1, "a b c d"), (2, "A b c d"), (3, "e f g h i")], "doc_id long, text string")
     groups = simhash_dedup.simhash_groups(docs)
