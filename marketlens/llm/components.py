@@ -140,6 +140,9 @@ def group_by_buckets(
     left, right = about(rows.filter("part <> main"), outlines, "node", "a").alias("x"), about(rows, outlines, "node", "b").alias("y")
     # The first look is part of the join, so that only likely links leave it.
     likely = once & first_look("x.a", "y.b")
+    if outline:
+        # A pair that shares several buckets leaves the smallest of them alone.
+        likely = likely & (F.array_min(F.array_intersect("x.a.buckets", "y.b.buckets")) == F.col("x.bucket"))
     pairs = left.join(right.hint("merge"), (F.col("x.bucket") == F.col("y.bucket")) & likely)
     pairs = pairs.select(F.greatest("x.node", "y.node").alias("u"), F.least("x.node", "y.node").alias("v")).distinct()
     return connected_components(scratch.save(decided(pairs)).union(parts), scratch)

@@ -50,6 +50,21 @@ def test_copies_that_share_many_buckets_are_stored_once(spark, saved_rows):
     assert max(rows for _, rows in saved_rows) <= 60 * 6
 
 
+def test_few_pairs_are_left_beside_a_large_group(spark, saved_rows):
+    """Of 900 nodes in one bucket 151 are copies and 100 like a quarter of these."""
+    buckets = spark.range(900).select(F.col("id").alias("node"), F.lit(1).alias("bucket"))
+
+    def linked(a, b):
+        a, b = F.col(f"{a}.node"), F.col(f"{b}.node")
+        copy = lambda node: (node <= 20) | node.between(300, 429)
+        alike = lambda one, other: copy(one) & other.between(500, 599) & (F.xxhash64(one, other) % 4 == 0)
+        return (copy(a) & copy(b)) | alike(a, b) | alike(b, a)
+
+    parts = group_by_buckets(buckets, None, linked, Scratch(spark, "test")).collect()
+    assert {r.node for r in parts} == {*range(1, 21), *range(300, 430), *range(500, 600)}
+    assert max(rows for columns, rows in saved_rows if columns == ["u", "v"]) < 1500
+
+
 def test_fingerprints_are_not_broadcast(spark, saved_plans):
     docs = spark.createDataFrame([(1, "a b c d"), (2, "A b c d"), (3, "e f g h i")], "doc_id long, text string")
     groups = simhash_dedup.simhash_groups(docs)
